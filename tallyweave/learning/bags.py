@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from tallyweave.operators.skew import HotKeys
 from tallyweave.storage.scratch import Snapshot
 
-# Longer files are read in full but scaled down to this weight, so that no single file makes a topic.
-_FULL_WEIGHT_WORDS = 1000
-
 
 class WordBags:
-    """Word counts per `file_name`, stored once, with the very long files and very common words known."""
+    """Word counts per `file_name`, stored once, with the very long files and very common words known.
+
+    `files` has each file's `length` in words.
+    """
 
     def __init__(self, file_counts: DataFrame):
         stored = Snapshot(file_counts)
-        scale = F.least(F.lit(1.0), _FULL_WEIGHT_WORDS / F.sum("frequency"))
-        files = Snapshot(stored.rows.groupBy("file_name").agg(scale.alias("scale"), F.count("*").alias("words")))
+        files = Snapshot(
+            stored.rows.groupBy("file_name").agg(F.sum("frequency").alias("length"), F.count("*").alias("words"))
+        )
         self.counts = stored.rows
+        self.files = files.rows.select("file_name", "length")
         self.num_files = files.count
-        self.scales = files.rows.select("file_name", "scale")
         self.long_files = HotKeys.from_counts(files.rows, "file_name", F.col("words"), stored.count)
         self.common_words = HotKeys.detect(stored.rows, "word", stored.count)

@@ -4,7 +4,7 @@ Evidence is added up in whole numbers. Sums therefore do not depend on the order
 agree on every prediction.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
@@ -21,6 +21,9 @@ _NOT_PART_OF_A_TERM = r"[^\p{L}\p{M}\p{N}]+"
 # Weights are stored in thousandths.
 _UNIT = 1000
 
+# Longer training files are read in full but scaled down to this weight, so that none makes a topic alone.
+_FULL_WEIGHT_WORDS = 1000
+
 # Every word counts as seen this much more often in the corpus, which tempers evidence from rare words.
 _BACKGROUND_PRIOR = 3
 
@@ -66,8 +69,9 @@ def classify_patents(graph: CitationGraph, fields: Labels) -> DataFrame:
 
 def _topic_weights(bags: WordBags, training: DataFrame) -> DataFrame:
     """Per `word` and `label`: the `weight` ln(1 + P(word | topic) / P(word))."""
-    examples = bags.long_files.join(bags.counts, training.join(bags.scales, "file_name"), "file_name")
-    mass = F.sum(F.ceil(_UNIT * F.col("scale") * F.col("frequency"))).alias("mass")
+    examples = bags.long_files.join(bags.counts, training.join(bags.files, "file_name"), "file_name")
+    scale = F.least(F.lit(1.0), _FULL_WEIGHT_WORDS / F.col("length"))
+    mass = F.sum(F.ceil(_UNIT * scale * F.col("frequency"))).alias("mass")
     cells = Snapshot(examples.groupBy("word", "label").agg(mass), mass=total("mass"))
     per_word = cells.rows.groupBy("word").agg(F.sum("mass").alias("word_mass"))
     per_topic = cells.rows.groupBy("label").agg(F.sum("mass").alias("topic_mass"))
@@ -80,7 +84,7 @@ def _topic_weights(bags: WordBags, training: DataFrame) -> DataFrame:
 def _winners(votes: DataFrame, key: str) -> DataFrame:
     """Per key: the `label` with most `votes`, the smallest on a tie, and its `share` of the votes."""
     tallies = votes.groupBy(key, "label").agg(F.sum("votes").alias("votes"))
-    winner: Column = F.min(F.struct((-F.col("votes")).alias("deficit"), "label"))["label"]
+    winner = F.min(F.struct((-F.col("votes")).alias("deficit"), "label"))["label"]
     return tallies.groupBy(key).agg(winner.alias("label"), (F.max("votes") / F.sum("votes")).alias("share"))
 
 

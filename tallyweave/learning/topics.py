@@ -2,27 +2,25 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyweave.learning.bags import WordBags
-from tallyweave.operators.ordering import number_rows, top_k_per_group
+from tallyweave.operators.ordering import top_k_per_group
+from tallyweave.operators.skew import RepeatedJoin
 from tallyweave.storage.scratch import Snapshot
 
-# Words beyond the named vocabulary are hashed into this many shared columns.
-_SHARED_COLUMNS = 16_384
+# A file's starting weight in all topics but the one that it is dealt at random.
+_STARTING_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
 class Topics:
     """Topics numbered from 0.
 
-    `words` has each topic's likeliest words: `topic`, `place`, `word` and `weight`. `mixes` has each
-    file's `weight` for every `topic`; they sum to 1. A file without words has no mix.
+    `words` has each topic's weightiest words: `topic`, `place`, `word` and its share as `weight`.
+    `mixes` has each file's `weight` for every `topic`; they sum to 1. A file without words has no mix.
     """
 
     words: DataFrame
@@ -30,65 +28,73 @@ class Topics:
 
 
 def discover_topics(
-    file_counts: DataFrame,
-    num_topics: int = 8,
-    words_per_topic: int = 15,
-    named_words: int = 100_000,
-    iterations: int = 25,
-    seed: int = 0,
+    file_counts: DataFrame, num_topics: int = 8, words_per_topic: int = 15, iterations: int = 10, seed: int = 0
 ) -> Topics:
-    """Fit latent Dirichlet allocation to word counts per `file_name`.
+    """Find topics in word counts per `file_name` by non-negative matrix factorization.
 
-    Counts are weighted by how rare the word is among files, so that words found everywhere do not
-    fill every topic. The model is a matrix of topics by columns, and its size is fixed: the
-    `named_words` most widespread words get a column each, and all others share a few more.
+    The TF-IDF matrix of files by words is split into files by topics and words by topics, through
+    alternating least squares (Berry et al., 2007). All three stay distributed tables, so every word of
+    the vocabulary takes part. Only a matrix of topics by topics is solved outside Spark.
     """
     bags = WordBags(file_counts)
-    if not bags.num_files:
-        empty = file_counts.sparkSession.createDataFrame
-        return Topics(
-            empty([], "topic int, place bigint, word string, weight double"),
-            empty([], "file_name string, topic int, weight double"),
-        )
-    vocabulary = Snapshot(_vocabulary(bags, named_words), width=F.max("column") + 1)
-    vectors = Snapshot(_file_vectors(bags, vocabulary.rows, vocabulary.metrics["width"])).rows
-    model = LDA(
-        k=num_topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False
-    ).fit(vectors)
-
-    terms = F.arrays_zip(F.col("termIndices").alias("column"), F.col("termWeights").alias("weight"))
-    shared_columns = max(0, vocabulary.metrics["width"] - named_words)
-    likeliest = model.describeTopics(words_per_topic + shared_columns).select("topic", F.inline(terms))
-    named = likeliest.join(vocabulary.rows.where(F.col("column") < named_words), "column").select("topic", "word", "weight")
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
+    cells = Snapshot(_unit_tf_idf(bags)).rows
+    files = _random_factor(bags.files, num_topics, seed)
+    with (
+        RepeatedJoin(cells, "file_name", bags.long_files) as by_file,
+        RepeatedJoin(cells, "word", bags.common_words) as by_word,
+    ):
+        for _ in range(max(iterations, 1)):
+            words = _best_fit(by_file, files, "word")
+            files = _best_fit(by_word, words, "file_name")
+
+    # A topic's size is the sum of its word loadings. Dividing by it here and multiplying there gives shares.
+    sizes = F.lit(words.metrics["sums"])
+    word_shares = words.rows.select("word", F.posexplode(F.zip_with("loadings", sizes, F.try_divide)))
+    amounts = files.rows.withColumn("amounts", F.zip_with("loadings", sizes, lambda loading, size: loading * size))
+    whole = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    mix = F.transform("amounts", lambda amount: F.coalesce(F.try_divide(amount, whole), F.lit(1 / num_topics)))
+    used = word_shares.toDF("word", "topic", "weight").where(F.col("weight") > 0)
     return Topics(
-        words=top_k_per_group(named, "topic", [F.desc("weight"), "word"], words_per_topic),
-        mixes=model.transform(vectors).select("file_name", shares),
+        words=top_k_per_group(used, "topic", [F.desc("weight"), "word"], words_per_topic),
+        mixes=amounts.select("file_name", F.posexplode(mix).alias("topic", "weight")),
     )
 
 
-def _vocabulary(bags: WordBags, named_words: int) -> DataFrame:
-    """Every `word` with its `column` and its `rarity`, a smoothed inverse file frequency."""
-    spread = bags.counts.groupBy("word").agg(F.count("*").alias("files"))
-    ranked = number_rows(spread, [F.desc("files"), "word"], "rank")
-    shared = named_words + F.pmod(F.hash("word"), F.lit(_SHARED_COLUMNS))
-    column = F.when(F.col("rank") <= named_words, F.col("rank") - 1).otherwise(shared).cast("int")
-    return ranked.select("word", column.alias("column"), F.log((bags.num_files + 1) / F.col("files")).alias("rarity"))
+def _unit_tf_idf(bags: WordBags) -> DataFrame:
+    """The TF-IDF `value` of each file and word. Files are scaled to unit length, so none makes a topic alone."""
+    rarities = bags.counts.groupBy("word").agg(F.log((bags.num_files + 1) / F.count("*")).alias("rarity"))
+    weighted = bags.common_words.join(bags.counts, rarities, "word").select(
+        "file_name", "word", (F.col("frequency") * F.col("rarity")).alias("value")
+    )
+    norms = weighted.groupBy("file_name").agg(F.sqrt(F.sum(F.pow("value", 2))).alias("norm"))
+    scaled = bags.long_files.join(weighted, norms, "file_name")
+    return scaled.select("file_name", "word", (F.col("value") / F.col("norm")).alias("value"))
 
 
-def _file_vectors(bags: WordBags, vocabulary: DataFrame, width: int) -> DataFrame:
-    """One sparse vector per file. It has at most `width` entries, however long the file is."""
-    scaled = bags.long_files.join(bags.counts, bags.scales, "file_name")
-    cells = (
-        bags.common_words.join(scaled, vocabulary, "word")
-        .groupBy("file_name", "column")
-        .agg(F.sum(F.col("frequency") * F.col("scale") * F.col("rarity")).alias("value"))
-    )
-    entries = F.sort_array(F.collect_list(F.struct("column", "value")))
-    return cells.groupBy("file_name").agg(_sparse_vector(width, entries["column"], entries["value"]).alias("features"))
+def _random_factor(files: DataFrame, num_topics: int, seed: int) -> Snapshot:
+    dealt = F.pmod(F.xxhash64(F.lit(seed), "file_name"), F.lit(num_topics))
+    loadings = [
+        (dealt == topic).cast("double") + _STARTING_WEIGHT * (0.5 + F.hash(F.lit(seed + topic), "file_name") / 2.0**32)
+        for topic in range(num_topics)
+    ]
+    return _stored_factor(files.select("file_name", F.array(*loadings).alias("loadings")), num_topics)
+
+
+def _best_fit(cells: RepeatedJoin, fixed: Snapshot, key: str) -> Snapshot:
+    """The least-squares `loadings` of every `key` given the other, `fixed` factor, cut off at zero."""
+    inverse = np.linalg.pinv(np.array(fixed.metrics["gram"]), rcond=1e-10)
+    topics = range(len(inverse))
+    sums = [F.expr(f"sum(value * loadings[{topic}]) AS sum_{topic}") for topic in topics]
+    solved = [" + ".join(f"{row[topic]:.17e}D * sum_{topic}" for topic in topics) for row in inverse]
+    loadings = F.array(*(F.expr(f"greatest(0D, {terms})") for terms in solved)).alias("loadings")
+    return _stored_factor(cells.join(fixed.rows).groupBy(key).agg(*sums).select(key, loadings), len(topics))
+
+
+def _stored_factor(factor: DataFrame, num_topics: int) -> Snapshot:
+    """Store a factor, measuring its column `sums` and its `gram` matrix on the way."""
 
+    def column_sums(times: str) -> str:
+        return ", ".join(f"coalesce(sum(loadings[{topic}] * {times}), 0D)" for topic in range(num_topics))
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds a sparse vector, but it parses one from JSON inside the JVM."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+    gram = ", ".join(f"array({column_sums(f'loadings[{topic}]')})" for topic in range(num_topics))
+    return Snapshot(factor, sums=F.expr(f"array({column_sums('1')})"), gram=F.expr(f"array({gram})"))

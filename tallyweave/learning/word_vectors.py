@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each, total
@@ -108,6 +108,6 @@ def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _normalized(vectors: DataFrame) -> DataFrame:
-    length: Column = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x))
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
     return vectors.withColumn("length", length).select("word", unit.alias("vector"))

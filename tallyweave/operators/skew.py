@@ -2,18 +2,20 @@
 
 import math
 from collections.abc import Hashable, Mapping
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.session import shuffle_partitions
+from tallyweave.session import Setting, shuffle_partitions
 
-# Session settings, with their defaults. A key with fewer rows than the first is never worth splitting.
-# The second is the number of rows per side in one tile of a many-to-many join.
-MIN_HOT_ROWS = ("spark.tallyweave.minHotKeyRows", 25_000)
-TILE_ROWS = ("spark.tallyweave.tileRows", 512)
+# A key with fewer rows than this is never worth splitting.
+MIN_HOT_ROWS = Setting("spark.tallyweave.minHotKeyRows", 25_000)
 
-SALT = "_salt"
+# The rows per side in one tile of a many-to-many join.
+TILE_ROWS = Setting("spark.tallyweave.tileRows", 512)
+
+_SALT = "_salt"
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
@@ -22,7 +24,7 @@ _SAMPLED_ROWS_PER_SLICE = 200
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows that one key may put into one task: a quarter of an even share."""
     even_share = total_rows // shuffle_partitions(spark)
-    return max(_setting(spark, MIN_HOT_ROWS), even_share // _SLICES_PER_PARTITION)
+    return max(MIN_HOT_ROWS.value(spark), even_share // _SLICES_PER_PARTITION)
 
 
 class HotKeys:
@@ -62,7 +64,7 @@ class HotKeys:
 
     def join_columns(self, *keys: str) -> list[str]:
         """The columns on which the results of `salt` and `replicate` meet."""
-        return [*keys, SALT] if self else list(keys)
+        return [*keys, _SALT] if self else list(keys)
 
     def salt(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out over its slices.
@@ -71,19 +73,19 @@ class HotKeys:
         """
         if not self:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slices_of(key)))
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slices_of(key)))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Copy the rows of each hot key into all of its slices."""
         if not self:
             return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join skewed `rows` to a `lookup` with few rows per key: inner, left, semi or anti."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        return self.salt(rows, key).join(self.replicate(lookup, key), self.join_columns(key), how).drop(SALT)
+        return self.salt(rows, key).join(self.replicate(lookup, key), self.join_columns(key), how).drop(_SALT)
 
     def _slices_of(self, key: str) -> Column:
         named = {value: count for value, count in self.slices.items() if value is not None}
@@ -94,13 +96,40 @@ class HotKeys:
         return slices.otherwise(1)
 
 
+class RepeatedJoin:
+    """Skewed rows laid out for a loop that joins them on the same key again and again.
+
+    The rows are salted, partitioned, sorted and cached once, for the length of a `with` block. Each
+    join then shuffles only its lookup. Pass stored rows, from which lost partitions can be rebuilt.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, hot: HotKeys):
+        self._key = key
+        self._hot = hot
+        self._columns = hot.join_columns(key)
+        placed = hot.salt(rows, key).repartition(shuffle_partitions(rows.sparkSession), *self._columns)
+        self._rows = placed.sortWithinPartitions(*self._columns)
+
+    def __enter__(self) -> Self:
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        self._rows.persist().count()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._rows.unpersist()
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        """The inner join with a `lookup` that has few rows per key."""
+        return self._rows.join(self._hot.replicate(lookup, self._key).hint("merge"), self._columns).drop(_SALT)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, right_size: str) -> DataFrame:
     """A many-to-many inner join on `key` whose large groups are cut into tiles that run apart.
 
     Both sides carry the columns `left_size` and `right_size`: the key's number of rows on each side,
     or an upper bound of it. Every matching pair of rows meets in exactly one tile.
     """
-    tile_rows = _setting(left.sparkSession, TILE_ROWS)
+    tile_rows = TILE_ROWS.value(left.sparkSession)
 
     def placed(rows: DataFrame, own_band: str, own_size: str, other_band: str, other_size: str) -> DataFrame:
         own_bands, other_bands = (F.ceil(F.col(size) / tile_rows) for size in (own_size, other_size))
@@ -113,8 +142,3 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, righ
     left_tiles = placed(left, "_row", left_size, "_column", right_size)
     right_tiles = placed(right, "_column", right_size, "_row", left_size).drop(left_size, right_size)
     return left_tiles.join(right_tiles.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,17 @@ DEFAULT_SETTINGS = {
 }
 
 
+class Setting(NamedTuple):
+    """A whole-number tuning option, read from the session."""
+
+    name: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        """The session's value, or the default."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
 def build_session(name: str = "tallyweave", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the library's default settings, overridden by `settings`."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
