@@ -14,6 +14,15 @@ def one_row_each(*rows: dict[str, Column]) -> Column:
     return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
 
 
+def step_label(*numbers: int) -> Column:
+    """A literal that differs from one step of a loop to the next, such as a seed.
+
+    It is text because Spark writes numbers into its generated code. With a number, every step would
+    compile that code anew and run it before the JIT compiler has seen it.
+    """
+    return F.lit(".".join(map(str, numbers)))
+
+
 def required(condition: Column, message: Column) -> Column:
     """A filter that keeps every row, and fails the job with `message` where `condition` does not hold.
 

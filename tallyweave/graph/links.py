@@ -64,17 +64,17 @@ class CitationGraph:
     @cached_property
     def citing_hubs(self) -> HotKeys:
         """The hubs by outgoing links."""
-        return HotKeys.from_counts(self.degrees, "patent", F.col("refs"), self.num_links)
+        return HotKeys.detect(self.links, "citing", self.num_links)
 
     @cached_property
     def cited_hubs(self) -> HotKeys:
         """The hubs by incoming links."""
-        return HotKeys.from_counts(self.degrees, "patent", F.col("citers"), self.num_links)
+        return HotKeys.detect(self.links, "cited", self.num_links)
 
-    @cached_property
+    @property
     def hubs(self) -> HotKeys:
         """The hubs by links in either direction."""
-        return HotKeys.from_counts(self.degrees, "patent", F.col("citers") + F.col("refs"), 2 * self.num_links)
+        return self.citing_hubs + self.cited_hubs
 
     def attach(self, rows: DataFrame, per_patent: DataFrame, on: str, how: str = "inner", **columns: str) -> DataFrame:
         """Join a table keyed by `patent` to the column `on` of `rows`, taking `columns` as new=old."""

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.columns import total
 from tallyweave.graph.links import CitationGraph
-from tallyweave.graph.messages import STEPS_PER_SNAPSHOT, Routes, waves
+from tallyweave.graph.messages import Routes, waves
 from tallyweave.storage.scratch import Snapshot
 
+# HITS values are scaled down once their sum passes this, which leaves ample room for another step.
+_RESCALE_ABOVE = 1e100
+
 
 def pagerank(graph: CitationGraph, damping: float = 0.85, negligible: float = 1e-10) -> DataFrame:
     """Each patent's PageRank `score`. Patents that cite nothing share their score among all.
@@ -30,33 +34,33 @@ def pagerank(graph: CitationGraph, damping: float = 0.85, negligible: float = 1e
             return routes.send(received).groupBy("patent").agg(amount).where(F.col("score") >= negligible)
 
         received = waves(start, pass_on).drop("wave")
-    return _scaled_to_one(start.union(received).groupBy("patent").agg(F.sum("score").alias("score")))
+    scores = start.union(received).groupBy("patent").agg(F.sum("score").alias("score"))
+    return _scaled_to_one(Snapshot(scores, total=total("score")))
 
 
 def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFrame:
     """Each patent's `authority` and `hub` value after `iterations` of Kleinberg's HITS.
 
     An authority is cited by good hubs, and a hub cites good authorities. Both sum to 1. Scaling
-    commutes with the sums, so it is done only where values are stored anyway.
+    commutes with the sums, so it is put off until the end or until values grow too large.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
 
-    def summed(routes: Routes, scores: DataFrame) -> DataFrame:
-        return routes.send(scores).groupBy("patent").agg(F.sum("score").alias("score"))
+    def summed(routes: Routes, scores: Snapshot) -> DataFrame:
+        sent = _scaled_to_one(scores) if scores.metrics["total"] > _RESCALE_ABOVE else scores.rows
+        return routes.send(sent).groupBy("patent").agg(F.sum("score").alias("score"))
 
-    hubs = graph.patents.withColumn("score", F.lit(1.0))
+    in_degrees = graph.links.groupBy(F.col("cited").alias("patent")).agg(F.sum(F.lit(1.0)).alias("score"))
     with Routes.to_cited(graph) as to_cited, Routes.to_citers(graph) as to_citers:
-        for iteration in range(1, iterations):
-            hubs = summed(to_citers, summed(to_cited, hubs))
-            if iteration % STEPS_PER_SNAPSHOT == 0:
-                hubs = _scaled_to_one(hubs)
-        authorities = _scaled_to_one(summed(to_cited, hubs))
-        hubs = _scaled_to_one(summed(to_citers, authorities))
-    both = authorities.toDF("patent", "authority").join(hubs.toDF("patent", "hub"), "patent", "full")
-    return both.fillna(0.0)
-
-
-def _scaled_to_one(scores: DataFrame) -> DataFrame:
-    stored = Snapshot(scores, total=F.sum("score"))
-    return stored.rows.withColumn("score", F.col("score") / (stored.metrics["total"] or 1.0))
+        authorities = Snapshot(in_degrees, total=total("score"))
+        hubs = Snapshot(summed(to_citers, authorities), total=total("score"))
+        for _ in range(iterations - 1):
+            authorities = authorities.advance(summed(to_cited, hubs))
+            hubs = hubs.advance(summed(to_citers, authorities))
+    as_authority = _scaled_to_one(authorities).toDF("patent", "authority")
+    return as_authority.join(_scaled_to_one(hubs).toDF("patent", "hub"), "patent", "full").fillna(0.0)
+
+
+def _scaled_to_one(scores: Snapshot) -> DataFrame:
+    return scores.rows.withColumn("score", F.col("score") / scores.metrics["total"])

@@ -6,17 +6,13 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import one_row_each
 from tallyweave.graph.links import CitationGraph
 from tallyweave.operators.lists import sorted_lists
-from tallyweave.operators.skew import HotKeys
 
 
 def link_lists(graph: CitationGraph) -> DataFrame:
     """Each patent with the sorted patents that it `cites` and is `cited_by`. Lists are never null."""
-
-    def lists(key: str, member: str, name: str) -> DataFrame:
-        hot = HotKeys.detect(graph.links, key, graph.num_links)
-        return sorted_lists(graph.links, key, member, name, hot=hot).withColumnRenamed(key, "patent")
-
-    both = lists("citing", "cited", "cites").join(lists("cited", "citing", "cited_by"), "patent", "full")
+    cites = sorted_lists(graph.links.toDF("patent", "cited"), "patent", "cited", "cites", hot=graph.citing_hubs)
+    cited_by = sorted_lists(graph.links.toDF("citing", "patent"), "patent", "citing", "cited_by", hot=graph.cited_hubs)
+    both = cites.join(cited_by, "patent", "full")
     return both.select("patent", *(F.coalesce(name, F.array()).alias(name) for name in ("cites", "cited_by")))
 
 
@@ -45,9 +41,8 @@ def field_flows(graph: CitationGraph, fields: DataFrame) -> DataFrame:
     def field_of(side: str) -> DataFrame:
         return fields.select(F.col("patent").alias(side), F.col("tech_field").alias(f"{side}_field"))
 
-    hot = HotKeys.detect(graph.links, "citing", graph.num_links)
     flows = (
-        hot.join(graph.links, field_of("citing"), "citing", "left")
+        graph.citing_hubs.join(graph.links, field_of("citing"), "citing", "left")
         .groupBy("cited", "citing_field")
         .agg(F.count("*").alias("num_links"))
         .join(field_of("cited"), "cited", "left")

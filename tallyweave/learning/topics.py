@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.vectors import dot, weighted_sum
 from tallyweave.learning.bags import WordBags
 from tallyweave.operators.ordering import top_k_per_group
 from tallyweave.operators.skew import RepeatedJoin
@@ -38,20 +39,23 @@ def discover_topics(
     """
     bags = WordBags(file_counts)
     cells = Snapshot(_unit_tf_idf(bags)).rows
-    files = _random_factor(bags.files, num_topics, seed)
+    metrics = _factor_metrics(num_topics)
+    files = Snapshot(_random_factor(bags.files, num_topics, seed), **metrics)
     with (
         RepeatedJoin(cells, "file_name", bags.long_files) as by_file,
         RepeatedJoin(cells, "word", bags.common_words) as by_word,
     ):
-        for _ in range(max(iterations, 1)):
-            words = _best_fit(by_file, files, "word")
-            files = _best_fit(by_word, words, "file_name")
+        words = Snapshot(_best_fit(by_file, files, "word"), **metrics)
+        for _ in range(iterations - 1):
+            files = files.advance(_best_fit(by_word, words, "file_name"))
+            words = words.advance(_best_fit(by_file, files, "word"))
+        files = files.advance(_best_fit(by_word, words, "file_name"))
 
     # A topic's size is the sum of its word loadings. Dividing by it here and multiplying there gives shares.
     sizes = F.lit(words.metrics["sums"])
     word_shares = words.rows.select("word", F.posexplode(F.zip_with("loadings", sizes, F.try_divide)))
     amounts = files.rows.withColumn("amounts", F.zip_with("loadings", sizes, lambda loading, size: loading * size))
-    whole = F.aggregate("amounts", F.lit(0.0), lambda so_far, amount: so_far + amount)
+    whole = dot(F.col("loadings"), sizes)
     mix = F.transform("amounts", lambda amount: F.coalesce(F.try_divide(amount, whole), F.lit(1 / num_topics)))
     used = word_shares.toDF("word", "topic", "weight").where(F.col("weight") > 0)
     return Topics(
@@ -71,30 +75,24 @@ def _unit_tf_idf(bags: WordBags) -> DataFrame:
     return scaled.select("file_name", "word", (F.col("value") / F.col("norm")).alias("value"))
 
 
-def _random_factor(files: DataFrame, num_topics: int, seed: int) -> Snapshot:
+def _random_factor(files: DataFrame, num_topics: int, seed: int) -> DataFrame:
     dealt = F.pmod(F.xxhash64(F.lit(seed), "file_name"), F.lit(num_topics))
     loadings = [
         (dealt == topic).cast("double") + _STARTING_WEIGHT * (0.5 + F.hash(F.lit(seed + topic), "file_name") / 2.0**32)
         for topic in range(num_topics)
     ]
-    return _stored_factor(files.select("file_name", F.array(*loadings).alias("loadings")), num_topics)
+    return files.select("file_name", F.array(*loadings).alias("loadings"))
 
 
-def _best_fit(cells: RepeatedJoin, fixed: Snapshot, key: str) -> Snapshot:
+def _best_fit(cells: RepeatedJoin, fixed: Snapshot, key: str) -> DataFrame:
     """The least-squares `loadings` of every `key` given the other, `fixed` factor, cut off at zero."""
     inverse = np.linalg.pinv(np.array(fixed.metrics["gram"]), rcond=1e-10)
-    topics = range(len(inverse))
-    sums = [F.expr(f"sum(value * loadings[{topic}]) AS sum_{topic}") for topic in topics]
-    solved = [" + ".join(f"{row[topic]:.17e}D * sum_{topic}" for topic in topics) for row in inverse]
-    loadings = F.array(*(F.expr(f"greatest(0D, {terms})") for terms in solved)).alias("loadings")
-    return _stored_factor(cells.join(fixed.rows).groupBy(key).agg(*sums).select(key, loadings), len(topics))
+    sums = cells.join(fixed.rows).groupBy(key).agg(weighted_sum("loadings", "value", len(inverse)).alias("sums"))
+    loadings = F.transform(F.lit(inverse.tolist()), lambda row: F.greatest(F.lit(0.0), dot(row, F.col("sums"))))
+    return sums.select(key, loadings.alias("loadings"))
 
 
-def _stored_factor(factor: DataFrame, num_topics: int) -> Snapshot:
-    """Store a factor, measuring its column `sums` and its `gram` matrix on the way."""
-
-    def column_sums(times: str) -> str:
-        return ", ".join(f"coalesce(sum(loadings[{topic}] * {times}), 0D)" for topic in range(num_topics))
-
-    gram = ", ".join(f"array({column_sums(f'loadings[{topic}]')})" for topic in range(num_topics))
-    return Snapshot(factor, sums=F.expr(f"array({column_sums('1')})"), gram=F.expr(f"array({gram})"))
+def _factor_metrics(num_topics: int) -> dict[str, Column]:
+    """A factor's column `sums` and its `gram` matrix."""
+    gram = [weighted_sum("loadings", f"loadings[{topic}]", num_topics) for topic in range(num_topics)]
+    return {"sums": weighted_sum("loadings", "1", num_topics), "gram": F.array(*gram)}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each, total
+from tallyweave.functions.vectors import dot, weighted_sum
 from tallyweave.operators.ordering import number_rows, top_k_per_group
 from tallyweave.operators.skew import HotKeys
 from tallyweave.operators.word_usage import word_pairs
@@ -99,15 +100,13 @@ def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
 
 def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
     """Sum each word's weighted context vectors. Taking off the mean keeps all words from converging."""
-    axes = range(dimensions)
-    sums = F.array(*(F.sum(F.col("weight") * F.col("vector")[axis]) for axis in axes))
-    summed = _normalized(contexts.groupBy("word").agg(sums.alias("vector")))
-    stored = Snapshot(summed, **{f"mean_{axis}": F.avg(F.col("vector")[axis]) for axis in axes})
-    centred = [F.col("vector")[axis] - (stored.metrics[f"mean_{axis}"] or 0.0) for axis in axes]
-    return _normalized(stored.rows.withColumn("vector", F.array(*centred)))
+    summed = contexts.groupBy("word").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
+    stored = Snapshot(_normalized(summed), sums=weighted_sum("vector", "1", dimensions))
+    mean = F.lit([axis_sum / max(stored.count, 1) for axis_sum in stored.metrics["sums"]])
+    return _normalized(stored.rows.withColumn("vector", F.zip_with("vector", mean, lambda own, common: own - common)))
 
 
 def _normalized(vectors: DataFrame) -> DataFrame:
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda squares, x: squares + x * x))
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-    return vectors.withColumn("length", length).select("word", unit.alias("vector"))
+    measured = vectors.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
+    return measured.select("word", unit.alias("vector"))

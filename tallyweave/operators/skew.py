@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows. No row is ever dropped."""
 
 import math
+from collections import Counter
 from collections.abc import Hashable, Mapping
 from typing import Self
 
@@ -20,6 +21,11 @@ _SALT = "_salt"
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
 
+# A cached table takes one more core per this many rows, and beyond all cores one more partition per this many.
+_ROWS_PER_CORE = 25_000
+_ROWS_PER_PARTITION = 2_000_000
+_ROWS_PER_PACK = 1024
+
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows that one key may put into one task: a quarter of an even share."""
@@ -34,20 +40,25 @@ class HotKeys:
     four of them per shuffle partition, however large the data, and they fit into the plan as literals.
     """
 
-    def __init__(self, slices: Mapping[Hashable, int]):
-        self.slices = dict(sorted(slices.items(), key=lambda item: -item[1]))
+    def __init__(self, slices: Mapping[Hashable, int], total_rows: int):
+        self.slices = dict(Counter(slices).most_common())
+        self.total_rows = total_rows
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    def __add__(self, other: "HotKeys") -> "HotKeys":
+        """The hot keys of the union of two tables."""
+        return HotKeys(Counter(self.slices) + Counter(other.slices), self.total_rows + other.total_rows)
+
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: Column, total_rows: int) -> "HotKeys":
         """Pick the hot keys from a table with one row per key, whose `count` adds up to `total_rows`."""
         limit = slice_rows(counts.sparkSession, total_rows)
         if total_rows <= limit:
-            return cls({})
+            return cls({}, total_rows)
         hot = counts.where(count > limit).select(key, count).collect()
-        return cls({value: math.ceil(rows / limit) for value, rows in hot})
+        return cls({value: math.ceil(rows / limit) for value, rows in hot}, total_rows)
 
     @classmethod
     def detect(cls, rows: DataFrame, key: str, total_rows: int | None = None) -> "HotKeys":
@@ -99,28 +110,40 @@ class HotKeys:
 class RepeatedJoin:
     """Skewed rows laid out for a loop that joins them on the same key again and again.
 
-    The rows are salted, partitioned, sorted and cached once, for the length of a `with` block. Each
-    join then shuffles only its lookup. Pass stored rows, from which lost partitions can be rebuilt.
+    For the length of a `with` block, the rows are cached salted, partitioned and sorted, in packs of
+    at most 1,024 rows of one key. A join then shuffles only its lookup, and unpacks only the rows that
+    match. Pass stored rows, from which lost partitions can be rebuilt.
     """
 
     def __init__(self, rows: DataFrame, key: str, hot: HotKeys):
         self._key = key
         self._hot = hot
         self._columns = hot.join_columns(key)
-        placed = hot.salt(rows, key).repartition(shuffle_partitions(rows.sparkSession), *self._columns)
-        self._rows = placed.sortWithinPartitions(*self._columns)
+        self._partitions = _partitions_for(rows.sparkSession, hot.total_rows)
+        self._packs = (
+            hot.salt(rows, key)
+            .repartition(self._partitions, *self._columns)
+            .sortWithinPartitions(*self._columns)
+            .withColumn("_pack", F.floor(F.monotonically_increasing_id() / _ROWS_PER_PACK))
+            .groupBy(*self._columns, "_pack")
+            .agg(F.collect_list(F.struct(*rows.drop(key).columns)).alias("_rows"))
+            .drop("_pack")
+            .sortWithinPartitions(*self._columns)
+        )
 
     def __enter__(self) -> Self:
         # The planner relies on a cache's partitioning only once the cache is filled.
-        self._rows.persist().count()
+        self._packs.persist().count()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._rows.unpersist()
+        self._packs.unpersist()
 
     def join(self, lookup: DataFrame) -> DataFrame:
         """The inner join with a `lookup` that has few rows per key."""
-        return self._rows.join(self._hot.replicate(lookup, self._key).hint("merge"), self._columns).drop(_SALT)
+        placed = self._hot.replicate(lookup, self._key).repartition(self._partitions, *self._columns)
+        joined = self._packs.join(placed.hint("merge"), self._columns)
+        return joined.select(*lookup.columns, F.inline("_rows"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, right_size: str) -> DataFrame:
@@ -142,3 +165,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, righ
     left_tiles = placed(left, "_row", left_size, "_column", right_size)
     right_tiles = placed(right, "_column", right_size, "_row", left_size).drop(left_size, right_size)
     return left_tiles.join(right_tiles.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+
+
+def _partitions_for(spark: SparkSession, num_rows: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(num_rows / _ROWS_PER_CORE))
+    return max(1, busy_cores, min(shuffle_partitions(spark), math.ceil(num_rows / _ROWS_PER_PARTITION)))

@@ -76,6 +76,7 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **metrics: Column):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "snapshot")
+        self._measured = metrics
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(self._folder)
@@ -83,9 +84,9 @@ class Snapshot:
         self.count: int = self.metrics["count"]
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
-    def advance(self, rows: DataFrame, **metrics: Column) -> "Snapshot":
-        """Store the next state of a loop, then discard this one."""
-        following = Snapshot(rows, **metrics)
+    def advance(self, rows: DataFrame) -> "Snapshot":
+        """Store the next state of a loop with the same metrics, then discard this one."""
+        following = Snapshot(rows, **self._measured)
         self.discard()
         return following
 

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallyweave.session import fallback_settings
+from tallyweave.session import temporary_settings
 from tallyweave.storage import paths, scratch
 from tallyweave.storage.batch_table import BatchTable, Fold
 
@@ -54,8 +54,15 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
 
-    def start(self, stream: DataFrame, available_now: bool = False) -> StreamingQuery:
-        """Start or resume the job. With `available_now` it stops once it has caught up."""
+    def start(self, stream: DataFrame, available_now: bool = False, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume the job. With `available_now` it stops once it has caught up.
+
+        `partitions` replaces the session's number of shuffle partitions. Spark keeps the number from
+        the job's first start for as long as its checkpoint lives.
+        """
+        settings = {name: self._spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -64,7 +71,7 @@ class StreamJob(ABC):
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        with fallback_settings(self._spark, _STATE_SETTINGS if self.is_stateful else {}):
+        with temporary_settings(self._spark, settings):
             return writer.start()
 
     def _table(self, name: str, schema: str, fold: Fold | None = None, cluster_by: str | None = None) -> BatchTable:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tallyweave.operators.skew import MIN_HOT_ROWS, TILE_ROWS
-from tallyweave.session import build_session, fallback_settings
+from tallyweave.session import build_session, temporary_settings
 from tallyweave.storage import scratch
 from tests import datasets
 
@@ -37,7 +37,7 @@ def spark(session):
 def as_if_large(session):
     """Make a few rows take the paths meant for huge inputs: salting, tiling and shuffle joins."""
     settings = {MIN_HOT_ROWS.name: "3", TILE_ROWS.name: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with fallback_settings(session, settings):
+    with temporary_settings(session, settings):
         yield
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyweave.jobs import citations, stars, words
-from tallyweave.session import fallback_settings
+from tallyweave.session import temporary_settings
 from tallyweave.sources.dataset import STAR_SCHEMA
 from tests.helpers import assert_rows, in_any_order, write_text, written_lines
 
@@ -20,7 +20,7 @@ def at(tmp_path):
 
 @pytest.fixture(autouse=True)
 def several_output_files(spark):
-    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import lists, ordering
 from tallyweave.operators.skew import HotKeys, tiled_join
-from tallyweave.session import fallback_settings
+from tallyweave.session import temporary_settings
 from tests.helpers import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "all_partitions")
@@ -19,7 +19,7 @@ ROWS = 6000
 
 @pytest.fixture
 def all_partitions(spark):
-    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
