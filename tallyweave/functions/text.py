@@ -1,22 +1,12 @@
-"""Splitting text into lines and words, and deleting skip patterns from it."""
+"""Splitting text into lines and words."""
 
-import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Words end at space, tab, LF, CR and form feed only. Punctuation and other white space belong to them.
 WORD = r"[^ \t\n\r\f]+"
 LINE_BREAK = r"\r\n|\r|\n"
 
-# Deeper nesting makes generated methods too long for the JIT compiler and, later, overflows the stack.
-_PATTERNS_PER_GROUP = 24
-_PLAIN_TEXT_PATTERN = re.compile(r"(?:[^\\.^$|?*+()\[\]{}]|\\[\\.^$|?*+()\[\]{}])+")
-
 
 def words_of(text: Column) -> Column:
     """The words of `text`, in order. No word is empty."""
@@ -26,75 +16,3 @@ def words_of(text: Column) -> Column:
 def lines_of(text: Column) -> Column:
     """The lines of `text`, split at CRLF, CR or LF."""
     return F.when(text.contains("\n") | text.contains("\r"), F.split(text, LINE_BREAK)).otherwise(F.array(text))
-
-
-def checked_patterns(patterns: Iterable[str]) -> list[str]:
-    """The distinct `patterns` in order of first appearance.
-
-    Raises `ValueError` for one that is not a Java regular expression, so a bad rule stops a job
-    before it starts, whatever the input holds.
-    """
-    if isinstance(patterns, str):
-        raise TypeError("patterns must be a list of regular expressions, not a single string")
-    distinct = list(dict.fromkeys(patterns))
-    compile_in_java = SparkSession.active()._jvm.java.util.regex.Pattern.compile
-    for pattern in distinct:
-        try:
-            compile_in_java(pattern)
-        except (IllegalArgumentException, Py4JJavaError) as error:
-            raise ValueError(f"invalid skip pattern {pattern!r}: {error}") from None
-    return distinct
-
-
-def without_patterns(line: Column, patterns: Iterable[str]) -> Column:
-    """`line` after each distinct pattern, in order, has deleted all its matches.
-
-    Every pattern is a literal in the plan and is compiled once per task. Long lists are applied
-    group by group in a loop, which keeps the expression shallow for any number of patterns.
-    """
-    active = [pattern for pattern in checked_patterns(patterns) if pattern]
-    if len(active) <= _PATTERNS_PER_GROUP:
-        return reduce(_delete_matches, active, line)
-    groups = [active[i : i + _PATTERNS_PER_GROUP] for i in range(0, len(active), _PATTERNS_PER_GROUP)]
-    return F.aggregate(_indexes(groups), line, lambda text, index: _apply_group(text, groups, index))
-
-
-def deleted_by_each(line: Column, patterns: Iterable[str]) -> Column:
-    """For each distinct pattern, in order, how many code points it deletes from what is left of `line`."""
-    steps = [[pattern] for pattern in checked_patterns(patterns)]
-    no_lengths = F.array().cast("array<int>")
-    if not steps:
-        return no_lengths
-
-    def lengths_so_far(state: Column) -> Column:
-        return F.concat(state["lengths"], F.array(F.length(state["text"])))
-
-    def step(state: Column, index: Column) -> Column:
-        text = _apply_group(state["text"], steps, index)
-        return F.struct(text.alias("text"), lengths_so_far(state).alias("lengths"))
-
-    def differences(state: Column) -> Column:
-        lengths_after = F.slice(lengths_so_far(state), 2, len(steps))
-        return F.zip_with(state["lengths"], lengths_after, lambda before, after: before - after)
-
-    start = F.struct(line.alias("text"), no_lengths.alias("lengths"))
-    return F.aggregate(_indexes(steps), start, step, differences)
-
-
-def _delete_matches(text: Column, pattern: str) -> Column:
-    """A pattern that matches only itself is deleted by byte search, without the regex engine."""
-    if _PLAIN_TEXT_PATTERN.fullmatch(pattern):
-        return F.replace(text, F.lit(re.sub(r"\\(.)", r"\1", pattern)))
-    return F.regexp_replace(text, pattern, "")
-
-
-def _indexes(groups: Sequence[Sequence[str]]) -> Column:
-    return F.sequence(F.lit(0), F.lit(len(groups) - 1))
-
-
-def _apply_group(text: Column, groups: Sequence[Sequence[str]], index: Column) -> Column:
-    branches = [reduce(_delete_matches, group, text) for group in groups]
-    chosen = F.when(index == 0, branches[0])
-    for number, branch in enumerate(branches[1:], start=1):
-        chosen = chosen.when(index == number, branch)
-    return chosen

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each, total
-from tallyweave.functions.text import deleted_by_each, lines_of, without_patterns, words_of
+from tallyweave.functions.patterns import deletions, without_patterns
+from tallyweave.functions.text import lines_of, words_of
 
 
 def tokenize(rows: DataFrame, column: str = "line", with_position: bool = False) -> DataFrame:
@@ -102,9 +103,9 @@ def pattern_impact(lines: DataFrame, patterns: Mapping[str, int]) -> DataFrame:
 
     `patterns` maps each regular expression to the `line_no` under which it is reported.
     """
-    deletions = lines.select(F.posexplode(deleted_by_each(F.col("line"), patterns)).alias("step", "deleted"))
     impact = (
-        deletions.where(F.col("deleted") > 0)
+        lines.select(F.inline(deletions(F.col("line"), patterns)))
+        .where(F.col("deleted") > 0)
         .groupBy("step")
         .agg(F.count("*").alias("lines_changed"), F.sum("deleted").alias("chars_deleted"))
     )

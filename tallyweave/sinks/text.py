@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import required
 from tallyweave.functions.fields import CONTROL_A, TAB, encode_row, is_unfit
 from tallyweave.storage import paths
 
@@ -18,7 +17,8 @@ def table_lines(rows: DataFrame, sep: str = CONTROL_A) -> DataFrame:
     """Encode each row as one `line`. A row that would not read back as it was fails the job."""
     columns = [rows[name] for name in rows.columns]
     complaint = F.concat(F.lit("delimited text cannot hold the row "), F.to_json(F.struct(*columns)))
-    return rows.where(required(~is_unfit(columns, sep), complaint)).select(encode_row(columns, sep).alias("line"))
+    line = F.when(is_unfit(columns, sep), F.raise_error(complaint)).otherwise(encode_row(columns, sep))
+    return rows.select(line.alias("line"))
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = CONTROL_A, replace: bool = False) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallyweave.functions.columns import required
 from tallyweave.functions.fields import COMMA, CONTROL_A, TAB, decode_row, field, has_fields, strict_bigint
-from tallyweave.functions.text import LINE_BREAK, checked_patterns
+from tallyweave.functions.patterns import checked_patterns
+from tallyweave.functions.text import LINE_BREAK
 from tallyweave.storage import paths
 
 # Patterns travel with the query plan, so a data file passed by mistake must not be loaded.

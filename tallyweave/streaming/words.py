@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.text import checked_patterns
+from tallyweave.functions.patterns import checked_patterns
 from tallyweave.operators.ordering import top_k_per_group
 from tallyweave.operators.words import clean_word_count
 from tallyweave.storage.batch_table import summed_by, upserted_by

@@ -1,12 +1,17 @@
 """Tokenizing, case folding and skip patterns."""
 
+import random
 import re
 from collections import Counter
+from contextlib import suppress
+from functools import reduce
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tallyweave.functions.patterns import checked_patterns, required_text, without_patterns
 from tallyweave.operators import vocabulary, words
 from tests.helpers import assert_rows
 
@@ -70,6 +75,35 @@ def test_thousands_of_patterns_apply_in_order(spark):
     assert_rows(words.strip_patterns(lines(spark, line), patterns=patterns), [("kept",)])
 
 
+@pytest.mark.parametrize(
+    "pattern, text",
+    [
+        (r"https?://[^ \t]+", "http"),
+        (r"^[Pp]age [0-9]+$", "age "),
+        (r"\[\d+\]\.", "]."),
+        ("ab*cde+", "cd"),
+        *((unclear, "") for unclear in ["cat|dog", "(?i)cat", "(cat)?", "cat{0}", r"\Qa\E", r"\x41", r"[\]ab]", "[]ab]"]),
+    ],
+)
+def test_required_text(pattern, text):
+    assert required_text(pattern) == text
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_shortcuts_delete_exactly_what_the_regex_engine_would(spark, seed):
+    rng = random.Random(seed)
+    pieces = [*"aab-&]^$.|?*+ ()[", r"\.", "\\\\", r"\]", r"\b", r"\w", r"\Q", "[ab]", "[^a]", "[.-b]", "{0}", "(?i)", "𝐚"]
+    texts = lines(spark, *("".join(rng.choices("aAabb-&]^. \\𝐚", k=rng.randrange(12))) for _ in range(400)))
+    patterns = []
+    while len(patterns) < 150:
+        with suppress(ValueError):
+            patterns += checked_patterns(["".join(rng.choices(pieces, k=rng.choice([1, 1, 2, 3, 5])))])
+    lists = [checked_patterns(patterns[start : start + 3]) for start in range(0, len(patterns), 3)]
+    plainly = [reduce(lambda text, pattern: F.regexp_replace(text, pattern, ""), each, "line") for each in lists]
+    quickly = [without_patterns(F.col("line"), each) for each in lists]
+    assert texts.select(F.array(*quickly)).collect() == texts.select(F.array(*plainly)).collect()
+
+
 def test_invalid_pattern_fails_even_without_input(spark):
     with pytest.raises(ValueError, match="invalid skip pattern"):
         words.clean_word_count(lines(spark), patterns=["fine", "("])
