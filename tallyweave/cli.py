@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 COMMANDS: dict[str, Callable[..., JobResult]] = {
     "word-count": words.word_count_job,
     "clean-word-count": words.clean_word_count_job,
+    "lines-per-file": words.lines_per_file_job,
     "citing-lists": citations.citing_lists_job,
     "citation-counts": citations.citation_counts_job,
     "count-histogram": citations.count_histogram_job,

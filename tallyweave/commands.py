@@ -26,7 +26,9 @@ STREAMS = {
 }
 
 
-def export_stars_job(spark: SparkSession, catalog: str, output: str, quarantine: str, replace: bool = False) -> JobResult:
+def export_stars_job(
+    spark: SparkSession, catalog: str, output: str, quarantine: str, replace: bool = False
+) -> JobResult:
     """Export a Parquet star table as delimited text, setting aside rows that the format cannot hold."""
     return stars.export_stars(_parquet(spark, catalog, "star_catalog"), output, quarantine, replace)
 

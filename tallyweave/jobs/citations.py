@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import total
 from tallyweave.functions.fields import COMMA, TAB
 from tallyweave.jobs.steps import Counters, JobResult, read_records, write_sorted
-from tallyweave.operators.citations import citation_counts, citation_histogram, citing_lists
+from tallyweave.operators.citations import citation_counts, citation_histogram, citing_list_pages, citing_lists
 from tallyweave.operators.histograms import count_histogram, histogram_counters
 from tallyweave.sinks.sequence import overwrite_sequence_table
 from tallyweave.sources.dataset import EDGE_SCHEMA
@@ -23,6 +23,7 @@ from tallyweave.sources.text import (
     LineFormat,
     external_table,
     read_delimited,
+    read_tallies,
 )
 from tallyweave.storage import paths
 from tallyweave.storage.scratch import Snapshot
@@ -32,14 +33,22 @@ logger = logging.getLogger(__name__)
 HISTOGRAM_SCHEMA = "num_citations bigint, frequency bigint"
 
 
-def citing_lists_job(spark: SparkSession, source: str, output: str, quarantine: str | None = None) -> JobResult:
-    """Invert `citing,cited` files into sorted `cited<TAB>citing,citing,...` lines."""
+def citing_lists_job(
+    spark: SparkSession, source: str, output: str, quarantine: str | None = None, ids_per_line: int | None = None
+) -> JobResult:
+    """Invert `citing,cited` files into sorted `cited<TAB>citing,citing,...` lines.
+
+    A line can hold 2 GB at most. With `ids_per_line`, a longer list continues on the following lines
+    under the same id, and no task ever holds a whole list.
+    """
     paths.require_new(spark, output, quarantine)
     edges, rejected = read_records(spark, source, EDGE_FORMAT, quarantine)
-    # Finding the hot ids and sorting each take an extra pass, which should not parse the text again.
+    # Finding the hot ids and sorting each take an extra pass, which should not repeat the work before it.
     parsed = Snapshot(edges)
-    lists = parsed.advance(citing_lists(parsed.rows)).rows
-    written = write_sorted(lists, output, [F.count("*").alias("cited_patents")])
+    inverted = citing_lists(parsed.rows) if ids_per_line is None else citing_list_pages(parsed.rows, ids_per_line)
+    lists = parsed.advance(inverted).rows
+    first_lines = F.count("*") if ids_per_line is None else F.count_if(F.col("page") == 1)
+    written = write_sorted(lists, output, [first_lines.alias("cited_patents")])
     return JobResult(lists, {"total_citations": parsed.count} | written | rejected)
 
 
@@ -98,7 +107,8 @@ def _count_citations(
     edges, rejected = read_records(spark, source, line_format, quarantine)
     counts = citation_counts(edges)
     counters = [total("num_citations").alias("total_citations"), F.count("*").alias("cited_patents")]
-    return JobResult(counts, write_sorted(counts, output, counters) | rejected)
+    written = write_sorted(counts, output, counters)
+    return JobResult(read_tallies(spark, output, *counts.columns), written | rejected)
 
 
 def _must_run(spark: SparkSession, output: str) -> bool:

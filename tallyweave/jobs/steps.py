@@ -47,12 +47,12 @@ def read_records(
 
 
 def write_sorted(rows: DataFrame, output: str, counters: Sequence[Column]) -> Counters:
-    """Write two-column `rows` as `key<TAB>value` in key order, and measure `counters` on the way.
+    """Write the first and last column as `key<TAB>value`, sorted by all but the last, and measure `counters`.
 
     They are measured after the sort, because a sort reads its input twice.
     """
-    key, value = rows.columns
+    *keys, value = rows.columns
     observation = Observation()
-    write_key_values(sort_by_key(rows, key).observe(observation, *counters), output, key, value)
+    write_key_values(sort_by_key(rows, *keys).observe(observation, *counters), output, keys[0], value)
     logger.info("wrote %s: %s", output, observation.get)
     return observation.get

@@ -1,11 +1,13 @@
 """Word counts from text files to sorted text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweave.functions.columns import total
 from tallyweave.jobs.steps import JobResult, write_sorted
 from tallyweave.operators.estimates import daily_word_summaries, vocabulary_by_month
-from tallyweave.operators.words import clean_word_count, fold_case, word_count, word_counters
-from tallyweave.sources.text import read_counts, read_lines, read_patterns
+from tallyweave.operators.words import clean_word_count, fold_case, lines_per_file, word_count, word_counters
+from tallyweave.sources.text import read_lines, read_patterns, read_tallies
 from tallyweave.storage import paths
 
 
@@ -32,6 +34,14 @@ def clean_word_count_job(
     return _write_counts(counts, output)
 
 
+def lines_per_file_job(spark: SparkSession, source: str, output: str) -> JobResult:
+    """Count the lines of each text file, into sorted `file<TAB>lines` lines. Empty files have none."""
+    paths.require_new(spark, output)
+    sizes = lines_per_file(read_lines(spark, source, with_file=True), "file").select("file", "num_lines")
+    counters = write_sorted(sizes, output, [F.count("*").alias("files"), total("num_lines").alias("lines")])
+    return JobResult(read_tallies(spark, output, *sizes.columns), counters)
+
+
 def estimate_vocabulary(lines: DataFrame, summaries: str) -> JobResult:
     """Store one small summary per day of lower-cased `lines`, and size the vocabulary from those alone."""
     spark = lines.sparkSession
@@ -43,4 +53,4 @@ def estimate_vocabulary(lines: DataFrame, summaries: str) -> JobResult:
 
 def _write_counts(counts: DataFrame, output: str) -> JobResult:
     counters = write_sorted(counts, output, word_counters())
-    return JobResult(read_counts(counts.sparkSession, output).toDF(*counts.columns), counters)
+    return JobResult(read_tallies(counts.sparkSession, output, *counts.columns), counters)

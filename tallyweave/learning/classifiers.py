@@ -75,7 +75,8 @@ def _topic_weights(bags: WordBags, training: DataFrame) -> DataFrame:
     cells = Snapshot(examples.groupBy("word", "label").agg(mass), mass=total("mass"))
     per_word = cells.rows.groupBy("word").agg(F.sum("mass").alias("word_mass"))
     per_topic = cells.rows.groupBy("label").agg(F.sum("mass").alias("topic_mass"))
-    joined = HotKeys.detect(cells.rows, "label", cells.count).join(cells.rows, per_topic, "label").join(per_word, "word")
+    large_topics = HotKeys.detect(cells.rows, "label", cells.count)
+    joined = large_topics.join(cells.rows, per_topic, "label").join(per_word, "word")
     background = (F.col("word_mass") + _UNIT * _BACKGROUND_PRIOR) / cells.metrics["mass"]
     weight = F.ceil(_UNIT * F.log1p(F.col("mass") / F.col("topic_mass") / background))
     return joined.select("word", "label", weight.alias("weight"))

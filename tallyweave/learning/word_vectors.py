@@ -87,7 +87,8 @@ def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
         meetings=total("meetings"),
     )
     low, high = F.col("low"), F.col("high")
-    pairs = meetings.rows.select(one_row_each({"word": low, "context": high}, {"word": high, "context": low}), "meetings")
+    directions = one_row_each({"word": low, "context": high}, {"word": high, "context": low})
+    pairs = meetings.rows.select(directions, "meetings")
     margins = Snapshot(pairs.groupBy("word").agg(F.sum("meetings").alias("margin"), F.count("*").alias("pairs"))).rows
     hot = HotKeys.from_counts(margins, "word", F.col("pairs"), 2 * meetings.count)
     repeated = pairs.where(F.col("meetings") > 1)

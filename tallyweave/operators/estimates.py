@@ -25,7 +25,7 @@ _MERGE_GROUPS = 256
 def approximate_percentiles(stars: DataFrame) -> DataFrame:
     """A `distance` from the table for each `pct` from 1 to 99, within a thousandth of its true rank.
 
-    The sketch holds 64-bit integers, whereas `percentile_approx` would round them to doubles.
+    The sketch holds 64-bit integers, whereas `percentile_approx` would turn them into doubles.
     """
     partial = F.kll_sketch_agg_bigint("distance", _QUANTILE_SKETCH_SIZE).alias("sketch")
     merged = _per_merge_group(with_distance(stars), partial).agg(

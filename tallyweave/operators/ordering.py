@@ -18,8 +18,8 @@ _SLICE = "_slice"
 _POSITION = "_position"
 
 
-def sort_by_key(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Sort by `key`, so that written files are in order when taken by name.
+def sort_by_key(rows: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
+    """Sort by the `key` columns, so that written files are in order when taken by name.
 
     Text sorts by UTF-8 bytes and numbers by value. `partitions` fixes the number of files; by
     default it adapts to the size of the data.
@@ -27,8 +27,8 @@ def sort_by_key(rows: DataFrame, key: str, partitions: int | None = None) -> Dat
     if (partitions or shuffle_partitions(rows.sparkSession)) > _MAX_ORDERED_FILES:
         partitions = _MAX_ORDERED_FILES
     if partitions is None:
-        return rows.orderBy(key)
-    return rows.repartitionByRange(partitions, key).sortWithinPartitions(key)
+        return rows.orderBy(*key)
+    return rows.repartitionByRange(partitions, *key).sortWithinPartitions(*key)
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

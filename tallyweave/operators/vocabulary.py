@@ -48,9 +48,10 @@ def zipf_fit(word_counts: DataFrame) -> DataFrame:
     histogram = word_counts.groupBy("frequency").agg(F.count("*").alias("words"))
     spans = histogram.withColumn("last", F.sum("words").over(Window.orderBy(F.desc("frequency"))))
     starts = F.sequence(F.col("last") - F.col("words") + 1, F.col("last"), F.lit(_RANKS_PER_RUN))
-    runs = spans.withColumn("start", F.explode(starts))
+    partitions = shuffle_partitions(word_counts.sparkSession)
+    runs = spans.withColumn("start", F.explode(starts)).repartition(partitions, "start")
     ranks = F.sequence("start", F.least("last", F.col("start") + _RANKS_PER_RUN - 1))
-    points = runs.repartition(shuffle_partitions(word_counts.sparkSession), "start").withColumn("rank", F.explode(ranks))
+    points = runs.withColumn("rank", F.explode(ranks))
     y, x = F.log("frequency"), F.log("rank")
     varies = F.min("frequency") < F.max("frequency")
     return points.agg(

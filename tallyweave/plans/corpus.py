@@ -173,7 +173,8 @@ def word_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_FILE_INDEX_SQL = f"""
-SELECT word, sum(frequency)::BIGINT AS frequency, count(*) AS num_files, list(file_name ORDER BY file_name) AS file_names
+SELECT word, sum(frequency)::BIGINT AS frequency, count(*) AS num_files,
+    list(file_name ORDER BY file_name) AS file_names
 FROM ({sql.word_counts(sql.CLEAN_LINE, by="file_name")}) GROUP BY 1
 """
 

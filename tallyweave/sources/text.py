@@ -82,6 +82,15 @@ def read_counts(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return COUNT_FORMAT.parse(read_lines(spark, path))
 
 
+def read_tallies(spark: SparkSession, path: str, key: str, count: str) -> DataFrame:
+    """Read back a job's own `key<TAB>count` output. The count follows the last tab, so keys may hold tabs."""
+    line = F.col("line")
+    digits = F.substring_index(line, TAB, -1)
+    return read_lines(spark, path).select(
+        F.left(line, F.length(line) - F.length(digits) - 1).alias(key), digits.cast("bigint").alias(count)
+    )
+
+
 def read_patterns(spark: SparkSession, path: str) -> list[str]:
     """Load skip patterns, one Java regular expression per line. Nothing is trimmed; repeats are dropped."""
     lines = re.split(LINE_BREAK, paths.read_small_file(spark, path, MAX_PATTERN_FILE_BYTES))

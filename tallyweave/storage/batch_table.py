@@ -105,24 +105,22 @@ class BatchTable:
         return batch == expected
 
     def _next_batch(self) -> int:
-        complete = (part for part in self._newest_first() if paths.is_complete(self._spark, part.folder))
-        return next((part.batch + 1 for part in complete), 0)
+        parts = self._complete_parts()
+        return parts[-1].batch + 1 if parts else 0
 
-    def _newest_first(self) -> list[_Part]:
+    def _complete_parts(self) -> list[_Part]:
+        """The parts in order. A batch starts only after the one before, so only the last can be unfinished."""
         names = filter(None, map(_PART_NAME.fullmatch, paths.children(self._spark, self.path)))
-        return sorted((self._part(int(name[1]), name[2] == "full") for name in names), reverse=True)
+        parts = [self._part(int(name[1]), name[2] == "full") for name in names]
+        return parts[:-1] if parts and not paths.is_complete(self._spark, parts[-1].folder) else parts
 
     def _part(self, batch: int, is_full: bool) -> _Part:
         return _Part(batch, is_full, paths.join(self.path, f"{batch:010d}-{'full' if is_full else 'delta'}"))
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        live = []
-        for part in self._newest_first():
-            if (before is None or part.batch < before) and paths.is_complete(self._spark, part.folder):
-                live.append(part)
-                if part.is_full:
-                    break
-        return live
+        parts = [part for part in self._complete_parts() if before is None or part.batch < before]
+        last_full = max((index for index, part in enumerate(parts) if part.is_full), default=0)
+        return parts[last_full:]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         stored_schema = StructType([*self._schema, StructField(_BATCH, LongType())])
@@ -140,7 +138,8 @@ class BatchTable:
         stored = self._tagged(batch, rows)
         if self._cluster_by:
             stored = stored.sortWithinPartitions(self._cluster_by)
-        paths.set_aside(self._spark, part.folder, "incomplete")
+        for leftover in (part, self._part(batch, not is_full)):
+            paths.set_aside(self._spark, leftover.folder, "incomplete")
         stored.write.parquet(part.folder)
         paths.mark_complete(self._spark, part.folder)
         if is_full:

@@ -3,6 +3,7 @@
 Nothing here deletes data. Output that has to make way is renamed and kept next to its old place.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -95,7 +98,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def set_aside(spark: SparkSession, path: str, reason: str) -> None:
     """Free `path`, keeping whatever is there as the hidden sibling `_NAME.REASON-ID`."""
     if exists(spark, path):
-        rename(spark, path, _hidden_sibling(path, reason))
+        kept = _hidden_sibling(path, reason)
+        rename(spark, path, kept)
+        logger.info("kept the %s %s as %s", reason, path, kept)
 
 
 @contextmanager

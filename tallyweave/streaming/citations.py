@@ -53,7 +53,9 @@ class CitationCountStream(FeedStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.result = self._table(
-            "counts", "cited string, num_citations bigint, first_cited_on date, last_cited_on date", upserted_by("cited")
+            "counts",
+            "cited string, num_citations bigint, first_cited_on date, last_cited_on date",
+            upserted_by("cited"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ WORDS = ["The", "THE", "cat,", "cat", "other", "a.b", "Été", "été", "x\x0by"
 IDS = ["9", "10", "010", " 10", "D7", "d7", "", None, '"cited"', "a\tb", "\\N", "\uff21", "𝐚", "7" * 1200]
 CITATION_LINES = ["", ",", ",,", "1", "1,", "1,,", ",2", "1,,3", "7, 8", "3,\\N", "\\N,3", "4;5", "4,5\t6", "4,5,6,"]
 COUNTS = ["+5", "007", "-3", "0", "5.0", " 5", "5 ", "", "n/a", "\\N", "2\tx", "٣", str(2**63 - 1), str(2**63)]
-DISTANCES = ["+7", "007", "7.", "7.9", "-7.9", "-0.5", ".5", "4e2", " 7", "", "\\N", "7\x01x", str(-(2**63)), str(2**63)]
+DISTANCES = ["+7", "007", "7.", "7.9", "-7.9", "-0.5", ".5", "4e2", " 7", "", "\\N", "7\x01x", -(2**63), 2**63]
 NAMES = ["ABCDEFGHIJ012345678901", "abcdefghij012345678901", "", " A", "\\N", '"A,B"', "\uff21", "𝐚"]
 
 

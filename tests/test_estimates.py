@@ -37,7 +37,8 @@ def assert_percentiles(found, distances):
 
 
 def test_percentiles(spark, data):
-    distances = sorted(row.distance for row in load_table(spark, data, "star_catalog").dropna(subset="distance").collect())
+    known = load_table(spark, data, "star_catalog").dropna(subset="distance")
+    distances = sorted(row.distance for row in known.collect())
     assert_percentiles(rows_of(estimates.approx_star_distance_quantiles(spark, data)), distances)
 
 
@@ -64,7 +65,8 @@ def assert_frequent(found, truth):
 
 
 def test_frequent_words(spark, data):
-    truth = Counter(word for row in load_table(spark, data, "corpus_lines").collect() for word in folded_words(row.line))
+    lines = load_table(spark, data, "corpus_lines").collect()
+    truth = Counter(word for row in lines for word in folded_words(row.line))
     assert_frequent(dict(estimates.approx_frequent_words(spark, data).collect()), truth)
 
 
@@ -78,7 +80,8 @@ def test_frequent_words_among_more_words_than_the_sketch_holds(spark):
 def test_distinct_counters(spark, data):
     pairs = set(load_table(spark, data, "patent_citations").collect())
     citing, cited = ({pair[side] for pair in pairs} - {None} for side in (0, 1))
-    truth = {"citing": citing, "cited": cited, "patents": citing | cited, "pairs": {p for p in pairs if None not in [*p]}}
+    complete = {(a, b) for a, b in pairs if None not in (a, b)}
+    truth = {"citing": citing, "cited": cited, "patents": citing | cited, "pairs": complete}
     found = dict(estimates.approx_citation_counters(spark, data).collect())
     assert found.keys() == truth.keys()
     assert all(is_near(found[counter], len(values), 0.03) for counter, values in truth.items())

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
 from tallyweave.graph import cohesion, components, cycles, influence, ranking, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.graph.links import CitationGraph
+from tallyweave.graph.messages import Routes
 from tallyweave.sources.dataset import EDGE_SCHEMA, load_table
 from tests.brute_force import Graph
 from tests.helpers import assert_rows, rows_of
@@ -74,6 +76,19 @@ def test_components_of_a_very_long_path(spark):
     assert Counter(row[1:] for row in labelled.collect()) == {("0", 3000): 3000}
 
 
+def test_a_very_long_circle_takes_few_steps(spark, monkeypatch):
+    steps = Mock(wraps=Routes.send)
+    monkeypatch.setattr(Routes, "send", lambda routes, values: steps(routes, values))
+    found = cycles.cycle_groups(graph_of(spark, path("in", *map(str, range(2000)), "0")))
+    assert Counter(row[1:] for row in found.collect()) == {("0", 2000): 2000}
+    assert steps.call_count < 50
+
+
+def test_second_generation_of_patents_that_cite_each_other(spark):
+    citations = path("a", "b", "a") + path("x", "y", "z", "x")
+    assert_rows(influence.second_generation(graph_of(spark, citations)), Graph(citations).second_generation())
+
+
 def test_chain_depth_has_no_limit(spark):
     citations = path(*(f"{number:02}" for number in range(30))) + [("12", "08"), ("00", "29")]
     assert_rows(cycles.chain_depths(graph_of(spark, citations)), Graph(citations).chain_depths())

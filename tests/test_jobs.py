@@ -49,6 +49,13 @@ def test_clean_word_count_options(spark, tmp_path, at):
     assert words.clean_word_count_job(spark, source, at("c"), True, rules).counters["unique_words"] == 4
 
 
+def test_lines_per_file(spark, tmp_path, at):
+    files = [write_text(tmp_path / "in" / "a.txt", ["x", ""]), write_text(tmp_path / "in" / "b.txt", ["y"], "\r")]
+    result = words.lines_per_file_job(spark, at("in"), at("out"))
+    assert_rows(result.rows, [(f"file:{files[0]}", 2), (f"file:{files[1]}", 1)])
+    assert result.counters == {"files": 2, "lines": 3}
+
+
 def test_citing_lists_with_a_quarantine(spark, tmp_path, at):
     source = write_text(tmp_path / "in.csv", EDGE_LINES + MALFORMED + [",8"])
     result = citations.citing_lists_job(spark, source, at("out"), at("bad"))
@@ -57,6 +64,19 @@ def test_citing_lists_with_a_quarantine(spark, tmp_path, at):
     assert result.counters == {"total_citations": 8, "cited_patents": 5, "malformed_lines": 3}
 
 
+def test_long_lists_can_continue_over_lines(spark, as_if_large, tmp_path, at):
+    citers = sorted(map(str, range(25)))
+    source = write_text(tmp_path / "in.csv", [*(f"{citing},hub" for citing in reversed(citers)), "1,other"])
+    result = citations.citing_lists_job(spark, source, at("out"), ids_per_line=2)
+    assert written_lines(at("out")) == [*(f"hub\t{','.join(citers[i : i + 2])}" for i in range(0, 25, 2)), "other\t1"]
+    assert result.counters == {"total_citations": 26, "cited_patents": 2}
+
+
+def test_counts_of_ids_with_tabs_read_back(spark, tmp_path, at):
+    source = write_text(tmp_path / "in.csv", ["1,a\t7", "1,\t", "1,,x"])
+    assert_rows(citations.citation_counts_job(spark, source, at("out")).rows, [("a\t7", 1), ("\t", 1), ("", 1)])
+
+
 def test_counts_feed_the_histogram(spark, tmp_path, at):
     source = write_text(tmp_path / "in.csv", EDGE_LINES + ["1,hub"] * 10)
     assert citations.citation_counts_job(spark, source, at("counts")).counters == {
@@ -68,7 +88,9 @@ def test_counts_feed_the_histogram(spark, tmp_path, at):
     assert written_lines(at("out")) == ["1\t2", "2\t1", "3\t1", "10\t1"]
 
 
-@pytest.mark.parametrize("job", [citations.citing_lists_job, citations.citation_counts_job, citations.count_histogram_job])
+@pytest.mark.parametrize(
+    "job", [citations.citing_lists_job, citations.citation_counts_job, citations.count_histogram_job]
+)
 def test_a_malformed_line_fails_a_job_without_quarantine(spark, tmp_path, at, job):
     with pytest.raises(SparkRuntimeException, match="malformed"):
         job(spark, write_text(tmp_path / "in.csv", ["1,2\t3", "oops"]), at("out"))

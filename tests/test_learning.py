@@ -59,7 +59,8 @@ def test_files_without_evidence_get_the_commonest_training_topic(spark, as_if_la
 def test_fields_spread_along_links_in_both_directions(spark, as_if_large):
     links = [("a", "b"), ("c", "b"), ("c", "d"), ("e", "d"), ("p", "q"), ("q", "r"), ("x", "y")]
     known = [("a", "optics", False), ("p", "cells", False), ("q", "cells", False), ("e", "cells", True)]
-    predicted = classify_patents(CitationGraph(spark.createDataFrame(links, EDGE_SCHEMA)), labels(spark, "patent", known))
+    graph = CitationGraph(spark.createDataFrame(links, EDGE_SCHEMA))
+    predicted = classify_patents(graph, labels(spark, "patent", known))
     assert_rows(predicted, [*((patent, "optics") for patent in "abcde"), *((patent, "cells") for patent in "pqrxy")])
 
 

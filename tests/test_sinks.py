@@ -19,7 +19,9 @@ def test_key_values_are_not_quoted_or_trimmed(spark, tmp_path):
     assert written_lines(tmp_path / "out") == [' "a", \t1']
 
 
-@pytest.mark.parametrize("write, read", [(write_delimited, read_delimited), (write_sequence_table, read_sequence_table)])
+@pytest.mark.parametrize(
+    "write, read", [(write_delimited, read_delimited), (write_sequence_table, read_sequence_table)]
+)
 def test_table_reads_back_unchanged_and_is_replaced_only_on_request(spark, tmp_path, write, read):
     stars, path = spark.createDataFrame(STARS, STAR_SCHEMA), str(tmp_path / "stars")
     write(stars, path)

@@ -108,7 +108,8 @@ def test_each_milestone_raises_one_alert(run, as_if_large):
 
 
 def test_closest_stars(run):
-    job = run(partial(ClosestStarsStream, k=3), None, [["B\x015", "C\x019"], ["B\x015", "junk"], ["\\N\x015", "D\x017"]])
+    batches = [["B\x015", "C\x019"], ["B\x015", "junk"], ["\\N\x015", "D\x017"]]
+    job = run(partial(ClosestStarsStream, k=3), None, batches)
     assert_rows(job.result.read(), [(1, None, 5), (2, "B", 5), (3, "B", 5)])
     assert_rows(job.quarantine.read(), [("junk",)])
 

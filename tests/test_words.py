@@ -82,17 +82,22 @@ def test_thousands_of_patterns_apply_in_order(spark):
         (r"^[Pp]age [0-9]+$", "age "),
         (r"\[\d+\]\.", "]."),
         ("ab*cde+", "cd"),
-        *((unclear, "") for unclear in ["cat|dog", "(?i)cat", "(cat)?", "cat{0}", r"\Qa\E", r"\x41", r"[\]ab]", "[]ab]"]),
     ],
 )
 def test_required_text(pattern, text):
     assert required_text(pattern) == text
 
 
+@pytest.mark.parametrize("pattern", ["cat|dog", "(?i)cat", "(cat)?", "cat{0}", r"\Qa\E", r"\x41", r"[\]ab]", "[]ab]"])
+def test_no_text_is_required_in_doubt(pattern):
+    assert required_text(pattern) == ""
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_shortcuts_delete_exactly_what_the_regex_engine_would(spark, seed):
     rng = random.Random(seed)
-    pieces = [*"aab-&]^$.|?*+ ()[", r"\.", "\\\\", r"\]", r"\b", r"\w", r"\Q", "[ab]", "[^a]", "[.-b]", "{0}", "(?i)", "𝐚"]
+    pieces = [*"aab-&]^$.|?*+ ()[", r"\.", "\\\\", r"\]", r"\b", r"\w", r"\Q"]
+    pieces += ["[ab]", "[^a]", "[.-b]", "{0}", "(?i)", "𝐚"]
     texts = lines(spark, *("".join(rng.choices("aAabb-&]^. \\𝐚", k=rng.randrange(12))) for _ in range(400)))
     patterns = []
     while len(patterns) < 150:
