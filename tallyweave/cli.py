@@ -71,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{name.replace('_', '-')}"
             kind = int if parameter.annotation in (int, int | None) else str
             if parameter.default is parameter.empty:
-                subparser.add_argument(name, type=kind, choices=_CHOICES.get(name))
+                choices = _CHOICES.get(name)
+                subparser.add_argument(name, type=kind, choices=choices, metavar=name, help=", ".join(choices or []))
             elif parameter.annotation is bool:
                 subparser.add_argument(option, action="store_true")
             else:

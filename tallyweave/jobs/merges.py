@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.fields import COMMA, decode_row
 from tallyweave.operators.citations import citation_counts
-from tallyweave.operators.merges import add_counts, complete_pairs, count_new_citations, union_pairs, upsert_stars
+from tallyweave.operators.merges import (
+    add_counts,
+    complete_pairs,
+    count_new_citations,
+    match_pairs,
+    pair_origins,
+    upsert_stars,
+)
 from tallyweave.operators.stars import parse_stars
 from tallyweave.operators.words import word_count
 from tallyweave.sources.dataset import EDGE_SCHEMA, SCHEMAS, STAR_SCHEMA
@@ -45,30 +52,39 @@ class StoredCitationCounts:
 
     def merge(self, batch: int, events: DataFrame, loaded: DataFrame) -> None:
         """Add each event once, unless its pair is among the `loaded` edges and so counted already."""
-        if not self.table.has(batch):
+        if self.table.needs(batch):
             news = count_new_citations(events, loaded)
             self.table.replace(batch, add_counts(self.table.read(), news, "cited", "num_citations"))
 
 
 class StoredEdges:
-    """Every (citing, cited) pair once. `found_in` tells on which side the last merge saw it."""
+    """Every (citing, cited) pair once. A merge appends the missing pairs and rewrites none."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = BatchTable(spark, paths.join(folder, "edges"), f"{EDGE_SCHEMA}, found_in string")
+        self.table = BatchTable(spark, paths.join(folder, "edges"), EDGE_SCHEMA)
+        self.last_export = BatchTable(spark, paths.join(folder, "last_export"), f"{EDGE_SCHEMA}, is_known boolean")
         self.quarantine = BatchTable(spark, paths.join(folder, "quarantine"), "line string")
 
     def load(self, edges: DataFrame) -> None:
         """Store the distinct pairs of an edge table."""
-        pairs = complete_pairs(edges).select("citing", "cited").distinct()
-        self.table.replace(0, pairs.withColumn("found_in", F.lit("table")))
         self.quarantine.create()
+        self.last_export.create()
+        self.table.append(0, complete_pairs(edges).select("citing", "cited").distinct())
 
     def merge(self, batch: int, export: str) -> None:
         """Insert the missing pairs of the text files at `export`. Lines with a null id go to quarantine."""
+        if not self.table.needs(batch):
+            return
         parsed = read_lines(self._spark, export).select("line", *decode_row(F.col("line"), EDGE_SCHEMA, COMMA))
         self.quarantine.append(batch, parsed.where(F.col("citing").isNull() | F.col("cited").isNull()))
-        self.table.replace(batch, union_pairs(self.table.read(), parsed))
+        self.last_export.replace(batch, match_pairs(self.table.read(), parsed))
+        self.table.append(batch, self.last_export.read().where(~F.col("is_known")))
+
+    def origins(self) -> DataFrame:
+        """The table with `found_in`: whether the last merge saw a pair in the `table`, the `export` or `both`."""
+        merged = max(self.table.next_batch() - 1, 1)
+        return pair_origins(self.table.read(before=merged), self.last_export.read(before=merged + 1))
 
 
 class StoredStarCatalog:
@@ -85,8 +101,9 @@ class StoredStarCatalog:
 
     def merge(self, batch: int, lines: DataFrame) -> None:
         """Apply raw readings; a name's latest wins. Lines with a null name or distance go to quarantine."""
+        if not self.table.needs(batch):
+            return
         parsed = parse_stars(lines)
         is_reading = F.col("name").isNotNull() & F.col("distance").isNotNull()
         self.quarantine.append(batch, parsed.where(~is_reading))
-        if not self.table.has(batch):
-            self.table.replace(batch, upsert_stars(self.table.read(), parsed.where(is_reading)))
+        self.table.replace(batch, upsert_stars(self.table.read(), parsed.where(is_reading)))

@@ -34,12 +34,21 @@ def count_new_citations(events: DataFrame, loaded: DataFrame) -> DataFrame:
     return pairs.join(known, _PAIR, "anti").groupBy("cited").agg(F.sum("events").alias("num_citations"))
 
 
-def union_pairs(stored: DataFrame, export: DataFrame) -> DataFrame:
-    """Every complete pair of either side once. `found_in` is `table`, `export` or `both`."""
-    in_table = stored.select(*_PAIR, F.lit(True).alias("stored"))
-    in_export = export.select(*_PAIR, F.lit(False).alias("stored"))
-    found_in = F.when(F.bool_and("stored"), "table").when(F.bool_or("stored"), "both").otherwise("export")
-    return complete_pairs(in_table.union(in_export)).groupBy(*_PAIR).agg(found_in.alias("found_in"))
+def match_pairs(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """The distinct complete pairs of `export`. `is_known` tells which are among the distinct pairs `stored`.
+
+    The export is stored first so that its size is known. If it is small, `stored` is only scanned.
+    """
+    pairs = Snapshot(complete_pairs(export).select(*_PAIR).distinct()).rows
+    known = stored.join(pairs, _PAIR, "semi").withColumn("is_known", F.lit(True))
+    return pairs.join(known, _PAIR, "left").fillna({"is_known": False})
+
+
+def pair_origins(stored: DataFrame, matched: DataFrame) -> DataFrame:
+    """Every pair of `stored` and of its `match_pairs` once. `found_in` is `table`, `export` or `both`."""
+    both = matched.where("is_known").select(*_PAIR, F.lit("both").alias("found_in"))
+    export_only = matched.where(~F.col("is_known")).select(*_PAIR, F.lit("export").alias("found_in"))
+    return stored.join(both, _PAIR, "left").fillna({"found_in": "table"}).union(export_only)
 
 
 def upsert_stars(catalog: DataFrame, readings: DataFrame) -> DataFrame:

@@ -75,9 +75,17 @@ class BatchTable:
         """Start the table with an empty batch 0, unless it has one."""
         self.append(0, self._scan([]))
 
-    def has(self, batch: int) -> bool:
-        """Whether `batch` was applied."""
-        return batch < self._next_batch()
+    def next_batch(self) -> int:
+        """The number of the first batch that the table does not have."""
+        parts = self._complete_parts()
+        return parts[-1].batch + 1 if parts else 0
+
+    def needs(self, batch: int) -> bool:
+        """Whether `batch` is still to be applied. Raises `ValueError` if one before it is missing."""
+        expected = self.next_batch()
+        if batch > expected:
+            raise ValueError(f"{self.path} expects batch {expected} next, not {batch}")
+        return batch == expected
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: now, or as they were just before batch `before`."""
@@ -85,7 +93,7 @@ class BatchTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add `rows` as batch number `batch`."""
-        if not self._accepts(batch):
+        if not self.needs(batch):
             return
         live = self._live_parts() if self._fold else []
         if len(live) < self._compact_after:
@@ -95,19 +103,9 @@ class BatchTable:
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make `rows` the whole table, as batch number `batch`. They may derive from `read()`."""
-        if self._accepts(batch):
+        if self.needs(batch):
             self._write(batch, rows, is_full=True)
 
-    def _accepts(self, batch: int) -> bool:
-        expected = self._next_batch()
-        if batch > expected:
-            raise ValueError(f"{self.path} expects batch {expected} next, not {batch}")
-        return batch == expected
-
-    def _next_batch(self) -> int:
-        parts = self._complete_parts()
-        return parts[-1].batch + 1 if parts else 0
-
     def _complete_parts(self) -> list[_Part]:
         """The parts in order. A batch starts only after the one before, so only the last can be unfinished."""
         names = filter(None, map(_PART_NAME.fullmatch, paths.children(self._spark, self.path)))

@@ -15,20 +15,24 @@ from tallyweave.sources.dataset import EDGE_SCHEMA, load_table
 from tests.brute_force import Graph
 from tests.helpers import assert_rows, rows_of
 
-ALGORITHMS = [
-    ranking.pagerank,
-    ranking.hubs_and_authorities,
+SCORES = [ranking.pagerank, ranking.hubs_and_authorities]
+TRAVERSALS = [
     components.connected_components,
     cycles.cycle_groups,
     cycles.chain_depths,
     influence.generations,
-    influence.second_generation,
     cohesion.core_numbers,
+]
+NEIGHBOURHOODS = [
+    influence.second_generation,
     cohesion.triangles,
     similarity.co_cited_pairs,
     similarity.similar_by_references,
 ]
-each_algorithm = pytest.mark.parametrize("algorithm", ALGORITHMS, ids=lambda algorithm: algorithm.__name__)
+
+
+def for_each(algorithms):
+    return pytest.mark.parametrize("algorithm", algorithms, ids=lambda algorithm: algorithm.__name__)
 
 
 def path(*ids):
@@ -55,7 +59,7 @@ def graph_of(spark, citations):
     return CitationGraph(spark.createDataFrame(citations, EDGE_SCHEMA))
 
 
-@each_algorithm
+@for_each(SCORES + TRAVERSALS + NEIGHBOURHOODS)
 def test_tangled_graph_with_split_hubs(spark, as_if_large, algorithm):
     citations = tangled_citations()
     graph = graph_of(spark, citations)
@@ -63,7 +67,16 @@ def test_tangled_graph_with_split_hubs(spark, as_if_large, algorithm):
     assert_rows(algorithm(graph), getattr(Graph(citations), algorithm.__name__)(), tolerance=1e-8)
 
 
-@pytest.mark.parametrize("algorithm", [*ALGORITHMS[:6], cohesion.core_numbers], ids=lambda each: each.__name__)
+@for_each(TRAVERSALS + NEIGHBOURHOODS)
+def test_hundreds_of_random_graphs_side_by_side(spark, algorithm):
+    rng, citations = random.Random(8), []
+    for island in range(200):
+        ids = [f"{rng.random():.4f}/{island}" for _ in range(rng.randint(2, 14))]
+        citations += [(rng.choice(ids), rng.choice(ids)) for _ in range(rng.randint(1, 4 * len(ids)))]
+    assert_rows(algorithm(graph_of(spark, citations)), getattr(Graph(citations), algorithm.__name__)())
+
+
+@for_each(SCORES + TRAVERSALS)
 def test_usual_graph(spark, small_data, algorithm):
     citations = load_table(spark, small_data, "patent_citations")
     expected = getattr(Graph(citations.collect()), algorithm.__name__)()

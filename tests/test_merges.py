@@ -34,17 +34,20 @@ def test_only_new_citations_are_added(spark, tmp_path):
         assert_rows(counts.table.read(), [("x", 4, 2), ("y", 1, 0), ("", 1, 1)])
 
 
-def test_edge_merge_resumes_after_a_stop_between_its_two_writes(spark, tmp_path, monkeypatch):
+def test_edge_merge_resumes_after_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     export = write_text(tmp_path / "export.csv", ["1,2", "1,2,x", "3,", "4", "\\N,5"])
     edges = merges.StoredEdges(spark, str(tmp_path / "edges"))
     edges.load(spark.createDataFrame([("1", "2"), ("7", "7"), ("7", "7"), ("8", None)], EDGE_SCHEMA))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(edges.table, "replace", lambda *_: 1 / 0)
+        patch.setattr(edges.table, "append", lambda *_: 1 / 0)
         edges.merge(1, export)
     for _ in range(2):
         edges.merge(1, export)
-        assert_rows(edges.table.read(), [("1", "2", "both"), ("7", "7", "table"), ("3", "", "export")])
+        assert_rows(edges.origins(), [("1", "2", "both"), ("7", "7", "table"), ("3", "", "export")])
         assert_rows(edges.quarantine.read(), [("4",), ("\\N,5",)])
+    edges.merge(2, write_text(tmp_path / "next.csv", ["3,", "9,9"]))
+    assert_rows(edges.table.read(), [("1", "2"), ("7", "7"), ("3", ""), ("9", "9")])
+    assert_rows(edges.origins(), [("1", "2", "table"), ("7", "7", "table"), ("3", "", "both"), ("9", "9", "export")])
 
 
 def test_the_latest_star_reading_wins(spark, tmp_path):
