@@ -17,12 +17,13 @@ _SIMILARITY_DECIMALS = 6
 
 
 def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps: int = 3) -> DataFrame:
-    """A unit `vector` for every `word` that repeatedly meets another word more often than by chance.
+    """A unit `vector` for every `word` that meets another word more often than by chance.
 
     Two words meet when they are at most `window` places apart in a line. Each word starts from a
     random vector and, `steps` times, becomes the weighted sum of the words it meets. This is an
     iterated random projection (Chen et al., 2019) of the matrix of pointwise mutual information.
-    It consists of joins and sums, so the vocabulary may be of any size.
+    It consists of joins and sums, so the vocabulary may be of any size. `is_attested` marks the words
+    whose vector rests on repeated meetings.
     """
     associations, hot = _associations(lines, window)
     signs = [F.when(F.xxhash64(F.lit(axis), "context") < 0, -1.0).otherwise(1.0) for axis in range(dimensions)]
@@ -36,7 +37,7 @@ def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps:
 def nearest_words(
     vectors: DataFrame, k: int = 5, orderings: int = 8, block_size: int = 1024, seed: int = 0
 ) -> DataFrame:
-    """Each word's `k` nearest words by cosine: `word`, `place`, `similar_word` and `similarity`.
+    """Each word's `k` nearest attested words by cosine: `word`, `place`, `similar_word` and `similarity`.
 
     Words are sorted by which side of random hyperplanes they lie on, which puts similar words close
     together (Charikar, 2002), and are compared within blocks of that order. The work is linear in
@@ -53,20 +54,22 @@ def nearest_words(
 
     def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
         words, matrix = block["word"].to_numpy(), np.stack(block["vector"].to_numpy())
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -np.inf)
-        keep = min(k, len(words) - 1)
-        own = np.repeat(np.arange(len(words)), keep)
-        other = np.argpartition(-cosines, keep, axis=1)[:, :keep].ravel()
-        return pd.DataFrame({"word": words[own], "similar_word": words[other], "similarity": cosines[own, other]})
-
-    signed = Snapshot(vectors.select("word", "vector", signatures("vector").alias("signatures"))).rows
-    placed = signed.select("word", "vector", F.posexplode("signatures").alias("ordering", "signature"))
+        attested = np.flatnonzero(block["is_attested"])
+        cosines = matrix @ matrix[attested].T
+        # One more than k, because an attested word finds itself too.
+        best = np.argsort(-cosines, axis=1)[:, : k + 1]
+        own, other = np.repeat(np.arange(len(words)), best.shape[1]), best.ravel()
+        found = {"word": words[own], "similar_word": words[attested[other]], "similarity": cosines[own, other]}
+        return pd.DataFrame(found)
+
+    signed = Snapshot(vectors.withColumn("signatures", signatures("vector"))).rows
+    placed = signed.select(*vectors.columns, F.posexplode("signatures").alias("ordering", "signature"))
     candidates = (
         number_rows(placed, ["ordering", "signature", "word"], "position")
-        .select("word", "vector", "ordering", F.ceil(F.col("position") / block_size).alias("block"))
+        .select(*vectors.columns, "ordering", F.ceil(F.col("position") / block_size).alias("block"))
         .groupBy("ordering", "block")
         .applyInPandas(nearest_in_block, "word string, similar_word string, similarity double")
+        .where(F.col("word") != F.col("similar_word"))
         .groupBy("word", "similar_word")
         .agg(F.round(F.max("similarity"), _SIMILARITY_DECIMALS).alias("similarity"))
     )
@@ -76,32 +79,36 @@ def nearest_words(
 def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
     """`word`, `context` and their positive `weight`, with the words that have very many contexts.
 
-    The weight is the mutual information times ln(meetings), so a single meeting counts for nothing.
+    The weight is the mutual information times ln(meetings). Single meetings are mostly noise, so
+    they count only for a word that has nothing better.
     """
-    first, second = F.col("first_word"), F.col("second_word")
-    meetings = Snapshot(
+    first, second, meetings = F.col("first_word"), F.col("second_word"), F.col("meetings")
+    unordered = Snapshot(
         word_pairs(lines, window)
         .where(first != second)
-        .groupBy(F.least(first, second).alias("low"), F.greatest(first, second).alias("high"))
+        .groupBy(F.least(first, second).alias("first_word"), F.greatest(first, second).alias("second_word"))
         .agg(F.count("*").alias("meetings")),
         meetings=total("meetings"),
     )
-    low, high = F.col("low"), F.col("high")
-    directions = one_row_each({"word": low, "context": high}, {"word": high, "context": low})
-    pairs = meetings.rows.select(directions, "meetings")
-    margins = Snapshot(pairs.groupBy("word").agg(F.sum("meetings").alias("margin"), F.count("*").alias("pairs"))).rows
-    hot = HotKeys.from_counts(margins, "word", F.col("pairs"), 2 * meetings.count)
-    repeated = pairs.where(F.col("meetings") > 1)
-    for side in ("word", "context"):
-        repeated = hot.join(repeated, margins.drop("pairs").toDF(side, f"{side}_margin"), side)
-    lift = F.col("meetings") / F.col("word_margin") / F.col("context_margin") * (2 * meetings.metrics["meetings"])
-    weighted = repeated.where(lift > 1).select("word", "context", (F.log(lift) * F.log("meetings")).alias("weight"))
-    return Snapshot(weighted).rows, hot
+    directions = one_row_each({"word": first, "context": second}, {"word": second, "context": first})
+    pairs = unordered.rows.select(directions, meetings)
+    margins = Snapshot(
+        pairs.groupBy("word").agg(
+            F.sum(meetings).alias("margin"), F.max(meetings).alias("most"), F.count("*").alias("pairs")
+        )
+    ).rows
+    hot = HotKeys.from_counts(margins, "word", F.col("pairs"), 2 * unordered.count)
+    telling = hot.join(pairs, margins, "word").where((meetings > 1) | (F.col("most") == 1))
+    measured = hot.join(telling, margins.select("word", "margin").toDF("context", "context_margin"), "context")
+    lift = meetings / F.col("margin") / F.col("context_margin") * (2 * unordered.metrics["meetings"])
+    weight = F.log(lift) * F.log(F.greatest(meetings, F.lit(2)))
+    columns = ["word", (meetings > 1).alias("is_attested"), "context", weight.alias("weight")]
+    return Snapshot(measured.where(lift > 1).select(columns)).rows, hot
 
 
 def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
     """Sum each word's weighted context vectors. Taking off the mean keeps all words from converging."""
-    summed = contexts.groupBy("word").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
+    summed = contexts.groupBy("word", "is_attested").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
     stored = Snapshot(_normalized(summed), sums=weighted_sum("vector", "1", dimensions))
     mean = F.lit([axis_sum / max(stored.count, 1) for axis_sum in stored.metrics["sums"]])
     return _normalized(stored.rows.withColumn("vector", F.zip_with("vector", mean, lambda own, common: own - common)))
@@ -110,4 +117,4 @@ def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
 def _normalized(vectors: DataFrame) -> DataFrame:
     unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
     measured = vectors.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
-    return measured.select("word", unit.alias("vector"))
+    return measured.withColumn("vector", unit).drop("length")

@@ -116,6 +116,13 @@ def test_similar_words_share_a_theme(spark, as_if_large):
     assert all(row.word != row.similar_word and theme_of(row.word) == theme_of(row.similar_word) for row in found)
 
 
+def test_a_word_seen_once_gets_neighbours_but_is_nobody_elses(spark):
+    lines = themed_lines(spark).union(spark.createDataFrame([("extra", "sea-1 sea-2 once sea-3 sea-4")], LINES))
+    found = nearest_words(word_vectors(lines)).collect()
+    assert [theme_of(row.similar_word) for row in found if row.word == "once"] == ["sea"] * 5
+    assert all(row.similar_word != "once" for row in found)
+
+
 @pytest.mark.parametrize("block_size, min_recall", [(600, 1.0), (64, 0.85)])
 def test_nearest_words_against_brute_force(spark, block_size, min_recall):
     rng = np.random.default_rng(2)
@@ -123,7 +130,8 @@ def test_nearest_words_against_brute_force(spark, block_size, min_recall):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     truth = {(str(i), str(j)) for i, order in enumerate(np.argsort(-matrix @ matrix.T)) for j in order[1:6]}
     vectors = spark.createDataFrame(zip(map(str, range(600)), matrix.tolist()), "word string, vector array<double>")
-    found = {(row.word, row.similar_word) for row in nearest_words(vectors, block_size=block_size).collect()}
+    nearest = nearest_words(vectors.withColumn("is_attested", F.lit(True)), block_size=block_size)
+    found = {(row.word, row.similar_word) for row in nearest.collect()}
     assert len(found & truth) >= min_recall * len(truth)
 
 
