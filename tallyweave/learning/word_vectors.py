@@ -29,7 +29,7 @@ def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps:
     signs = [F.when(F.xxhash64(F.lit(axis), "context") < 0, -1.0).otherwise(1.0) for axis in range(dimensions)]
     vectors = _summed_contexts(associations.withColumn("vector", F.array(*signs)), dimensions)
     for _ in range(steps - 1):
-        contexts = hot.join(associations, vectors.withColumnRenamed("word", "context"), "context")
+        contexts = hot.join(associations, vectors.select(F.col("word").alias("context"), "vector"), "context")
         vectors = _summed_contexts(contexts, dimensions)
     return vectors
 
