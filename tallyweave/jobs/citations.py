@@ -71,8 +71,10 @@ def counts_to_histogram_job(
     """Count citations into the folder `counts`, then make their `histogram`; resume after a stop.
 
     A stage whose folder is marked complete is not run again. A half-written folder is set aside
-    unread, and its stage is redone.
+    unread, and its stage is redone. A histogram without finished counts is from another run, and is refused.
     """
+    if not paths.is_complete(spark, counts):
+        paths.require_new(spark, histogram)
     counters = counting_stage(spark, source, counts, quarantine)
     if _must_run(spark, histogram):
         counters |= count_histogram_job(spark, counts, histogram).counters

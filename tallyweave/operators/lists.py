@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.ordering import number_within, range_slices
-from tallyweave.operators.skew import HotKeys
+from tallyweave.operators.skew import HotKeys, slice_rows
+
+# One value holds at most 2 GB, and a short text takes 16 bytes in an array.
+MAX_LIST_MEMBERS = 2**31 // 16
 
 
 def sorted_lists(
@@ -15,14 +18,16 @@ def sorted_lists(
     """One row per key: its non-null members as the ascending array `name`, and the totals of `sums`.
 
     The members of a `hot` key are gathered and sorted in ranges across tasks, and the last step only
-    chains the packed runs. The finished list is still one value, which Spark limits to 2 GB; use
-    `list_pages` where a list can outgrow that.
+    chains the packed runs. The finished list is still one value, which Spark limits to 2 GB. A list
+    that cannot fit is refused before any work is spent on it; `list_pages` has no such limit.
     """
     hot = HotKeys.detect(rows, key) if hot is None else hot
     totals = [F.sum(column).alias(column) for column in sums]
     members = F.sort_array(F.collect_list(member)).alias(name)
     if not hot:
         return rows.groupBy(key).agg(members, *totals)
+    if (max(hot.slices.values()) - 1) * slice_rows(rows.sparkSession, hot.total_rows) > MAX_LIST_MEMBERS:
+        raise ValueError(f"a list of over {MAX_LIST_MEMBERS} members does not fit into one value; use pages instead")
     ordinary = rows.where(~hot.holds(key)).groupBy(key).agg(members, *totals)
     ranges = range_slices(rows.where(hot.holds(key)), [key, member]).withColumn("_run", F.spark_partition_id())
     runs = ranges.groupBy(key, "_run").agg(members, *totals)

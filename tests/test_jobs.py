@@ -109,6 +109,8 @@ def test_chained_job_reuses_a_finished_stage_and_redoes_a_half_written_one(spark
         result = citations.counts_to_histogram_job(spark, at("gone"), at("counts"), at("histogram"), at("bad"))
         assert written_lines(at("histogram")) == ["1\t2", "2\t1", "3\t1"]
         assert_rows(result.rows, [(1, 2), (2, 1), (3, 1)])
+    with pytest.raises(FileExistsError):
+        citations.counts_to_histogram_job(spark, source, at("other counts"), at("histogram"))
 
 
 def test_histogram_table_is_replaced_on_a_rerun(spark, tmp_path, at):

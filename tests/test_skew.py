@@ -98,6 +98,12 @@ def test_hot_lists_are_whole_and_sorted(skewed):
     assert_rows(lists.list_pages(skewed, "key", "value", "values", page_size=7), pages)
 
 
+def test_a_list_too_long_for_one_value_is_refused_and_not_cut(skewed, monkeypatch):
+    monkeypatch.setattr(lists, "MAX_LIST_MEMBERS", 1000)
+    with pytest.raises(ValueError, match="use pages"):
+        lists.sorted_lists(skewed, "key", "value", "values")
+
+
 def test_sorting_into_a_chosen_number_of_partitions(skewed):
     in_order = ordering.sort_by_key(skewed.select("value"), "value", partitions=3)
     assert in_order.rdd.getNumPartitions() == 3
