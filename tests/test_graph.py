@@ -102,6 +102,14 @@ def test_second_generation_of_patents_that_cite_each_other(spark):
     assert_rows(influence.second_generation(graph_of(spark, citations)), Graph(citations).second_generation())
 
 
+def test_core_numbers_of_a_dense_graph(spark):
+    rng = random.Random(4)
+    citations = [(str(a), str(b)) for a, b in combinations(range(90), 2) if rng.random() < a / 50]
+    expected = Graph(citations).core_numbers()
+    assert min(core for *_, core in expected) < 5 and max(core for *_, core in expected) > 40
+    assert_rows(cohesion.core_numbers(graph_of(spark, citations)), expected)
+
+
 def test_chain_depth_has_no_limit(spark):
     citations = path(*(f"{number:02}" for number in range(30))) + [("12", "08"), ("00", "29")]
     assert_rows(cycles.chain_depths(graph_of(spark, citations)), Graph(citations).chain_depths())
