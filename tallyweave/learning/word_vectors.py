@@ -27,9 +27,12 @@ def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps:
     """
     associations, hot = _associations(lines, window)
     signs = [F.when(F.xxhash64(F.lit(axis), "context") < 0, -1.0).otherwise(1.0) for axis in range(dimensions)]
-    vectors = _summed_contexts(associations.withColumn("vector", F.array(*signs)), dimensions)
-    for _ in range(steps - 1):
-        contexts = hot.join(associations, vectors.select(F.col("word").alias("context"), "vector"), "context")
+    attested = associations.where("is_attested")
+    vectors = _summed_contexts(attested.withColumn("vector", F.array(*signs)), dimensions)
+    for step in range(2, steps + 1):
+        # Rare words shape no other word's vector, so they take part in the last step only.
+        edges = associations if step == steps else attested
+        contexts = hot.join(edges, vectors.select(F.col("word").alias("context"), "vector"), "context")
         vectors = _summed_contexts(contexts, dimensions)
     return vectors
 
@@ -57,7 +60,7 @@ def nearest_words(
         attested = np.flatnonzero(block["is_attested"])
         cosines = matrix @ matrix[attested].T
         # One more than k, because an attested word finds itself too.
-        best = np.argsort(-cosines, axis=1)[:, : k + 1]
+        best = np.argpartition(-cosines, min(k, len(attested) - 1), axis=1)[:, : k + 1]
         own, other = np.repeat(np.arange(len(words)), best.shape[1]), best.ravel()
         found = {"word": words[own], "similar_word": words[attested[other]], "similarity": cosines[own, other]}
         return pd.DataFrame(found)
