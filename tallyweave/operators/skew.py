@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,26 +78,33 @@ class HotKeys:
         """The columns on which the results of `salt` and `replicate` meet."""
         return [*keys, _SALT] if self else list(keys)
 
-    def salt(self, rows: DataFrame, key: str) -> DataFrame:
+    def salt(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Deal the rows of each hot key out over its slices.
 
         The slice depends on the row and its partition only, so a retried task deals the same way.
         """
         if not self:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slices_of(key)))
+        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slices_for(keys)))
 
-    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
+    def replicate(self, lookup: DataFrame, *keys: str) -> DataFrame:
         """Copy the rows of each hot key into all of its slices."""
         if not self:
             return lookup
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
+        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices_for(keys) - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """Join skewed `rows` to a `lookup` with few rows per key: inner, left, semi or anti."""
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """Join skewed `rows` to a `lookup` with few rows per key: inner, left, semi or anti.
+
+        A key of several columns counts as hot where each of them holds a hot value.
+        """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a salted join cannot be of type {how!r}")
-        return self.salt(rows, key).join(self.replicate(lookup, key), self.join_columns(key), how).drop(_SALT)
+        keys = [on] if isinstance(on, str) else on
+        return self.salt(rows, *keys).join(self.replicate(lookup, *keys), self.join_columns(*keys), how).drop(_SALT)
+
+    def _slices_for(self, keys: Sequence[str]) -> Column:
+        return reduce(F.least, map(self._slices_of, keys))
 
     def _slices_of(self, key: str) -> Column:
         named = {value: count for value, count in self.slices.items() if value is not None}

@@ -49,6 +49,14 @@ def test_salted_join_spreads_the_hot_key(skewed):
     assert largest_share(HotKeys.detect(skewed, "key").join(skewed, lookup, "key")) < 0.3
 
 
+def test_salted_join_on_two_columns_splits_where_both_are_hot(skewed):
+    pairs = skewed.withColumn("other", F.when(F.col("value") % 10 > 0, "hot").otherwise("cold"))
+    lookup, on = pairs.groupBy("key", "other").count(), ["key", "other"]
+    joined = HotKeys.detect(pairs, "key").join(pairs, lookup, on)
+    assert_rows(joined, pairs.join(lookup, on).collect())
+    assert largest_share(joined) < 0.3
+
+
 def test_tiled_join_meets_every_pair_once_in_many_tasks(spark):
     sizes = {"key": F.lit("hot"), "lefts": F.lit(60), "rights": F.lit(25)}
     left, right = spark.range(60).toDF("a").withColumns(sizes), spark.range(25).toDF("b").withColumns(sizes)
