@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each
-from tallyweave.operators.skew import HotKeys
+from tallyweave.operators.skew import HotKeys, tiled_join
 from tallyweave.storage.scratch import Snapshot
 
 
@@ -80,3 +80,12 @@ class CitationGraph:
         """Join a table keyed by `patent` to the column `on` of `rows`, taking `columns` as new=old."""
         lookup = per_patent.select(F.col("patent").alias(on), *(F.col(old).alias(new) for new, old in columns.items()))
         return self.hubs.join(rows, lookup, on, how)
+
+    def follow(self, links: DataFrame, steps: DataFrame) -> DataFrame:
+        """Join each of `links` to all `steps` that go on from its `cited`, in tiles.
+
+        `steps` is read more than once, and carries the number of `citers` of its `cited`.
+        """
+        sizes = steps.groupBy("cited", "citers").agg(F.count("*").alias("steps"))
+        arriving, leaving = (self.hubs.join(side, sizes, "cited") for side in (links, steps.drop("citers")))
+        return tiled_join(arriving, leaving, "cited", left_size="citers", right_size="steps")
