@@ -28,11 +28,11 @@ def sorted_lists(
         return rows.groupBy(key).agg(members, *totals)
     if (max(hot.slices.values()) - 1) * slice_rows(rows.sparkSession, hot.total_rows) > MAX_LIST_MEMBERS:
         raise ValueError(f"a list of over {MAX_LIST_MEMBERS} members does not fit into one value; use pages instead")
-    ordinary = rows.where(~hot.holds(key)).groupBy(key).agg(members, *totals)
-    ranges = range_slices(rows.where(hot.holds(key)), [key, member]).withColumn("_run", F.spark_partition_id())
+    ordinary, crowded = hot.split(rows, key)
+    ranges = range_slices(crowded, [key, member]).withColumn("_run", F.spark_partition_id())
     runs = ranges.groupBy(key, "_run").agg(members, *totals)
     chained = F.flatten(F.sort_array(F.collect_list(F.struct("_run", name)))[name]).alias(name)
-    return ordinary.union(runs.groupBy(key).agg(chained, *totals))
+    return ordinary.groupBy(key).agg(members, *totals).union(runs.groupBy(key).agg(chained, *totals))
 
 
 def list_pages(

@@ -93,12 +93,13 @@ def number_within(rows: DataFrame, group: str, order: Order, name: str, hot: Hot
     in_window = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long")
     if not hot:
         return rows.withColumn(name, in_window)
-    ordinary = rows.where(~hot.holds(group)).withColumn(name, in_window)
-    numbered = number_rows(rows.where(hot.holds(group)), [group, *order], name)
+    ordinary, crowded = hot.split(rows, group)
+    numbered = number_rows(crowded, [group, *order], name)
     # One row per hot key, and their number is bounded by the number of partitions.
     starts = F.broadcast(numbered.groupBy(F.col(group).alias("_group")).agg(F.min(name).alias("_start")))
     restarted = numbered.join(starts, F.col(group).eqNullSafe(F.col("_group")))
-    return ordinary.union(restarted.select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name)))
+    from_one = (F.col(name) - F.col("_start") + 1).alias(name)
+    return ordinary.withColumn(name, in_window).union(restarted.select(*rows.columns, from_one))
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:

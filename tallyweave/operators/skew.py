@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows. No row is ever dropped."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweave.functions.columns import total
 from tallyweave.session import Setting, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
@@ -17,28 +20,44 @@ MIN_HOT_ROWS = Setting("spark.tallyweave.minHotKeyRows", 25_000)
 # The rows per side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.tallyweave.tileRows", 512)
 
+# The most entries of a lookup that is broadcast. An entry is a few numbers or digests.
+BROADCAST_ENTRIES = Setting("spark.tallyweave.broadcastEntries", 1_000_000)
+
+# The columns that place a row in a tile.
+TILE = ("_row", "_column")
+
 _SALT = "_salt"
+_SLICES = "_slices"
+
+# Spark refuses to hash columns of these types.
+_UNHASHABLE = re.compile(r"map<|variant")
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
 
+# Up to this many hot keys are compared one by one. More are looked up in a hash table.
+_MAX_LITERAL_KEYS = 16
+
 # A cached table takes one more core per this many rows, and beyond all cores one more partition per this many.
 _ROWS_PER_CORE = 25_000
 _ROWS_PER_PARTITION = 2_000_000
 _ROWS_PER_PACK = 1024
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """The most rows that one key may put into one task: a quarter of an even share."""
+def slice_rows(spark: SparkSession, total_rows: int, row_weight: int = 1) -> int:
+    """The most rows that one key may put into one task: a quarter of an even share.
+
+    `row_weight` says how many narrow rows one of these is worth, so that heavy rows are split sooner.
+    """
     even_share = total_rows // shuffle_partitions(spark)
-    return max(MIN_HOT_ROWS.value(spark), even_share // _SLICES_PER_PARTITION)
+    return max(math.ceil(MIN_HOT_ROWS.value(spark) / row_weight), even_share // _SLICES_PER_PARTITION)
 
 
 class HotKeys:
     """The values of a key that are too frequent for one task, and into how many slices each is cut.
 
     A hot key has over a quarter of a partition's even share of the rows. So there are at most about
-    four of them per shuffle partition, however large the data, and they fit into the plan as literals.
+    four of them per shuffle partition, however large the data, and they can be broadcast.
     """
 
     def __init__(self, slices: Mapping[Hashable, int], total_rows: int):
@@ -53,26 +72,26 @@ class HotKeys:
         return HotKeys(Counter(self.slices) + Counter(other.slices), self.total_rows + other.total_rows)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str, count: Column, total_rows: int) -> "HotKeys":
+    def from_counts(cls, counts: DataFrame, key: str, count: Column, total_rows: int, row_weight: int = 1) -> "HotKeys":
         """Pick the hot keys from a table with one row per key, whose `count` adds up to `total_rows`."""
-        limit = slice_rows(counts.sparkSession, total_rows)
+        limit = slice_rows(counts.sparkSession, total_rows, row_weight)
         if total_rows <= limit:
             return cls({}, total_rows)
         hot = counts.where(count > limit).select(key, count).collect()
         return cls({value: math.ceil(rows / limit) for value, rows in hot}, total_rows)
 
     @classmethod
-    def detect(cls, rows: DataFrame, key: str, total_rows: int | None = None) -> "HotKeys":
+    def detect(cls, rows: DataFrame, key: str, total_rows: int | None = None, row_weight: int = 1) -> "HotKeys":
         """Estimate the hot keys of `rows` from a sample. It steers the layout only, never a result."""
         total_rows = rows.count() if total_rows is None else total_rows
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows(rows.sparkSession, total_rows))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows(rows.sparkSession, total_rows, row_weight))
         counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-        return cls.from_counts(counts, key, F.col("_rows") / fraction, total_rows)
+        return cls.from_counts(counts, key, F.col("_rows") / fraction, total_rows, row_weight)
 
-    def holds(self, key: str) -> Column:
-        """Whether the row's `key` is hot. Null can be a hot key, and the answer is never null."""
-        values = [value for value in self.slices if value is not None]
-        return F.when(F.col(key).isNull(), None in self.slices).otherwise(F.col(key).isin(values))
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose `key` is ordinary, and those whose key is hot. Null can be a hot key."""
+        sliced = self._with_slices(rows, [key])
+        return sliced.where(F.col(_SLICES) == 1).drop(_SLICES), sliced.where(F.col(_SLICES) > 1).drop(_SLICES)
 
     def join_columns(self, *keys: str) -> list[str]:
         """The columns on which the results of `salt` and `replicate` meet."""
@@ -85,13 +104,16 @@ class HotKeys:
         """
         if not self:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slices_for(keys)))
+        hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if not _UNHASHABLE.search(kind)]
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(_SLICES))
+        return self._with_slices(rows, keys).withColumn(_SALT, salt).drop(_SLICES)
 
     def replicate(self, lookup: DataFrame, *keys: str) -> DataFrame:
         """Copy the rows of each hot key into all of its slices."""
         if not self:
             return lookup
-        return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._slices_for(keys) - 1)))
+        salts = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
+        return self._with_slices(lookup, keys).withColumn(_SALT, salts).drop(_SLICES)
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join skewed `rows` to a `lookup` with few rows per key: inner, left, semi or anti.
@@ -103,16 +125,52 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else on
         return self.salt(rows, *keys).join(self.replicate(lookup, *keys), self.join_columns(*keys), how).drop(_SALT)
 
-    def _slices_for(self, keys: Sequence[str]) -> Column:
-        return reduce(F.least, map(self._slices_of, keys))
+    def with_totals(self, rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+        """Add aggregates over all rows of the same `key` to each row.
 
-    def _slices_of(self, key: str) -> Column:
-        named = {value: count for value, count in self.slices.items() if value is not None}
-        slices = F.when(F.col(key).isNull(), self.slices.get(None, 1))
-        if named:
-            counts = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-            slices = slices.when(F.col(key).isin(list(named)), F.element_at(counts, F.col(key)))
-        return slices.otherwise(1)
+        Ordinary keys go through a window. The rows of hot keys stay where they are, and their few
+        totals are broadcast to them. `rows` is read more than once, so pass a stored table.
+        """
+        in_window = {name: aggregate.over(Window.partitionBy(key)) for name, aggregate in totals.items()}
+        if not self:
+            return rows.withColumns(in_window)
+        ordinary, hot = self.split(rows, key)
+        named = [aggregate.alias(name) for name, aggregate in totals.items()]
+        per_key = F.broadcast(hot.groupBy(F.col(key).alias("_key")).agg(*named))
+        joined = hot.join(per_key, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+        return ordinary.withColumns(in_window).unionByName(joined)
+
+    def _with_slices(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the number of slices of each row: the least over its `keys`, and 1 for an ordinary key."""
+        counts, looked_up = [], []
+        for number, key in enumerate(keys):
+            if len(self.slices) <= _MAX_LITERAL_KEYS:
+                cases = [F.when(F.col(key).eqNullSafe(value), count) for value, count in self.slices.items()]
+            else:
+                value, count = f"_hot_value_{number}", f"_hot_count_{number}"
+                table = pa.table({value: list(self.slices), count: pa.array(self.slices.values(), pa.int32())})
+                lookup = F.broadcast(rows.sparkSession.createDataFrame(table))
+                rows = rows.join(lookup, F.col(key).eqNullSafe(F.col(value)), "left")
+                cases = [F.col(count)]
+                looked_up += [value, count]
+            counts.append(F.coalesce(*cases, F.lit(1)))
+        return rows.withColumn(_SLICES, reduce(F.least, counts)).drop(*looked_up)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str, entries: int, matches: str | None = None
+) -> DataFrame:
+    """Join `rows` to a stored `lookup` that holds a known number of `entries` of fixed width.
+
+    A lookup within `BROADCAST_ENTRIES` is broadcast, so that wide rows need not move. A larger one is
+    joined by a shuffle. That is salted if the lookup's column `matches` counts the rows of each key.
+    """
+    if entries <= BROADCAST_ENTRIES.value(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), on, how)
+    if matches is None:
+        return rows.join(lookup, on, how)
+    hot = HotKeys.from_counts(lookup, on, F.col(matches), lookup.agg(total(matches)).first()[0])
+    return hot.join(rows, lookup, on, how)
 
 
 class RepeatedJoin:
@@ -154,25 +212,32 @@ class RepeatedJoin:
         return joined.select(*lookup.columns, F.inline("_rows"))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, right_size: str) -> DataFrame:
-    """A many-to-many inner join on `key` whose large groups are cut into tiles that run apart.
+def tiles(
+    left: DataFrame, right: DataFrame, left_size: str, right_size: str, tile_rows: tuple[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides into tiles, named by the columns `TILE`, so that every two rows of a key meet once.
 
     Both sides carry the columns `left_size` and `right_size`: the key's number of rows on each side,
-    or an upper bound of it. Every matching pair of rows meets in exactly one tile.
+    or an upper bound of it. A tile gets about `tile_rows` rows of the left and of the right side.
     """
-    tile_rows = TILE_ROWS.value(left.sparkSession)
+    row_bands, column_bands = (F.ceil(F.col(size) / rows) for size, rows in zip((left_size, right_size), tile_rows))
 
-    def placed(rows: DataFrame, own_band: str, own_size: str, other_band: str, other_size: str) -> DataFrame:
-        own_bands, other_bands = (F.ceil(F.col(size) / tile_rows) for size in (own_size, other_size))
-        return rows.where(F.col(other_size) > 0).select(
+    def placed(rows: DataFrame, own_band: str, own_bands: Column, other_band: str, other_bands: Column) -> DataFrame:
+        return rows.where(other_bands > 0).select(
             "*",
             F.pmod(F.xxhash64(*rows.columns), own_bands).alias(own_band),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other_band),
         )
 
-    left_tiles = placed(left, "_row", left_size, "_column", right_size)
-    right_tiles = placed(right, "_column", right_size, "_row", left_size).drop(left_size, right_size)
-    return left_tiles.join(right_tiles.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    row, column = TILE
+    return placed(left, row, row_bands, column, column_bands), placed(right, column, column_bands, row, row_bands)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, right_size: str) -> DataFrame:
+    """A many-to-many inner join on `key` whose large groups are cut into `tiles` that run apart."""
+    tile_rows = TILE_ROWS.value(left.sparkSession)
+    left_tiles, right_tiles = tiles(left, right, left_size, right_size, (tile_rows, tile_rows))
+    return left_tiles.join(right_tiles.drop(left_size, right_size).hint("merge"), [key, *TILE]).drop(*TILE)
 
 
 def _partitions_for(spark: SparkSession, num_rows: int) -> int:

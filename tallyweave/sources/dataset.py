@@ -39,13 +39,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_text_table(spark: SparkSession, data_dir: str, name: str = "corpus_lines") -> DataFrame:
-    """Read a table whose rows take much work each, spread over all cores.
+    """Read a table whose rows take much work each, `over_all_cores`."""
+    return over_all_cores(load_table(spark, data_dir, name))
 
-    Only a table with fewer splits than there are cores is shuffled; a large one is read as it is.
-    """
-    rows = load_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores. A large table is read as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def load_patterns(spark: SparkSession, data_dir: str, rule_set: str = BASIC_PATTERNS) -> dict[str, int]:

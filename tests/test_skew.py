@@ -8,9 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyweave.operators import lists, ordering
-from tallyweave.operators.skew import HotKeys, tiled_join
+from tallyweave.operators.skew import BROADCAST_ENTRIES, HotKeys, lookup_join, tiled_join
 from tallyweave.session import temporary_settings
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "all_partitions")
 
@@ -57,6 +57,36 @@ def test_salted_join_on_two_columns_splits_where_both_are_hot(skewed):
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+def test_thousands_of_hot_keys_are_looked_up_in_a_table(skewed, how):
+    hot = HotKeys({None: 2, "hot": 8} | {str(number): 3 for number in range(5000)}, ROWS)
+    lookup = skewed.where("value < 100").groupBy("key").count()
+    joined = hot.join(skewed, lookup, "key", how)
+    assert "4999" not in joined._jdf.queryExecution().optimizedPlan().canonicalized().toString()
+    assert_rows(joined, skewed.join(lookup, "key", how).collect())
+    assert [part.count() for part in hot.split(skewed.union(skewed.replace("hot", "cold")), "key")] == [3000, 9000]
+
+
+def test_rows_with_maps_can_be_salted(skewed):
+    rows = skewed.withColumn("tags", F.create_map("value", "value"))
+    assert HotKeys.detect(rows, "key").join(rows, skewed.groupBy("key").count(), "key", "left").count() == ROWS
+
+
+def test_totals_of_hot_keys_equal_a_window(skewed):
+    totalled = HotKeys.detect(skewed, "key").with_totals(skewed, "key", amount=F.sum("value"))
+    assert_rows(totalled, skewed.withColumn("amount", F.sum("value").over(Window.partitionBy("key"))).collect())
+    assert largest_share(totalled) < 0.3
+
+
+@pytest.mark.parametrize("limit, join", [(501, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, limit, join):
+    lookup = skewed.groupBy("key").count()
+    with temporary_settings(spark, {BROADCAST_ENTRIES.name: str(limit)}):
+        joined = lookup_join(skewed, lookup, "key", "left", entries=501, matches="count")
+    assert join in plan_of(joined) and largest_share(joined) < 0.3
+    assert_rows(joined, skewed.join(lookup, "key", "left").collect())
+
+
 def test_tiled_join_meets_every_pair_once_in_many_tasks(spark):
     sizes = {"key": F.lit("hot"), "lefts": F.lit(60), "rights": F.lit(25)}
     left, right = spark.range(60).toDF("a").withColumns(sizes), spark.range(25).toDF("b").withColumns(sizes)
