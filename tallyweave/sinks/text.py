@@ -1,16 +1,25 @@
 """Unquoted text output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyweave.functions.fields import CONTROL_A, TAB, encode_row, is_unfit
+from tallyweave.functions.text import BYTE_ORDER_MARK
+from tallyweave.sources.text import MARKS_ARE_DATA
 from tallyweave.storage import paths
 
 
 def write_key_values(rows: DataFrame, path: str, key: str, value: str) -> None:
-    """Write `key<TAB>value` lines, in the order of `rows`, to a folder that must not exist."""
+    """Write `key<TAB>value` lines, in the order of `rows`, to a folder that must not exist.
+
+    A key or value with a line break fails the job.
+    """
     paths.require_new(rows.sparkSession, path)
-    rows.select(encode_row([F.col(key), F.col(value)], TAB)).write.text(path)
+    line = F.col("line")
+    complaint = F.raise_error(F.concat(F.lit("a line cannot hold the line break in "), line))
+    checked = F.when(line.contains("\n") | line.contains("\r"), complaint).otherwise(line)
+    encoded = rows.select(encode_row([F.col(key), F.col(value)], TAB).alias("line"))
+    _write_lines(encoded.select(checked.alias("line")), path)
 
 
 def table_lines(rows: DataFrame, sep: str = CONTROL_A) -> DataFrame:
@@ -27,4 +36,12 @@ def write_delimited(rows: DataFrame, path: str, sep: str = CONTROL_A, replace: b
     An existing folder is refused, unless `replace` is set.
     """
     with paths.new_output(rows.sparkSession, path, replace) as folder:
-        table_lines(rows, sep).write.text(folder)
+        _write_lines(table_lines(rows, sep), folder)
+
+
+def _write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each `line` as it is. If any starts with U+FEFF, tell readers that this is no byte order mark."""
+    observation = Observation()
+    lines.observe(observation, F.count_if(F.col("line").startswith(BYTE_ORDER_MARK)).alias("marks")).write.text(folder)
+    if observation.get["marks"]:
+        paths.write_small_file(lines.sparkSession, paths.join(folder, MARKS_ARE_DATA))

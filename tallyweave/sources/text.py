@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 from tallyweave.functions.columns import required
 from tallyweave.functions.fields import COMMA, CONTROL_A, TAB, decode_row, field, has_fields, strict_bigint
 from tallyweave.functions.patterns import checked_patterns
-from tallyweave.functions.text import LINE_BREAK
+from tallyweave.functions.text import BYTE_ORDER_MARK, LINE_BREAK
 from tallyweave.storage import paths
 
 # Patterns travel with the query plan, so a data file passed by mistake must not be loaded.
 MAX_PATTERN_FILE_BYTES = 16 * 1024 * 1024
 
+# The library's writers leave a file of this name beside lines that start with U+FEFF.
+MARKS_ARE_DATA = "_MARKS_ARE_DATA"
+
 
 @dataclass(frozen=True)
 class LineFormat:
@@ -66,10 +69,15 @@ def read_lines(spark: SparkSession, path: str | list[str], with_file: bool = Fal
     """Read files, folders or globs as `line`, and with `with_file` also as `file`, the file's URI.
 
     Lines end at LF, CR or CRLF, and blank ones are kept. Compressed files are unpacked. Files whose
-    name starts with an underscore or a dot are skipped.
+    name starts with an underscore or a dot are skipped. So is a byte order mark that opens a file,
+    unless this library wrote it as part of a line.
     """
-    origin = [F.col("_metadata.file_path").alias("file")] if with_file else []
-    return spark.read.text(path).select(F.col("value").alias("line"), *origin)
+    text = spark.read.text(path)
+    if isinstance(path, str) and paths.exists(spark, paths.join(path, MARKS_ARE_DATA)):
+        lines = _with_opening_marks(text)
+    else:
+        lines = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    return lines if with_file else lines.drop("file")
 
 
 def read_edges(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -113,3 +121,17 @@ def external_table(
     """
     read_delimited(spark, location, schema, sep).createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def _with_opening_marks(text: DataFrame) -> DataFrame:
+    """Put back the U+FEFF that Spark strips from a file's first line. Such a file is longer than its lines."""
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start")]
+    placed = text.select("value", *origin, F.monotonically_increasing_id().alias("place"))
+    files = placed.groupBy("file_path", "file_size").agg(
+        F.sum(F.octet_length("value") + 1).alias("bytes_read"),
+        F.min(F.when(F.col("file_block_start") == 0, F.col("place"))).alias("place"),
+    )
+    # One number per file at most, and Spark holds the list of files in memory already.
+    stripped = F.broadcast(files.where(F.col("bytes_read") < F.col("file_size")).select("place"))
+    marked = placed.join(stripped.withColumn("mark", F.lit(BYTE_ORDER_MARK)), "place", "left")
+    return marked.select(F.concat_ws("", "mark", "value").alias("line"), F.col("file_path").alias("file"))
