@@ -29,6 +29,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "generate-stars": stars.generate_stars_job,
     "load-stars": stars.load_stars_job,
     "closest-stars": stars.closest_stars_job,
+    "rank-stars": stars.rank_stars_job,
     "export-stars": commands.export_stars_job,
     "sort-stars": commands.sort_stars_job,
     "merge-word-counts": commands.merge_word_counts_job,

@@ -10,6 +10,7 @@ from tallyweave.sinks.sequence import overwrite_sequence_table
 from tallyweave.sinks.text import write_delimited
 from tallyweave.sources.dataset import STAR_SCHEMA
 from tallyweave.sources.generated import DEFAULT_SEED, DEFAULT_STAR_COUNT, generate_stars
+from tallyweave.sources.sequence import open_sequence_table
 from tallyweave.sources.text import external_table, read_delimited, read_lines
 from tallyweave.storage import paths
 
@@ -33,7 +34,13 @@ def load_stars_job(spark: SparkSession, location: str, warehouse: str) -> JobRes
 
 def closest_stars_job(spark: SparkSession, location: str, warehouse: str, k: int = CLOSEST_COUNT) -> JobResult:
     """Load raw star files into `stars_data`, then replace the table `closest_stars` with its first rows."""
-    stars = load_stars_job(spark, location, warehouse).rows
+    load_stars_job(spark, location, warehouse)
+    return rank_stars_job(spark, warehouse, k)
+
+
+def rank_stars_job(spark: SparkSession, warehouse: str, k: int = CLOSEST_COUNT) -> JobResult:
+    """Replace the table `closest_stars` with the first rows of a `stars_data` that is loaded already."""
+    stars = open_sequence_table(spark, warehouse, "stars_data")
     return JobResult(overwrite_sequence_table(closest_stars(stars, k), warehouse, "closest_stars"))
 
 

@@ -1,15 +1,12 @@
 """Reports on citation rows and raw citation lines, with repeats and odd ids counted as they are."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators import audits, citations, histograms
 from tallyweave.plans import sql_fragments as sql
-from tallyweave.sinks.catalog import overwrite_table
+from tallyweave.sinks.catalog import publish_table
 from tallyweave.sources.dataset import load_table
 from tallyweave.sources.text import COUNT_FORMAT, EDGE_FORMAT
-from tallyweave.storage import scratch
 
 IDS_PER_PAGE = 1000
 
@@ -33,11 +30,14 @@ FROM (SELECT count(cited) AS num_citations FROM patent_citations GROUP BY cited)
 """
 
 
-def citation_histogram_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The citation histogram, published as a managed table in a new database of the session's catalog."""
-    database = f"citations_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=scratch.new_folder(spark, "database"))
-    return overwrite_table(citation_histogram(spark, data_dir), f"{database}.citation_histogram")
+def citation_histogram_catalog_table(
+    spark: SparkSession, data_dir: str, database: str = "citations", location: str | None = None
+) -> DataFrame:
+    """The citation histogram, published as the managed table `citation_histogram`. A rerun replaces its rows.
+
+    A new `database` is made at `location`, by default in the session's warehouse.
+    """
+    return publish_table(citation_histogram(spark, data_dir), database, "citation_histogram", location)
 
 
 CITATION_HISTOGRAM_CATALOG_TABLE_SQL = CITATION_HISTOGRAM_SQL

@@ -1,9 +1,30 @@
 """Tables managed by the session's catalog."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyweave.functions.fields import as_schema
+from tallyweave.storage import paths
+
+
+def publish_table(rows: DataFrame, database: str, name: str, location: str | None = None) -> DataFrame:
+    """`overwrite_table` in a `database`, which is made at `location` or in the warehouse if it is missing.
+
+    A catalog without a metastore forgets its tables when the session ends. The files of such a table
+    are kept as `_NAME.replaced-ID` when it is published again.
+    """
+    spark, table = rows.sparkSession, f"`{database}`.`{name}`"
+    create = f"CREATE DATABASE IF NOT EXISTS `{database}`"
+    if location is None:
+        spark.sql(create)
+    else:
+        spark.sql(create + " LOCATION {folder}", folder=paths.qualified(spark, location))
+    if not spark.catalog.tableExists(table):
+        folder = unquote(spark.catalog.getDatabase(database).locationUri)
+        paths.set_aside(spark, paths.join(folder, name), "replaced")
+    return overwrite_table(rows, table)
 
 
 def overwrite_table(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.sinks.text import table_lines
-from tallyweave.sources.sequence import read_sequence_table
+from tallyweave.sources.sequence import SCHEMA_FILE, open_sequence_table
 from tallyweave.storage import paths
 
 
@@ -32,10 +32,10 @@ def write_sequence_table(rows: DataFrame, path: str, replace: bool = False) -> N
 def overwrite_sequence_table(rows: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Create the table `name` in the folder `warehouse`, or replace its rows, and return it.
 
-    The table is also given its `name` in this session's SQL. No metastore is needed.
+    Its schema is stored beside its files, so any later session can `open_sequence_table` by name.
     """
     spark = rows.sparkSession
-    location = paths.join(warehouse, name)
-    write_sequence_table(rows, location, replace=True)
-    read_sequence_table(spark, location, rows.schema).createOrReplaceTempView(name)
-    return spark.table(name)
+    with paths.new_output(spark, paths.join(warehouse, name), replace=True) as folder:
+        write_sequence_table(rows, folder)
+        paths.write_small_file(spark, paths.join(folder, SCHEMA_FILE), rows.schema.json())
+    return open_sequence_table(spark, warehouse, name)

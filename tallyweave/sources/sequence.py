@@ -1,10 +1,24 @@
 """Tables stored as SequenceFile."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave.functions.fields import decode_row
+from tallyweave.storage import paths
+
+SCHEMA_FILE = "_schema.json"
+_MAX_SCHEMA_BYTES = 1 << 20
+
+
+def open_sequence_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Read a table that any session stored in the folder `warehouse`, and give it its `name` in this one's SQL."""
+    location = paths.join(warehouse, name)
+    schema = json.loads(paths.read_small_file(spark, paths.join(location, SCHEMA_FILE), _MAX_SCHEMA_BYTES))
+    read_sequence_table(spark, location, StructType.fromJson(schema)).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def read_sequence_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tallyweave.plans import citations
 from tallyweave.sinks.catalog import overwrite_table
 from tallyweave.sinks.sequence import write_sequence_table
 from tallyweave.sinks.text import write_delimited, write_key_values
 from tallyweave.sources.dataset import STAR_SCHEMA
 from tallyweave.sources.sequence import read_sequence_table
 from tallyweave.sources.text import read_delimited
-from tests.helpers import assert_rows, written_lines
+from tallyweave.storage import scratch
+from tests.helpers import assert_rows, write_text, written_lines
 
 STARS = [(None, 1), ("", None), (' "A,B" ', 2**63 - 1), ("𝐚\t\\", -(2**63)), ("twice", 0), ("twice", 0)]
 
@@ -54,3 +56,19 @@ def test_catalog_table_is_created_once_and_bound_by_position(spark):
     table = overwrite_table(spark.createDataFrame([(3, 4)], "a int, b int"), "some_counts")
     assert table.dtypes == [("b", "bigint"), ("a", "bigint")]
     assert_rows(table, [(3, 4)])
+
+
+@pytest.mark.parametrize("key", ["a\nb", "a\rb"])
+def test_a_key_with_a_line_break_is_refused(spark, tmp_path, key):
+    with pytest.raises(SparkRuntimeException, match="line break"):
+        write_key_values(spark.createDataFrame([(key, 1)], "k string, v long"), str(tmp_path / "out"), "k", "v")
+
+
+def test_a_published_table_is_replaced_and_outlives_scratch_space(spark, small_data, tmp_path):
+    write_text(tmp_path / "my db" / "citation_histogram" / "part-0", ["left by an earlier session"])
+    for _ in range(2):
+        with scratch.scope(spark):
+            citations.citation_histogram_catalog_table(spark, small_data, "published", str(tmp_path / "my db"))
+    stored = [table.name for table in spark.catalog.listTables("published") if not table.isTemporary]
+    assert stored == ["citation_histogram"] and len(list(tmp_path.glob("my db/_*.replaced-*/part-0"))) == 1
+    assert_rows(spark.table("published.citation_histogram"), citations.citation_histogram(spark, small_data).collect())
