@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each
 from tallyweave.graph.links import CitationGraph
-from tallyweave.operators.lists import sorted_lists
+from tallyweave.operators.lists import list_pages, list_runs, runs_in_order
+from tallyweave.operators.skew import HotKeys
 
 
 def link_lists(graph: CitationGraph) -> DataFrame:
     """Each patent with the sorted patents that it `cites` and is `cited_by`. Lists are never null."""
-    cites = sorted_lists(graph.links.toDF("patent", "cited"), "patent", "cited", "cites", hot=graph.citing_hubs)
-    cited_by = sorted_lists(graph.links.toDF("citing", "patent"), "patent", "citing", "cited_by", hot=graph.cited_hubs)
-    both = cites.join(cited_by, "patent", "full")
-    return both.select("patent", *(F.coalesce(name, F.array()).alias(name) for name in ("cites", "cited_by")))
+    cites, cited_by = (list_runs(links, "patent", "other", name, hot=hubs) for name, links, hubs in _directions(graph))
+    runs = cites.unionByName(cited_by, allowMissingColumns=True)
+    return runs.groupBy("patent").agg(*(F.flatten(runs_in_order(name)).alias(name) for name in ("cites", "cited_by")))
+
+
+def link_list_pages(graph: CitationGraph, page_size: int) -> DataFrame:
+    """The non-empty `link_lists` as rows of `patent`, `direction`, `page` and at most `page_size` `patents`."""
+    cites, cited_by = (
+        list_pages(links, "patent", "other", "patents", page_size, hubs).withColumn("direction", F.lit(name))
+        for name, links, hubs in _directions(graph)
+    )
+    return cites.union(cited_by).select("patent", "direction", "page", "patents")
 
 
 def degree_distribution(degrees: DataFrame) -> DataFrame:
@@ -50,3 +59,11 @@ def field_flows(graph: CitationGraph, fields: DataFrame) -> DataFrame:
         .agg(F.sum("num_links").alias("num_links"))
     )
     return flows.withColumn("share", F.col("num_links") / F.sum("num_links").over(Window.partitionBy("citing_field")))
+
+
+def _directions(graph: CitationGraph) -> list[tuple[str, DataFrame, HotKeys]]:
+    """For each direction: its name, the links from each `patent` to an `other`, and its hubs."""
+    return [
+        ("cites", graph.links.toDF("patent", "other"), graph.citing_hubs),
+        ("cited_by", graph.links.toDF("other", "patent"), graph.cited_hubs),
+    ]

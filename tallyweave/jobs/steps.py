@@ -51,8 +51,12 @@ def write_sorted(rows: DataFrame, output: str, counters: Sequence[Column]) -> Co
 
     They are measured after the sort, because a sort reads its input twice.
     """
-    *keys, value = rows.columns
+    return write_in_order(sort_by_key(rows, *rows.columns[:-1]), output, counters)
+
+
+def write_in_order(rows: DataFrame, output: str, counters: Sequence[Column]) -> Counters:
+    """`write_sorted` for rows that are in order already."""
     observation = Observation()
-    write_key_values(sort_by_key(rows, *keys).observe(observation, *counters), output, keys[0], value)
+    write_key_values(rows.observe(observation, *counters), output, rows.columns[0], rows.columns[-1])
     logger.info("wrote %s: %s", output, observation.get)
     return observation.get

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import one_row_each, total
 from tallyweave.functions.fields import COMMA
 from tallyweave.operators.histograms import count_histogram
-from tallyweave.operators.lists import list_pages, sorted_lists
-from tallyweave.operators.ordering import sort_by_key, top_k
+from tallyweave.operators.lists import list_pages, list_runs, runs_in_order
+from tallyweave.operators.ordering import key_ranges, sort_by_key, top_k
+from tallyweave.operators.skew import HotKeys
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -25,7 +26,10 @@ def citation_counts(edges: DataFrame) -> DataFrame:
 
 
 def citation_stats(edges: DataFrame) -> DataFrame:
-    """One row: `total_citations`, and `cited_patents`, the number of distinct ids that they cite."""
+    """One row: `total_citations`, and `cited_patents`, the number of distinct ids that they cite.
+
+    A row whose `cited` is null cites nothing, and counts in neither.
+    """
     return citation_counts(edges).agg(
         total("num_citations").alias("total_citations"), F.count("*").alias("cited_patents")
     )
@@ -40,10 +44,15 @@ def citation_histogram(edges: DataFrame) -> DataFrame:
     return sort_by_key(count_histogram(counts), "num_citations")
 
 
-def citing_lists(edges: DataFrame) -> DataFrame:
-    """Each `cited` with `citing_list`: its non-empty citing ids, ascending and joined by commas."""
-    lists = sorted_lists(_named_citers(edges), "cited", "citing", "citers")
-    return lists.select("cited", F.array_join("citers", COMMA).alias("citing_list"))
+def citing_lists(edges: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each `cited`, in order, with `citing_list`: its non-empty citing ids, ascending and joined by commas.
+
+    Runs of ids are joined and sorted into place first, so a long list is put together only where it stays.
+    """
+    runs = list_runs(_named_citers(edges), "cited", "citing", "citers", hot=hot)
+    joined = runs.withColumn("citers", F.nullif(F.array_join("citers", COMMA), F.lit("")))
+    whole = F.array_join(runs_in_order("citers"), COMMA).alias("citing_list")
+    return key_ranges(joined, "cited").groupBy("cited").agg(whole).sortWithinPartitions("cited")
 
 
 def citing_list_pages(edges: DataFrame, ids_per_page: int) -> DataFrame:

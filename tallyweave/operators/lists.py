@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.ordering import number_within, range_slices
-from tallyweave.operators.skew import HotKeys, slice_rows
+from tallyweave.operators.skew import HotKeys
 
-# One value holds at most 2 GB, and a short text takes 16 bytes in an array.
-MAX_LIST_MEMBERS = 2**31 // 16
+_RUN = "_run"
 
 
 def sorted_lists(
@@ -17,22 +16,38 @@ def sorted_lists(
 ) -> DataFrame:
     """One row per key: its non-null members as the ascending array `name`, and the totals of `sums`.
 
-    The members of a `hot` key are gathered and sorted in ranges across tasks, and the last step only
-    chains the packed runs. The finished list is still one value, which Spark limits to 2 GB. A list
-    that cannot fit is refused before any work is spent on it; `list_pages` has no such limit.
+    The finished list is one value, which Spark limits to 2 GB; `list_pages` has no such limit.
     """
     hot = HotKeys.detect(rows, key) if hot is None else hot
-    totals = [F.sum(column).alias(column) for column in sums]
-    members = F.sort_array(F.collect_list(member)).alias(name)
+    runs = list_runs(rows, key, member, name, sums, hot)
     if not hot:
-        return rows.groupBy(key).agg(members, *totals)
-    if (max(hot.slices.values()) - 1) * slice_rows(rows.sparkSession, hot.total_rows) > MAX_LIST_MEMBERS:
-        raise ValueError(f"a list of over {MAX_LIST_MEMBERS} members does not fit into one value; use pages instead")
+        return runs.drop(_RUN)
+    totals = [F.sum(column).alias(column) for column in sums]
+    chained = runs.where(F.col(_RUN).isNotNull()).groupBy(key).agg(F.flatten(runs_in_order(name)), *totals)
+    return runs.where(F.col(_RUN).isNull()).drop(_RUN).union(chained)
+
+
+def list_runs(
+    rows: DataFrame, key: str, member: str, name: str, sums: Sequence[str] = (), hot: HotKeys | None = None
+) -> DataFrame:
+    """The lists of `sorted_lists` before they are put together: an ordinary key has one run, a `hot` key many.
+
+    A hot key's members are gathered and sorted in ranges across tasks. Do all shuffling on the runs and
+    apply `runs_in_order` last, so that a long list is never moved once it is whole.
+    """
+    hot = HotKeys.detect(rows, key) if hot is None else hot
+    gathered = [F.sort_array(F.collect_list(member)).alias(name), *(F.sum(column).alias(column) for column in sums)]
     ordinary, crowded = hot.split(rows, key)
-    ranges = range_slices(crowded, [key, member]).withColumn("_run", F.spark_partition_id())
-    runs = ranges.groupBy(key, "_run").agg(members, *totals)
-    chained = F.flatten(F.sort_array(F.collect_list(F.struct("_run", name)))[name]).alias(name)
-    return ordinary.groupBy(key).agg(members, *totals).union(runs.groupBy(key).agg(chained, *totals))
+    whole = ordinary.groupBy(key).agg(*gathered).withColumn(_RUN, F.lit(None).cast("int"))
+    if not hot:
+        return whole
+    ranges = range_slices(crowded, [key, member]).withColumn(_RUN, F.spark_partition_id())
+    return whole.unionByName(ranges.groupBy(key, _RUN).agg(*gathered))
+
+
+def runs_in_order(name: str) -> Column:
+    """An aggregate over a key's `list_runs`: the array of their non-null values of `name`, in list order."""
+    return F.array_compact(F.sort_array(F.collect_list(F.struct(_RUN, name)))[name])
 
 
 def list_pages(

@@ -24,11 +24,14 @@ def sort_by_key(rows: DataFrame, *key: str, partitions: int | None = None) -> Da
     Text sorts by UTF-8 bytes and numbers by value. `partitions` fixes the number of files; by
     default it adapts to the size of the data.
     """
+    return key_ranges(rows, *key, partitions=partitions).sortWithinPartitions(*key)
+
+
+def key_ranges(rows: DataFrame, *key: str, partitions: int | None = None) -> DataFrame:
+    """The partitions of `sort_by_key`, not yet sorted inside. Grouping them by `key` needs no further shuffle."""
     if (partitions or shuffle_partitions(rows.sparkSession)) > _MAX_ORDERED_FILES:
         partitions = _MAX_ORDERED_FILES
-    if partitions is None:
-        return rows.orderBy(*key)
-    return rows.repartitionByRange(partitions, *key).sortWithinPartitions(*key)
+    return rows.repartitionByRange(*key) if partitions is None else rows.repartitionByRange(partitions, *key)
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:

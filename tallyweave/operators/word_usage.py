@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import one_row_each, total
 from tallyweave.functions.text import words_of
-from tallyweave.operators.lists import sorted_lists
+from tallyweave.operators.lists import list_pages, sorted_lists
 from tallyweave.operators.ordering import top_k_per_group
 from tallyweave.operators.skew import HotKeys
 from tallyweave.storage.scratch import Snapshot
@@ -22,6 +22,13 @@ def file_index(file_counts: DataFrame) -> DataFrame:
     return index.select("word", "frequency", F.size("file_names").cast("long").alias("num_files"), "file_names")
 
 
+def file_index_pages(file_counts: DataFrame, page_size: int) -> DataFrame:
+    """Each `word` with its sorted `file_names`, continued over numbered `page` rows of at most `page_size`."""
+    counts = Snapshot(file_counts.select("word", "file_name"))
+    hot = HotKeys.detect(counts.rows, "word", counts.count)
+    return list_pages(counts.rows, "word", "file_name", "file_names", page_size, hot)
+
+
 def keywords(file_counts: DataFrame, num_files: int, k: int = 5) -> DataFrame:
     """Each file's `k` best words by `frequency * ln(num_files / files holding the word)`, ties by word."""
     counts = Snapshot(file_counts)

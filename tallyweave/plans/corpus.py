@@ -9,6 +9,8 @@ from tallyweave.sources.dataset import BASIC_PATTERNS, load_patterns, load_table
 from tallyweave.sources.text import read_counts
 from tallyweave.storage import scratch
 
+FILES_PER_PAGE = 100
+
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs, exactly as written."""
@@ -179,6 +181,20 @@ FROM ({sql.word_counts(sql.CLEAN_LINE, by="file_name")}) GROUP BY 1
 """
 
 
+def word_file_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that hold each clean word, in pages of 100 names, so that no list is too long for one task."""
+    counts = words.word_count(_clean_corpus(spark, data_dir), by=["file_name"])
+    return word_usage.file_index_pages(counts, FILES_PER_PAGE)
+
+
+WORD_FILE_INDEX_PAGES_SQL = f"""
+SELECT word, (place - 1) // {FILES_PER_PAGE} + 1 AS page, list(file_name ORDER BY file_name) AS file_names
+FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY file_name) AS place
+      FROM ({sql.word_counts(sql.CLEAN_LINE, by="file_name")}))
+GROUP BY 1, 2
+"""
+
+
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five clean words that best set each file apart from the rest of the corpus."""
     num_files = load_table(spark, data_dir, "corpus_lines").select("file_name").distinct().count()

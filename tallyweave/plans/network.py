@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweave.graph import cohesion, communities, components, cycles, influence, ranking, similarity, summaries
 from tallyweave.graph.links import CitationGraph, distinct_links, link_degrees
 from tallyweave.plans import sql_fragments as sql
+from tallyweave.plans.citations import IDS_PER_PAGE
 from tallyweave.sources.dataset import load_table
 
 
@@ -21,6 +22,21 @@ FULL JOIN (SELECT cited AS patent, list(citing ORDER BY citing) AS cited_by FROM
 """
 
 
+def patent_link_list_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patent's references and citers in pages of 1,000 ids, so that no list is too long for one task."""
+    return summaries.link_list_pages(_graph(spark, data_dir), IDS_PER_PAGE)
+
+
+PATENT_LINK_LIST_PAGES_SQL = f"""
+WITH {sql.LINKS}
+SELECT patent, direction, (place - 1) // {IDS_PER_PAGE} + 1 AS page, list(other ORDER BY other) AS patents
+FROM (SELECT *, row_number() OVER (PARTITION BY patent, direction ORDER BY other) AS place
+      FROM (SELECT citing AS patent, 'cites' AS direction, cited AS other FROM links
+            UNION ALL SELECT cited, 'cited_by', citing FROM links))
+GROUP BY 1, 2, 3
+"""
+
+
 def citation_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of links received and made, with the zero bucket and tail shares."""
     links = distinct_links(load_table(spark, data_dir, "patent_citations"))

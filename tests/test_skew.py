@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyweave.graph.links import CitationGraph
+from tallyweave.graph.summaries import link_lists
 from tallyweave.operators import lists, ordering
+from tallyweave.operators.citations import citing_lists
 from tallyweave.operators.skew import BROADCAST_ENTRIES, HotKeys, lookup_join, tiled_join
 from tallyweave.session import temporary_settings
 from tests.helpers import assert_rows, plan_of, rows_of
@@ -136,10 +139,16 @@ def test_hot_lists_are_whole_and_sorted(skewed):
     assert_rows(lists.list_pages(skewed, "key", "value", "values", page_size=7), pages)
 
 
-def test_a_list_too_long_for_one_value_is_refused_and_not_cut(skewed, monkeypatch):
-    monkeypatch.setattr(lists, "MAX_LIST_MEMBERS", 1000)
-    with pytest.raises(ValueError, match="use pages"):
-        lists.sorted_lists(skewed, "key", "value", "values")
+def test_no_estimate_of_size_fails_a_list(spark):
+    edges = spark.range(ROWS).selectExpr("if(id = 7, 'only', '') AS citing", "'hub' AS cited")
+    assert_rows(citing_lists(edges, HotKeys({"hub": 32}, total_rows=10**12)), [("hub", "only")])
+
+
+def test_a_finished_list_is_not_shuffled_again(spark):
+    edges = spark.range(ROWS).selectExpr("string(id) AS citing", "string(least(id % 50, 9)) AS cited")
+    for finished in (citing_lists(edges), link_lists(CitationGraph(edges))):
+        after_last_shuffle = plan_of(finished).partition("Exchange")[0]
+        assert "functions=[collect_list(struct(_run" in after_last_shuffle
 
 
 def test_sorting_into_a_chosen_number_of_partitions(skewed):
