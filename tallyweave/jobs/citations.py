@@ -5,15 +5,17 @@ Output and quarantine folders must not exist. A malformed line fails a job, unle
 """
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
 from tallyweave.functions.fields import COMMA, TAB
-from tallyweave.jobs.steps import Counters, JobResult, read_records, write_sorted
+from tallyweave.jobs.steps import Counters, JobResult, read_records, write_in_order, write_sorted
 from tallyweave.operators.citations import citation_counts, citation_histogram, citing_list_pages, citing_lists
 from tallyweave.operators.histograms import count_histogram, histogram_counters
+from tallyweave.operators.skew import HotKeys
 from tallyweave.sinks.sequence import overwrite_sequence_table
 from tallyweave.sources.dataset import EDGE_SCHEMA
 from tallyweave.sources.text import (
@@ -27,6 +29,7 @@ from tallyweave.sources.text import (
 )
 from tallyweave.storage import paths
 from tallyweave.storage.scratch import Snapshot
+from tallyweave.storage.stage import Stage
 
 logger = logging.getLogger(__name__)
 
@@ -43,18 +46,21 @@ def citing_lists_job(
     """
     paths.require_new(spark, output, quarantine)
     edges, rejected = read_records(spark, source, EDGE_FORMAT, quarantine)
-    # Finding the hot ids and sorting each take an extra pass, which should not repeat the work before it.
+    # Finding and splitting the hot ids takes several passes, which should not each parse the text.
     parsed = Snapshot(edges)
-    inverted = citing_lists(parsed.rows) if ids_per_line is None else citing_list_pages(parsed.rows, ids_per_line)
-    lists = parsed.advance(inverted).rows
-    first_lines = F.count("*") if ids_per_line is None else F.count_if(F.col("page") == 1)
-    written = write_sorted(lists, output, [first_lines.alias("cited_patents")])
+    if ids_per_line is None:
+        lists = citing_lists(parsed.rows, HotKeys.detect(parsed.rows, "cited", parsed.count))
+        written = write_in_order(lists, output, [F.count("*").alias("cited_patents")])
+    else:
+        lists = citing_list_pages(parsed.rows, ids_per_line)
+        written = write_sorted(lists, output, [F.count_if(F.col("page") == 1).alias("cited_patents")])
     return JobResult(lists, {"total_citations": parsed.count} | written | rejected)
 
 
 def citation_counts_job(spark: SparkSession, source: str, output: str, quarantine: str | None = None) -> JobResult:
     """Count the lines of `citing,cited` files per cited id, into sorted `cited<TAB>count` lines."""
-    return _count_citations(spark, source, output, quarantine, EDGE_FORMAT)
+    counters = _count_citations(spark, source, output, quarantine, EDGE_FORMAT)
+    return JobResult(read_tallies(spark, output, "cited", "num_citations"), counters)
 
 
 def count_histogram_job(spark: SparkSession, source: str, output: str, quarantine: str | None = None) -> JobResult:
@@ -70,27 +76,29 @@ def counts_to_histogram_job(
 ) -> JobResult:
     """Count citations into the folder `counts`, then make their `histogram`; resume after a stop.
 
-    A stage whose folder is marked complete is not run again. A half-written folder is set aside
-    unread, and its stage is redone. A histogram without finished counts is from another run, and is refused.
+    A finished stage is not run again, and half-written output is never read. A folder that this job did
+    not write, or wrote from another `source` path, is refused and left as it is. So is a histogram
+    without finished counts.
     """
-    if not paths.is_complete(spark, counts):
+    if not Stage(spark, counts, source).is_finished:
         paths.require_new(spark, histogram)
+    second = Stage(spark, histogram, source)
     counters = counting_stage(spark, source, counts, quarantine)
-    if _must_run(spark, histogram):
-        counters |= count_histogram_job(spark, counts, histogram).counters
-        paths.mark_complete(spark, histogram)
+    if not second.is_finished:
+        with second.writing() as folder:
+            counters |= count_histogram_job(spark, counts, folder).counters
     return JobResult(read_delimited(spark, histogram, HISTOGRAM_SCHEMA, TAB), counters)
 
 
 def counting_stage(spark: SparkSession, source: str, counts: str, quarantine: str | None = None) -> Counters:
     """The first stage of `counts_to_histogram_job`. A cited id with a tab makes its line malformed."""
-    if not _must_run(spark, counts):
+    stage = Stage(spark, counts, source)
+    if stage.is_finished:
+        logger.info("reusing the finished stage in %s", counts)
         return {}
-    if quarantine is not None:
-        paths.set_aside(spark, quarantine, "incomplete")
-    counters = _count_citations(spark, source, counts, quarantine, STORABLE_EDGE_FORMAT).counters
-    paths.mark_complete(spark, counts)
-    return counters
+    rejects = nullcontext() if quarantine is None else Stage(spark, quarantine, source).writing()
+    with stage.writing() as folder, rejects as reject_folder:
+        return _count_citations(spark, source, folder, reject_folder, STORABLE_EDGE_FORMAT)
 
 
 def histogram_table_job(spark: SparkSession, location: str, warehouse: str) -> JobResult:
@@ -104,18 +112,8 @@ def histogram_table_job(spark: SparkSession, location: str, warehouse: str) -> J
 
 def _count_citations(
     spark: SparkSession, source: str, output: str, quarantine: str | None, line_format: LineFormat
-) -> JobResult:
+) -> Counters:
     paths.require_new(spark, output, quarantine)
     edges, rejected = read_records(spark, source, line_format, quarantine)
-    counts = citation_counts(edges)
     counters = [total("num_citations").alias("total_citations"), F.count("*").alias("cited_patents")]
-    written = write_sorted(counts, output, counters)
-    return JobResult(read_tallies(spark, output, *counts.columns), written | rejected)
-
-
-def _must_run(spark: SparkSession, output: str) -> bool:
-    if paths.is_complete(spark, output):
-        logger.info("reusing the finished stage in %s", output)
-        return False
-    paths.set_aside(spark, output, "incomplete")
-    return True
+    return write_sorted(citation_counts(edges), output, counters) | rejected

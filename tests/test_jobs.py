@@ -1,5 +1,8 @@
 """The batch jobs, from files to files."""
 
+from functools import partial
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyweave.jobs import citations, stars, words
 from tallyweave.session import temporary_settings
 from tallyweave.sources.dataset import STAR_SCHEMA
+from tallyweave.sources.text import read_delimited
 from tests.helpers import assert_rows, in_any_order, write_text, written_lines
 
 EDGE_LINES = ['"CITING","CITED"', "101,9", "102,9", "102,9", "20,10", "101,10", "103,7,extra"]
@@ -97,20 +101,59 @@ def test_a_malformed_line_fails_a_job_without_quarantine(spark, tmp_path, at, jo
     assert not (tmp_path / "out").exists()
 
 
-def test_chained_job_reuses_a_finished_stage_and_redoes_a_half_written_one(spark, tmp_path, at):
+def test_chained_job_reuses_a_finished_stage_and_redoes_a_half_written_one(spark, tmp_path, at, monkeypatch):
+    def stop_midway(rows, output, counters):
+        write_text(Path(output, "part-00000"), ["99\t99"])
+        raise RuntimeError("stopped for the test")
+
     source = write_text(tmp_path / "in.csv", [*EDGE_LINES, "1,tab\tinside"])
-    write_text(tmp_path / "counts" / "part-00000", ["left by a stopped run\t99"])
-    write_text(tmp_path / "bad" / "part-00000", ["left by a stopped run"])
-    citations.counting_stage(spark, source, at("counts"), at("bad"))
+    run = partial(citations.counts_to_histogram_job, spark, source, at("counts"), at("histogram"), at("bad"))
+    for _ in ("in the first stage", "in the second"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(citations, "write_sorted", stop_midway)
+            run()
+        citations.counting_stage(spark, source, at("counts"), at("bad"))
+        write_text(tmp_path / "in.csv", ["not read again"])
     assert written_lines(at("bad")) == ["1,tab\tinside"]
-
-    write_text(tmp_path / "histogram" / "part-00000", ["99\t1"])
     for _ in range(2):
-        result = citations.counts_to_histogram_job(spark, at("gone"), at("counts"), at("histogram"), at("bad"))
+        assert_rows(run().rows, [(1, 2), (2, 1), (3, 1)])
         assert written_lines(at("histogram")) == ["1\t2", "2\t1", "3\t1"]
-        assert_rows(result.rows, [(1, 2), (2, 1), (3, 1)])
     with pytest.raises(FileExistsError):
         citations.counts_to_histogram_job(spark, source, at("other counts"), at("histogram"))
+    with pytest.raises(ValueError, match="was made from"):
+        citations.counts_to_histogram_job(spark, at("other.csv"), at("counts"), at("histogram"))
+
+
+@pytest.mark.parametrize("taken", ["counts", "histogram", "bad"])
+def test_chained_job_leaves_a_foreign_folder_alone(spark, tmp_path, at, taken):
+    source = write_text(tmp_path / "in.csv", EDGE_LINES)
+    write_text(tmp_path / taken / "part-00000", ["someone else's"])
+    with pytest.raises(FileExistsError):
+        citations.counts_to_histogram_job(spark, source, at("counts"), at("histogram"), at("bad"))
+    assert written_lines(at(taken)) == ["someone else's"]
+
+
+def test_a_zero_width_space_that_opens_a_file_reads_back(spark, tmp_path, at):
+    marked = [f"\ufeff{letter}" for letter in "abcdefghijkl"]
+    text = write_text(tmp_path / "in.txt", ["", *marked])
+    edges = write_text(tmp_path / "in.csv", [f"1,{cited}" for cited in marked])
+    jobs = [(words.word_count_job, text), (words.clean_word_count_job, text), (citations.citation_counts_job, edges)]
+    for job, source in jobs:
+        assert_rows(job(spark, source, at(job.__name__)).rows, [(key, 1) for key in marked])
+        assert written_lines(at(job.__name__)) == [f"{key}\t1" for key in marked]
+
+    catalog = [(name, 1) for name in [*marked, *"ABCD"]]
+    exported = stars.export_stars(spark.createDataFrame(catalog, STAR_SCHEMA), at("stars"), at("bad"))
+    assert_rows(exported.rows, [(f"{name}\x011",) for name, _ in catalog])
+    assert_rows(read_delimited(spark, at("stars"), STAR_SCHEMA), catalog)
+
+
+def test_a_later_session_ranks_loaded_stars_without_their_text(spark, tmp_path, at):
+    stars.load_stars_job(spark, write_text(tmp_path / "in.txt", ["A\x0110", "B\x019", "C\x018"]), at("warehouse"))
+    write_text(tmp_path / "in.txt", [])
+    later = spark.newSession()
+    assert stars.rank_stars_job(later, at("warehouse"), k=2).rows.collect() == [("C", 8), ("B", 9)]
+    assert later.table("stars_data").dtypes == [("name", "string"), ("distance", "bigint")]
 
 
 def test_histogram_table_is_replaced_on_a_rerun(spark, tmp_path, at):
