@@ -2,6 +2,7 @@
 
 Each lives in one folder. `load` stores the starting rows as batch 0, and `merge` applies batches 1, 2
 and so on. Both do nothing for a batch that is already in, so after a stop they are simply run again.
+A merge writes only the keys that it changes, except when it compacts the earlier batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,52 +10,58 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.fields import COMMA, decode_row
 from tallyweave.operators.citations import citation_counts
-from tallyweave.operators.merges import (
-    add_counts,
-    complete_pairs,
-    count_new_citations,
-    match_pairs,
-    pair_origins,
-    upsert_stars,
-)
+from tallyweave.operators.merges import complete_pairs, match_pairs, new_events, pair_origins, star_changes
+from tallyweave.operators.skew import HotKeys
 from tallyweave.operators.stars import parse_stars
 from tallyweave.operators.words import word_count
 from tallyweave.sources.dataset import EDGE_SCHEMA, SCHEMAS, STAR_SCHEMA
 from tallyweave.sources.text import read_lines
 from tallyweave.storage import paths
-from tallyweave.storage.batch_table import BatchTable
+from tallyweave.storage.batch_table import BATCH, IS_LAST, BatchTable, summed_by
 
 
 class StoredWordCounts:
     """Counts of words as written. `added` is the part that came with the last batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, paths.join(folder, "counts"), "word string, frequency bigint, added bigint")
+        schema = "word string, frequency bigint, added bigint"
+        self.table = BatchTable(spark, paths.join(folder, "counts"), schema, summed_by("word", last_only="added"))
 
     def load(self, lines: DataFrame) -> None:
         """Count and store the text written so far."""
         self.table.replace(0, word_count(lines).withColumn("added", F.lit(0)))
 
     def merge(self, batch: int, lines: DataFrame) -> None:
-        """Add the words of new `lines`. Earlier text is not read again."""
-        self.table.replace(batch, add_counts(self.table.read(), word_count(lines), "word", "frequency"))
+        """Add the words of new `lines`. Neither earlier text nor its counts are read."""
+        self.table.append(batch, word_count(lines).withColumn("added", F.col("frequency")))
 
 
 class StoredCitationCounts:
-    """Citations per cited patent. `added` is the part that came with the last batch."""
+    """Citations per cited patent. `added` is the part that came with the last batch.
+
+    The table `counted` has every event that was added, so that none counts twice under any batch number.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, paths.join(folder, "counts"), "cited string, num_citations bigint, added bigint")
+        schema = "cited string, num_citations bigint, added bigint"
+        self.table = BatchTable(spark, paths.join(folder, "counts"), schema, summed_by("cited", last_only="added"))
+        self.counted = BatchTable(
+            spark, paths.join(folder, "events"), "event_id bigint, cited string", cluster_by="event_id"
+        )
 
     def load(self, edges: DataFrame) -> None:
         """Count and store the loaded edge table."""
+        self.counted.create()
         self.table.replace(0, citation_counts(edges).withColumn("added", F.lit(0)))
 
     def merge(self, batch: int, events: DataFrame, loaded: DataFrame) -> None:
-        """Add each event once, unless its pair is among the `loaded` edges and so counted already."""
-        if self.table.needs(batch):
-            news = count_new_citations(events, loaded)
-            self.table.replace(batch, add_counts(self.table.read(), news, "cited", "num_citations"))
+        """Add each event that no batch has added, unless its pair is among the `loaded` edges and so counted."""
+        if not self.table.needs(batch):
+            return
+        if self.counted.needs(batch):
+            self.counted.append(batch, new_events(events, self.counted.read(), loaded))
+        counts = citation_counts(self.counted.written_with(batch))
+        self.table.append(batch, counts.withColumn("added", F.col("num_citations")))
 
 
 class StoredEdges:
@@ -91,7 +98,7 @@ class StoredStarCatalog:
     """The star catalog. `outcome` tells what the last batch did to a row."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, paths.join(folder, "catalog"), f"{STAR_SCHEMA}, outcome string")
+        self.table = BatchTable(spark, paths.join(folder, "catalog"), f"{STAR_SCHEMA}, outcome string", _latest_stars)
         self.quarantine = BatchTable(spark, paths.join(folder, "quarantine"), SCHEMAS["star_lines"])
 
     def load(self, stars: DataFrame) -> None:
@@ -106,4 +113,12 @@ class StoredStarCatalog:
         parsed = parse_stars(lines)
         is_reading = F.col("name").isNotNull() & F.col("distance").isNotNull()
         self.quarantine.append(batch, parsed.where(~is_reading))
-        self.table.replace(batch, upsert_stars(self.table.read(), parsed.where(is_reading)))
+        self.table.append(batch, star_changes(self.table.read(), parsed.where(is_reading)))
+
+
+def _latest_stars(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose name was read again in a later batch. The loaded catalog may repeat a name often."""
+    changed = rows.where(F.col("outcome") != "kept").groupBy("name").agg(F.max(BATCH).alias("changed_in"))
+    joined = HotKeys.detect(rows, "name").join(rows, changed, "name", "left")
+    outcome = F.when(F.col(IS_LAST), F.col("outcome")).otherwise("kept")
+    return joined.where(F.col(BATCH) >= F.zeroifnull("changed_in")).withColumn("outcome", outcome)

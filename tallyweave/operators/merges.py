@@ -1,37 +1,33 @@
-"""What a stored table becomes when a batch is merged into it."""
+"""What a batch changes in a stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import total
 from tallyweave.operators.skew import HotKeys
 from tallyweave.storage.scratch import Snapshot
 
 _PAIR = ["citing", "cited"]
 
 
-def add_counts(stored: DataFrame, batch: DataFrame, key: str, count: str) -> DataFrame:
-    """Add the `count` of each key in `batch` to `stored`. The column `added` is the batch's part."""
-    old = stored.select(key, count, F.lit(0).cast("long").alias("added"))
-    new = batch.select(key, count, F.col(count).alias("added"))
-    return old.union(new).groupBy(key).agg(total(count).alias(count), total("added").alias("added"))
-
-
 def complete_pairs(edges: DataFrame) -> DataFrame:
     """The rows whose `citing` and `cited` are both non-null."""
     return edges.where(F.col("citing").isNotNull() & F.col("cited").isNotNull())
 
 
-def count_new_citations(events: DataFrame, loaded: DataFrame) -> DataFrame:
-    """`num_citations` per `cited` among the distinct `events` whose pair is not in the edges `loaded`.
+def new_events(events: DataFrame, counted: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The distinct complete `events` whose id is not among the `counted`, nor their pair among the `loaded`.
 
-    The batch is stored first so that its size is known. If it is small, Spark filters `loaded`
-    during the scan; otherwise `loaded` is reduced to distinct pairs before the join.
+    The batch is stored first so that its size and its range of ids are known. If it is small, Spark
+    filters both tables during their scans; otherwise `loaded` is reduced to distinct pairs before the join.
     """
-    once = complete_pairs(events).select("event_id", *_PAIR).distinct()
-    pairs = Snapshot(once.groupBy(*_PAIR).agg(F.count("*").alias("events"))).rows
-    known = loaded.select(*_PAIR).distinct().join(pairs, _PAIR, "semi")
-    return pairs.join(known, _PAIR, "anti").groupBy("cited").agg(F.sum("events").alias("num_citations"))
+    event_id = F.col("event_id")
+    once = complete_pairs(events).select(event_id, *_PAIR).distinct()
+    batch = Snapshot(once, first=F.min(event_id), last=F.max(event_id))
+    in_range = counted.where(event_id.between(batch.metrics["first"], batch.metrics["last"]))
+    unseen = batch.rows.join(in_range.select(event_id).join(batch.rows, "event_id", "semi"), "event_id", "anti")
+    known = loaded.select(*_PAIR).distinct().join(batch.rows.select(*_PAIR).distinct(), _PAIR, "semi")
+    hot = HotKeys.detect(batch.rows, "citing", batch.count) + HotKeys.detect(batch.rows, "cited", batch.count)
+    return hot.join(unseen, known, _PAIR, "anti")
 
 
 def match_pairs(stored: DataFrame, export: DataFrame) -> DataFrame:
@@ -51,16 +47,12 @@ def pair_origins(stored: DataFrame, matched: DataFrame) -> DataFrame:
     return stored.join(both, _PAIR, "left").fillna({"found_in": "table"}).union(export_only)
 
 
-def upsert_stars(catalog: DataFrame, readings: DataFrame) -> DataFrame:
-    """The catalog after each name's latest reading has replaced all rows of that name.
+def star_changes(catalog: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each name's latest reading, with the `outcome` `updated` if the catalog has the name, or else `inserted`.
 
-    Readings are ordered by `written_at`, `file_name` and `line_no`. `outcome` is `updated`,
-    `inserted` or, for untouched catalog rows, `kept`.
+    Readings are ordered by `written_at`, `file_name` and `line_no`.
     """
     latest = F.max_by("distance", F.struct("written_at", "file_name", "line_no"))
     winners = Snapshot(readings.groupBy("name").agg(latest.alias("distance"))).rows
-    stars, read_names = catalog.select("name", "distance"), winners.select("name")
-    kept = HotKeys.detect(stars, "name").join(stars, read_names, "name", "anti")
-    known = stars.select("name").distinct().join(read_names, "name", "semi")
-    applied = winners.join(known.withColumn("outcome", F.lit("updated")), "name", "left")
-    return kept.withColumn("outcome", F.lit("kept")).union(applied.fillna({"outcome": "inserted"}))
+    known = catalog.select("name").distinct().join(winners.select("name"), "name", "semi")
+    return winners.join(known.withColumn("outcome", F.lit("updated")), "name", "left").fillna({"outcome": "inserted"})

@@ -10,17 +10,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyweave.storage import paths
 
+# Combines stored rows into the table. Besides their own columns, they have `BATCH` and `IS_LAST`.
 Fold = Callable[[DataFrame], DataFrame]
 
-_BATCH = "_batch"
+# The number of the batch that stored a row, and whether that is the last batch being read.
+BATCH, IS_LAST = "_batch", "_is_last"
+
 _PART_NAME = re.compile(r"(\d+)-(delta|full)")
 
 
-def summed_by(*key: str) -> Fold:
-    """Batches hold increments: the other columns add up per key."""
+def summed_by(*key: str, last_only: str | None = None) -> Fold:
+    """Batches hold increments: the other columns add up per key, but `last_only` over the last batch alone."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        counters = [name for name in rows.columns if name not in (*key, _BATCH)]
+        if last_only:
+            rows = rows.withColumn(last_only, F.when(F.col(IS_LAST), F.col(last_only)).otherwise(0))
+        counters = rows.drop(*key, BATCH, IS_LAST).columns
         return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counters))
 
     return fold
@@ -30,8 +35,8 @@ def upserted_by(*key: str) -> Fold:
     """Batches hold new values: a key keeps the rows of the last batch that has it."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        latest = F.max(_BATCH).over(Window.partitionBy(*key))
-        return rows.withColumn("_latest", latest).where(F.col(_BATCH) == F.col("_latest"))
+        latest = F.max(BATCH).over(Window.partitionBy(*key))
+        return rows.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest"))
 
     return fold
 
@@ -89,7 +94,12 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: now, or as they were just before batch `before`."""
-        return self._folded(self._scan(self._live_parts(before)))
+        parts = self._live_parts(before)
+        return self._folded(self._scan(parts), last_batch=parts[-1].batch if parts else 0)
+
+    def written_with(self, batch: int) -> DataFrame:
+        """The rows that were stored as batch number `batch`."""
+        return self._scan([part for part in self._complete_parts() if part.batch == batch]).drop(BATCH)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add `rows` as batch number `batch`."""
@@ -99,7 +109,7 @@ class BatchTable:
         if len(live) < self._compact_after:
             self._write(batch, rows, is_full=False)
         else:
-            self._write(batch, self._folded(self._scan(live).union(self._tagged(batch, rows))), is_full=True)
+            self._write(batch, self._folded(self._scan(live).union(self._tagged(batch, rows)), batch), is_full=True)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make `rows` the whole table, as batch number `batch`. They may derive from `read()`."""
@@ -121,15 +131,17 @@ class BatchTable:
         return parts[last_full:]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        stored_schema = StructType([*self._schema, StructField(_BATCH, LongType())])
+        stored_schema = StructType([*self._schema, StructField(BATCH, LongType())])
         return self._spark.read.schema(stored_schema).parquet(*(part.folder for part in parts))
 
-    def _folded(self, rows: DataFrame) -> DataFrame:
-        return (self._fold(rows) if self._fold else rows).select(*self._schema.names)
+    def _folded(self, rows: DataFrame, last_batch: int) -> DataFrame:
+        if self._fold:
+            rows = self._fold(rows.withColumn(IS_LAST, F.col(BATCH) == last_batch))
+        return rows.select(*self._schema.names)
 
     def _tagged(self, batch: int, rows: DataFrame) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*columns, F.lit(batch).cast("long").alias(_BATCH))
+        return rows.select(*columns, F.lit(batch).cast("long").alias(BATCH))
 
     def _write(self, batch: int, rows: DataFrame, is_full: bool) -> None:
         part = self._part(batch, is_full)

@@ -19,6 +19,7 @@ def test_word_counts_take_each_batch_once(spark, tmp_path):
         counts.merge(1, text("a c"))
         counts.merge(2, text("a A"))
         assert_rows(counts.table.read(), [("a", 4, 1), ("b", 1, 0), ("c", 1, 0), ("A", 1, 1)])
+    assert_rows(counts.table.written_with(2), [("a", 1, 1), ("A", 1, 1)])
 
 
 def test_only_new_citations_are_added(spark, tmp_path):
@@ -34,6 +35,24 @@ def test_only_new_citations_are_added(spark, tmp_path):
         assert_rows(counts.table.read(), [("x", 4, 2), ("y", 1, 0), ("", 1, 1)])
 
 
+def test_an_event_counts_once_across_batches_and_stops(spark, tmp_path, monkeypatch):
+    def feed(*ids):
+        return spark.createDataFrame([(number, "2", "x") for number in ids], f"event_id bigint, {EDGE_SCHEMA}")
+
+    edges = spark.createDataFrame([("1", "x"), ("1", "y")], EDGE_SCHEMA)
+    counts = merges.StoredCitationCounts(spark, str(tmp_path))
+    counts.load(edges)
+    for batch in (1, 2):
+        counts.merge(batch, feed(1, 2), edges)
+    assert_rows(counts.table.read(), [("x", 3, 0), ("y", 1, 0)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(counts.table, "append", lambda *_: 1 / 0)
+        counts.merge(3, feed(2, 3), edges)
+    counts.merge(3, feed(2, 3), edges)
+    assert_rows(counts.table.read(), [("x", 4, 1), ("y", 1, 0)])
+    assert_rows(counts.table.written_with(3), [("x", 1, 1)])
+
+
 def test_edge_merge_resumes_after_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
     export = write_text(tmp_path / "export.csv", ["1,2", "1,2,x", "3,", "4", "\\N,5"])
     edges = merges.StoredEdges(spark, str(tmp_path / "edges"))
@@ -66,3 +85,6 @@ def test_the_latest_star_reading_wins(spark, tmp_path):
         catalog.merge(1, spark.createDataFrame(readings, SCHEMAS["star_lines"]))
         assert_rows(catalog.table.read(), [("A", 3, "updated"), ("N", 5, "inserted"), *[(None, 1, "kept")] * 2])
         assert_rows(catalog.quarantine.read(), [readings[4]])
+    catalog.merge(2, spark.createDataFrame([("d", 1, "N\x016", late)], SCHEMAS["star_lines"]))
+    assert_rows(catalog.table.read(), [("A", 3, "kept"), ("N", 6, "updated"), *[(None, 1, "kept")] * 2])
+    assert_rows(catalog.table.written_with(2), [("N", 6, "updated")])
