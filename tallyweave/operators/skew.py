@@ -185,7 +185,7 @@ class RepeatedJoin:
         self._key = key
         self._hot = hot
         self._columns = hot.join_columns(key)
-        self._partitions = _partitions_for(rows.sparkSession, hot.total_rows)
+        self._partitions = partitions_for(rows.sparkSession, hot.total_rows)
         self._packs = (
             hot.salt(rows, key)
             .repartition(self._partitions, *self._columns)
@@ -240,6 +240,25 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_size: str, righ
     return left_tiles.join(right_tiles.drop(left_size, right_size).hint("merge"), [key, *TILE]).drop(*TILE)
 
 
-def _partitions_for(spark: SparkSession, num_rows: int) -> int:
+def tiled_pairs(rows: DataFrame, key: str, size: str, member: Column) -> DataFrame:
+    """The `member` values of every two rows with the same `key`, once, as `a` <= `b`.
+
+    The column `size` bounds the key's number of rows. A large group is cut into bands, and only one
+    triangle of the tiles between them is joined.
+    """
+    num_bands, band, last = F.ceil(F.col(size) / TILE_ROWS.value(rows.sparkSession)), F.col("_band"), F.col("_last")
+    banded = rows.groupBy(key, (num_bands - 1).alias("_last"), F.pmod(F.xxhash64(member), num_bands).alias("_band"))
+    packs = banded.agg(F.sort_array(F.collect_list(member)).alias("_pack"))
+    later = F.slice("_pack", F.col("_place") + 2, F.size("_pack"))
+    within = packs.select("_pack", F.posexplode("_pack").alias("_place", "a")).select("a", F.explode(later).alias("b"))
+    left = packs.where(band < last).select(key, band, F.explode(F.sequence(band + 1, last)), "_pack")
+    right = packs.where(band > 0).select(key, F.explode(F.sequence(F.lit(0), band - 1)), band, "_pack")
+    met = left.toDF(key, *TILE, "_left").join(right.toDF(key, *TILE, "_right").hint("merge"), [key, *TILE])
+    across = met.select(F.explode("_left").alias("a"), "_right").select("a", F.explode("_right").alias("b"))
+    return within.union(across.select(F.least("a", "b"), F.greatest("a", "b")))
+
+
+def partitions_for(spark: SparkSession, num_rows: int) -> int:
+    """How many partitions suit a loop over `num_rows` rows. Tasks that are too small only cost time."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(num_rows / _ROWS_PER_CORE))
     return max(1, busy_cores, min(shuffle_partitions(spark), math.ceil(num_rows / _ROWS_PER_PARTITION)))
