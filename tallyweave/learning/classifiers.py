@@ -21,9 +21,6 @@ _NOT_PART_OF_A_TERM = r"[^\p{L}\p{M}\p{N}]+"
 # Weights are stored in thousandths.
 _UNIT = 1000
 
-# Longer training files are read in full but scaled down to this weight, so that none makes a topic alone.
-_FULL_WEIGHT_WORDS = 1000
-
 # Every word counts as seen this much more often in the corpus, which tempers evidence from rare words.
 _BACKGROUND_PRIOR = 3
 
@@ -31,17 +28,21 @@ _BACKGROUND_PRIOR = 3
 _GUESS_WEIGHT = 0.5
 
 
-def classify_files(lines: DataFrame, topics: Labels) -> DataFrame:
+def classify_files(lines: DataFrame, topics: Labels, half_weight_words: int = 1000) -> DataFrame:
     """A `predicted_topic` for every `file_name` in `lines`.
 
     The model is multinomial naive Bayes with each topic's words mixed evenly with those of all
     topics. That leaves a weight only for the words that a topic has seen, so the model is a sparse
     table of any size and scoring is a join. A file without known words gets the commonest topic.
+
+    Every word of a training file counts, but less the longer the file is, so that none makes a topic
+    alone. The words of a file of `half_weight_words` count half.
     """
     files = Snapshot(lines.select("file_name").distinct()).rows
     terms = lines.select("file_name", F.regexp_replace(F.lower("line"), _NOT_PART_OF_A_TERM, " ").alias("line"))
     bags = WordBags(word_count(terms, by=["file_name"]))
-    evidence = bags.common_words.join(bags.counts, _topic_weights(bags, topics.training(files)), "word")
+    weights = _topic_weights(bags, topics.training(files), half_weight_words)
+    evidence = bags.common_words.join(bags.counts, weights, "word")
     votes = evidence.select("file_name", "label", (F.col("frequency") * F.col("weight")).alias("votes"))
     return _for_all(files, _winners(votes, "file_name"), topics, "predicted_topic")
 
@@ -67,10 +68,10 @@ def classify_patents(graph: CitationGraph, fields: Labels) -> DataFrame:
     return _for_all(graph.patents, known.union(guessed.rows), fields, "predicted_field")
 
 
-def _topic_weights(bags: WordBags, training: DataFrame) -> DataFrame:
+def _topic_weights(bags: WordBags, training: DataFrame, half_weight_words: int) -> DataFrame:
     """Per `word` and `label`: the `weight` ln(1 + P(word | topic) / P(word))."""
     examples = bags.long_files.join(bags.counts, training.join(bags.files, "file_name"), "file_name")
-    scale = F.least(F.lit(1.0), _FULL_WEIGHT_WORDS / F.col("length"))
+    scale = half_weight_words / (half_weight_words + F.col("length"))
     mass = F.sum(F.ceil(_UNIT * scale * F.col("frequency"))).alias("mass")
     cells = Snapshot(examples.groupBy("word", "label").agg(mass), mass=total("mass"))
     per_word = cells.rows.groupBy("word").agg(F.sum("mass").alias("word_mass"))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.columns import total
+
 
 @dataclass(frozen=True)
 class Labels:
@@ -16,7 +18,8 @@ class Labels:
 
     def training(self, items: DataFrame) -> DataFrame:
         """The key and `label` of the `items` that a model may learn from."""
-        return self._labelled(held_out=False).join(items.select(self.key), self.key, "semi")
+        usable = self.rows.where(F.col(self.label).isNotNull() & ~F.col("held_out"))
+        return usable.select(self.key, F.col(self.label).alias("label")).join(items.select(self.key), self.key, "semi")
 
     def commonest(self, items: DataFrame) -> str | None:
         """The most frequent training label among `items`, the smallest on a tie; None if there is none."""
@@ -25,14 +28,15 @@ class Labels:
 
     def accuracy(self, predictions: DataFrame, predicted: str) -> DataFrame:
         """One row: `test_items`, the `accuracy` on them, and that of always guessing the commonest label."""
-        label, tested = F.col("label"), F.count("*")
-        guess = F.lit(self.commonest(predictions))
-        return predictions.join(self._labelled(held_out=True), self.key).agg(
-            tested.alias("test_items"),
-            F.try_divide(F.count_if(label == F.col(predicted)), tested).alias("accuracy"),
-            F.try_divide(F.count_if(label == guess), tested).alias("baseline_accuracy"),
+        label, is_test = F.col(self.label), F.col("held_out")
+        per_label = predictions.join(self.rows.where(label.isNotNull()), self.key).groupBy(label).agg(
+            F.count_if(~is_test).alias("trained"),
+            F.count_if(is_test).alias("tested"),
+            F.count_if(is_test & (label == F.col(predicted))).alias("right"),
+        )
+        commonest = F.min(F.when(F.col("trained") > 0, F.struct(-F.col("trained"), label, "tested")))
+        return per_label.agg(
+            total("tested").alias("test_items"),
+            F.try_divide(total("right"), total("tested")).alias("accuracy"),
+            F.try_divide(F.zeroifnull(commonest["tested"]), total("tested")).alias("baseline_accuracy"),
         )
-
-    def _labelled(self, held_out: bool) -> DataFrame:
-        chosen = self.rows.where(F.col(self.label).isNotNull() & (F.col("held_out") == held_out))
-        return chosen.select(self.key, F.col(self.label).alias("label"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.columns import total
 from tallyweave.functions.vectors import dot, weighted_sum
 from tallyweave.learning.bags import WordBags
 from tallyweave.operators.ordering import top_k_per_group
@@ -21,7 +22,7 @@ class Topics:
     """Topics numbered from 0.
 
     `words` has each topic's weightiest words: `topic`, `place`, `word` and its share as `weight`.
-    `mixes` has each file's `weight` for every `topic`; they sum to 1. A file without words has no mix.
+    `mixes` has each file's `weight` for every `topic`; they sum to 1, and are even for a file without words.
     """
 
     words: DataFrame
@@ -29,13 +30,21 @@ class Topics:
 
 
 def discover_topics(
-    file_counts: DataFrame, num_topics: int = 8, words_per_topic: int = 15, iterations: int = 10, seed: int = 0
+    file_counts: DataFrame,
+    all_files: DataFrame | None = None,
+    num_topics: int = 8,
+    words_per_topic: int = 15,
+    min_gain: float = 0.001,
+    seed: int = 0,
 ) -> Topics:
     """Find topics in word counts per `file_name` by non-negative matrix factorization.
 
     The TF-IDF matrix of files by words is split into files by topics and words by topics, through
     alternating least squares (Berry et al., 2007). All three stay distributed tables, so every word of
     the vocabulary takes part. Only a matrix of topics by topics is solved outside Spark.
+
+    It goes on until a pass adds no more than `min_gain` of itself to the variance explained.
+    `all_files` lists each `file_name` once, so that those without any word get a mix too.
     """
     bags = WordBags(file_counts)
     cells = Snapshot(_unit_tf_idf(bags)).rows
@@ -45,16 +54,20 @@ def discover_topics(
         RepeatedJoin(cells, "file_name", bags.long_files) as by_file,
         RepeatedJoin(cells, "word", bags.common_words) as by_word,
     ):
-        words = Snapshot(_best_fit(by_file, files, "word"), **metrics)
-        for _ in range(iterations - 1):
+        words, explained = Snapshot(_best_fit(by_file, files, "word"), **metrics), -np.inf
+        while True:
             files = files.advance(_best_fit(by_word, words, "file_name"))
+            before, explained = explained, _explained(files, words)
+            if explained - before <= min_gain * abs(explained):
+                break
             words = words.advance(_best_fit(by_file, files, "word"))
-        files = files.advance(_best_fit(by_word, words, "file_name"))
 
     # A topic's size is the sum of its word loadings. Dividing by it here and multiplying there gives shares.
     sizes = F.lit(words.metrics["sums"])
     word_shares = words.rows.select("word", F.posexplode(F.zip_with("loadings", sizes, F.try_divide)))
-    amounts = files.rows.withColumn("amounts", F.zip_with("loadings", sizes, lambda loading, size: loading * size))
+    loaded = files.rows if all_files is None else all_files.join(files.rows, "file_name", "left")
+    loaded = loaded.withColumn("loadings", F.coalesce("loadings", F.lit([0.0] * num_topics)))
+    amounts = loaded.withColumn("amounts", F.zip_with("loadings", sizes, lambda loading, size: loading * size))
     whole = dot(F.col("loadings"), sizes)
     mix = F.transform("amounts", lambda amount: F.coalesce(F.try_divide(amount, whole), F.lit(1 / num_topics)))
     used = word_shares.toDF("word", "topic", "weight").where(F.col("weight") > 0)
@@ -81,7 +94,7 @@ def _random_factor(files: DataFrame, num_topics: int, seed: int) -> DataFrame:
         (dealt == topic).cast("double") + _STARTING_WEIGHT * (0.5 + F.hash(F.lit(seed + topic), "file_name") / 2.0**32)
         for topic in range(num_topics)
     ]
-    return files.select("file_name", F.array(*loadings).alias("loadings"))
+    return files.select("file_name", F.array(*loadings).alias("loadings"), F.lit(0.0).alias("overlap"))
 
 
 def _best_fit(cells: RepeatedJoin, fixed: Snapshot, key: str) -> DataFrame:
@@ -89,10 +102,16 @@ def _best_fit(cells: RepeatedJoin, fixed: Snapshot, key: str) -> DataFrame:
     inverse = np.linalg.pinv(np.array(fixed.metrics["gram"]), rcond=1e-10)
     sums = cells.join(fixed.rows).groupBy(key).agg(weighted_sum("loadings", "value", len(inverse)).alias("sums"))
     loadings = F.transform(F.lit(inverse.tolist()), lambda row: F.greatest(F.lit(0.0), dot(row, F.col("sums"))))
-    return sums.select(key, loadings.alias("loadings"))
+    overlap = dot(F.col("loadings"), F.col("sums")).alias("overlap")
+    return sums.withColumn("loadings", loadings).select(key, "loadings", overlap)
+
+
+def _explained(fitted: Snapshot, fixed: Snapshot) -> float:
+    """How much of the matrix's sum of squares the product of both factors takes away."""
+    return 2 * fitted.metrics["overlap"] - np.vdot(fitted.metrics["gram"], fixed.metrics["gram"])
 
 
 def _factor_metrics(num_topics: int) -> dict[str, Column]:
-    """A factor's column `sums` and its `gram` matrix."""
+    """A factor's column `sums`, its `gram` matrix, and the `overlap` of the factors' product with the data."""
     gram = [weighted_sum("loadings", f"loadings[{topic}]", num_topics) for topic in range(num_topics)]
-    return {"sums": weighted_sum("loadings", "1", num_topics), "gram": F.array(*gram)}
+    return {"sums": weighted_sum("loadings", "1", num_topics), "gram": F.array(*gram), "overlap": total("overlap")}

@@ -1,5 +1,8 @@
 """Words that are used alike, learned from the words around them."""
 
+from collections.abc import Callable
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,77 +16,105 @@ from tallyweave.operators.word_usage import word_pairs
 from tallyweave.storage.scratch import Snapshot
 
 _SIGNATURE_BITS = 48
+_ORDERS_PER_ROUND = 8
+_PROBE_WORDS = 512
+_PAIR_SCHEMA = "word string, similar_word string, similarity double"
+
+# Similarities are rounded, and two roundings of one value may differ by a last digit.
 _SIMILARITY_DECIMALS = 6
+_ROUNDING = 1.5e-6
+
+# Chance is credited with this many more meetings of any two words, which tempers evidence from rare ones.
+_DOUBTED_MEETINGS = 1.0
 
 
 def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps: int = 3) -> DataFrame:
-    """A unit `vector` for every `word` that meets another word more often than by chance.
+    """A unit `vector` for every `word` that meets another word.
 
     Two words meet when they are at most `window` places apart in a line. Each word starts from a
     random vector and, `steps` times, becomes the weighted sum of the words it meets. This is an
     iterated random projection (Chen et al., 2019) of the matrix of pointwise mutual information.
-    It consists of joins and sums, so the vocabulary may be of any size. `is_attested` marks the words
-    whose vector rests on repeated meetings.
+    It consists of joins and sums, so the vocabulary may be of any size.
     """
     associations, hot = _associations(lines, window)
     signs = [F.when(F.xxhash64(F.lit(axis), "context") < 0, -1.0).otherwise(1.0) for axis in range(dimensions)]
-    attested = associations.where("is_attested")
-    vectors = _summed_contexts(attested.withColumn("vector", F.array(*signs)), dimensions)
-    for step in range(2, steps + 1):
-        # Rare words shape no other word's vector, so they take part in the last step only.
-        edges = associations if step == steps else attested
-        contexts = hot.join(edges, vectors.select(F.col("word").alias("context"), "vector"), "context")
+    vectors = _summed_contexts(associations.withColumn("vector", F.array(*signs)), dimensions)
+    for _ in range(steps - 1):
+        contexts = hot.join(associations, vectors.toDF("context", "vector"), "context")
         vectors = _summed_contexts(contexts, dimensions)
     return vectors
 
 
-def nearest_words(
-    vectors: DataFrame, k: int = 5, orderings: int = 8, block_size: int = 1024, seed: int = 0
-) -> DataFrame:
-    """Each word's `k` nearest attested words by cosine: `word`, `place`, `similar_word` and `similarity`.
+def nearest_words(vectors: DataFrame, k: int = 5, min_recall: float = 0.95, block_size: int = 1024) -> DataFrame:
+    """Each word's `k` nearest words by cosine: `word`, `place`, `similar_word` and `similarity`.
 
     Words are sorted by which side of random hyperplanes they lie on, which puts similar words close
-    together (Charikar, 2002), and are compared within blocks of that order. The work is linear in
-    the vocabulary and all blocks are equally large, even if many vectors coincide. The search is
-    exact up to `block_size` words; beyond that, more `orderings` find more of the true neighbours.
+    together (Charikar, 2002), and are compared within blocks of that order. All blocks are equally
+    large, even if many vectors coincide. Further orders are added until `min_recall` of the true
+    neighbours are found, as measured on a fixed number of words that are compared with all others.
     """
+    stored = Snapshot(vectors.select("word", "vector")).rows
+    true_neighbours = Snapshot(_nearest(_probed(stored, k), k))
+    # One row for each of the probe words at most.
+    bars = F.broadcast(true_neighbours.rows.groupBy("word").agg(F.min("similarity").alias("bar")))
+    found = Snapshot(_nearest(_block_mates(stored, k, block_size, seed=0), k))
+    for seed in count(1):
+        hits = found.rows.join(bars, "word").where(F.col("similarity") >= F.col("bar") - _ROUNDING).count()
+        if hits >= min_recall * true_neighbours.count:
+            return found.rows
+        found = found.advance(_nearest(found.rows.drop("place").union(_block_mates(stored, k, block_size, seed)), k))
+
+
+def _probed(vectors: DataFrame, k: int) -> DataFrame:
+    """The best of each batch of all words for every probe word."""
+    probes, compare = vectors.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toPandas(), _comparer(k)
+    return vectors.mapInPandas(lambda batches: (compare(probes, batch) for batch in batches), _PAIR_SCHEMA)
+
+
+def _block_mates(vectors: DataFrame, k: int, block_size: int, seed: int) -> DataFrame:
+    """The best of each word's block in each of several random orders."""
 
     @F.pandas_udf("array<bigint>")
     def signatures(batch: pd.Series) -> pd.Series:
         matrix = np.stack(batch.to_numpy())
-        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], orderings * _SIGNATURE_BITS))
-        sides = (matrix @ planes > 0).reshape(len(matrix), orderings, _SIGNATURE_BITS)
+        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], _ORDERS_PER_ROUND * _SIGNATURE_BITS))
+        sides = (matrix @ planes > 0).reshape(len(matrix), _ORDERS_PER_ROUND, _SIGNATURE_BITS)
         return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
 
-    def nearest_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        words, matrix = block["word"].to_numpy(), np.stack(block["vector"].to_numpy())
-        attested = np.flatnonzero(block["is_attested"])
-        cosines = matrix @ matrix[attested].T
-        # One more than k, because an attested word finds itself too.
-        best = np.argpartition(-cosines, min(k, len(attested) - 1), axis=1)[:, : k + 1]
-        own, other = np.repeat(np.arange(len(words)), best.shape[1]), best.ravel()
-        found = {"word": words[own], "similar_word": words[attested[other]], "similarity": cosines[own, other]}
-        return pd.DataFrame(found)
-
-    signed = Snapshot(vectors.withColumn("signatures", signatures("vector"))).rows
+    signed, compare = Snapshot(vectors.withColumn("signatures", signatures("vector"))).rows, _comparer(k)
     placed = signed.select(*vectors.columns, F.posexplode("signatures").alias("ordering", "signature"))
-    candidates = (
+    return (
         number_rows(placed, ["ordering", "signature", "word"], "position")
         .select(*vectors.columns, "ordering", F.ceil(F.col("position") / block_size).alias("block"))
         .groupBy("ordering", "block")
-        .applyInPandas(nearest_in_block, "word string, similar_word string, similarity double")
-        .where(F.col("word") != F.col("similar_word"))
-        .groupBy("word", "similar_word")
-        .agg(F.round(F.max("similarity"), _SIMILARITY_DECIMALS).alias("similarity"))
+        .applyInPandas(lambda block: compare(block, block), _PAIR_SCHEMA)
     )
-    return top_k_per_group(candidates, "word", [F.desc("similarity"), "similar_word"], k)
+
+
+def _comparer(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function for tasks that pairs each word with its nearest candidates, itself included if it is one."""
+
+    def compare(words: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        cosines = np.stack(words["vector"].to_numpy()) @ np.stack(candidates["vector"].to_numpy()).T
+        best = np.argpartition(-cosines, min(k, len(candidates) - 1), axis=1)[:, : k + 1]
+        own, other = np.repeat(np.arange(len(words)), best.shape[1]), best.ravel()
+        pairs = {"word": words["word"].to_numpy()[own], "similar_word": candidates["word"].to_numpy()[other]}
+        return pd.DataFrame(pairs | {"similarity": cosines[own, other]})
+
+    return compare
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.where(F.col("word") != F.col("similar_word")).groupBy("word", "similar_word")
+    rounded = distinct.agg(F.round(F.max("similarity"), _SIMILARITY_DECIMALS).alias("similarity"))
+    return top_k_per_group(rounded, "word", [F.desc("similarity"), "similar_word"], k)
 
 
 def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
     """`word`, `context` and their positive `weight`, with the words that have very many contexts.
 
-    The weight is the mutual information times ln(meetings). Single meetings are mostly noise, so
-    they count only for a word that has nothing better.
+    The weight is a smooth form of the positive mutual information, times ln(1 + meetings). Every meeting
+    counts, but single ones and those that chance explains count little.
     """
     first, second, meetings = F.col("first_word"), F.col("second_word"), F.col("meetings")
     unordered = Snapshot(
@@ -95,23 +126,18 @@ def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
     )
     directions = one_row_each({"word": first, "context": second}, {"word": second, "context": first})
     pairs = unordered.rows.select(directions, meetings)
-    margins = Snapshot(
-        pairs.groupBy("word").agg(
-            F.sum(meetings).alias("margin"), F.max(meetings).alias("most"), F.count("*").alias("pairs")
-        )
-    ).rows
+    margins = Snapshot(pairs.groupBy("word").agg(F.sum(meetings).alias("margin"), F.count("*").alias("pairs"))).rows
     hot = HotKeys.from_counts(margins, "word", F.col("pairs"), 2 * unordered.count)
-    telling = hot.join(pairs, margins, "word").where((meetings > 1) | (F.col("most") == 1))
-    measured = hot.join(telling, margins.select("word", "margin").toDF("context", "context_margin"), "context")
-    lift = meetings / F.col("margin") / F.col("context_margin") * (2 * unordered.metrics["meetings"])
-    weight = F.log(lift) * F.log(F.greatest(meetings, F.lit(2)))
-    columns = ["word", (meetings > 1).alias("is_attested"), "context", weight.alias("weight")]
-    return Snapshot(measured.where(lift > 1).select(columns)).rows, hot
+    contexts = margins.select("word", "margin").toDF("context", "context_margin")
+    measured = hot.join(hot.join(pairs, margins, "word"), contexts, "context")
+    by_chance = F.col("margin") / (2 * unordered.metrics["meetings"]) * F.col("context_margin")
+    weight = F.log1p(F.pow(meetings / (by_chance + _DOUBTED_MEETINGS), 2)) * F.log1p(meetings)
+    return Snapshot(measured.select("word", "context", weight.alias("weight"))).rows, hot
 
 
 def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
     """Sum each word's weighted context vectors. Taking off the mean keeps all words from converging."""
-    summed = contexts.groupBy("word", "is_attested").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
+    summed = contexts.groupBy("word").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
     stored = Snapshot(_normalized(summed), sums=weighted_sum("vector", "1", dimensions))
     mean = F.lit([axis_sum / max(stored.count, 1) for axis_sum in stored.metrics["sums"]])
     return _normalized(stored.rows.withColumn("vector", F.zip_with("vector", mean, lambda own, common: own - common)))

@@ -1,7 +1,9 @@
 """The models find planted structure and do well on held-out data."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -56,6 +58,14 @@ def test_files_without_evidence_get_the_commonest_training_topic(spark, as_if_la
     assert_rows(predicted, zip(texts, ["sea", "farm", "farm", "sea", "farm", "farm"]))
 
 
+def test_short_files_are_weighted_by_length_like_long_ones(spark):
+    texts = {"1": "both " * 50, "2": "sail", "3": "both", "4": "barn", "5": "both", "asked": "both"}
+    known = labels(spark, "file_name", [(name, "sea" if name < "3" else "farm", False) for name in "12345"])
+    for half_weight_words, topic in [(1000, "sea"), (1, "farm")]:
+        predicted = classify_files(spark.createDataFrame(texts.items(), LINES), known, half_weight_words)
+        assert ("asked", topic) in predicted.collect()
+
+
 def test_fields_spread_along_links_in_both_directions(spark, as_if_large):
     links = [("a", "b"), ("c", "b"), ("c", "d"), ("e", "d"), ("p", "q"), ("q", "r"), ("x", "y")]
     known = [("a", "optics", False), ("p", "cells", False), ("q", "cells", False), ("e", "cells", True)]
@@ -104,6 +114,7 @@ def test_topics_recover_planted_themes(spark, as_if_large, seed):
 def test_discovered_topics_agree_with_the_hand_made_ones(spark, medium_data):
     mixes = models.corpus_topics(spark, medium_data).where("kind = 'file'").orderBy("weight").collect()
     main_topic = {row.item: row.topic for row in mixes}
+    assert len(main_topic) == load_table(spark, medium_data, "corpus_lines").select("file_name").distinct().count()
     labelled = load_table(spark, medium_data, "file_topics").dropna().collect()
     cells = Counter((main_topic[row.file_name], row.topic) for row in labelled if row.file_name in main_topic)
     agreeing = sum(max(n for (found, _), n in cells.items() if found == topic) for topic in range(8))
@@ -116,25 +127,45 @@ def test_similar_words_share_a_theme(spark, as_if_large):
     assert all(row.word != row.similar_word and theme_of(row.word) == theme_of(row.similar_word) for row in found)
 
 
-def test_a_word_seen_once_gets_neighbours_but_is_nobody_elses(spark):
-    lines = themed_lines(spark).union(spark.createDataFrame([("extra", "sea-1 sea-2 once sea-3 sea-4")], LINES))
-    found = nearest_words(word_vectors(lines)).collect()
+def test_a_word_seen_once_gets_neighbours_and_can_be_one(spark):
+    extra = [("extra", f"sea-1 sea-2 {word} sea-3 sea-4") for word in ("once", "sea-rare")]
+    found = nearest_words(word_vectors(themed_lines(spark).union(spark.createDataFrame(extra, LINES)))).collect()
     assert [theme_of(row.similar_word) for row in found if row.word == "once"] == ["sea"] * 5
-    assert all(row.similar_word != "once" for row in found)
+    assert ("sea-rare", 1, "once") in [row[:3] for row in found]
+
 
+def test_a_corpus_without_a_repeated_pair_has_similar_words(spark):
+    found = nearest_words(word_vectors(spark.createDataFrame([("f", "a b c"), ("f", "d e"), ("f", "alone")], LINES)))
+    assert Counter(row.word for row in found.collect()) == dict.fromkeys("abcde", 4)
 
-@pytest.mark.parametrize("block_size, min_recall", [(600, 1.0), (64, 0.85)])
-def test_nearest_words_against_brute_force(spark, block_size, min_recall):
+
+@pytest.mark.parametrize("size, block_size, min_recall", [(600, 600, 1.0), (600, 64, 0.9), (6000, 64, 0.9)])
+def test_nearest_words_against_brute_force(spark, size, block_size, min_recall):
     rng = np.random.default_rng(2)
-    matrix = np.repeat(rng.normal(size=(30, 16)), 20, axis=0) + 0.5 * rng.normal(size=(600, 16))
+    matrix = np.repeat(rng.normal(size=(30, 16)), size // 30, axis=0) + 0.5 * rng.normal(size=(size, 16))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    truth = {(str(i), str(j)) for i, order in enumerate(np.argsort(-matrix @ matrix.T)) for j in order[1:6]}
-    vectors = spark.createDataFrame(zip(map(str, range(600)), matrix.tolist()), "word string, vector array<double>")
-    nearest = nearest_words(vectors.withColumn("is_attested", F.lit(True)), block_size=block_size)
-    found = {(row.word, row.similar_word) for row in nearest.collect()}
+    truth = {(str(i), str(j)) for i, own in enumerate(matrix) for j in np.argpartition(-matrix @ own, 6)[:6] if i != j}
+    vectors = spark.createDataFrame(zip(map(str, range(size)), matrix.tolist()), "word string, vector array<double>")
+    found = {(row.word, row.similar_word) for row in nearest_words(vectors, block_size=block_size).collect()}
     assert len(found & truth) >= min_recall * len(truth)
 
 
+def test_recommendations_equal_a_ranking_on_all_rules(spark, as_if_large):
+    rng = random.Random(6)
+    links = {(f"p{n}", f"r{int(60 * rng.random() ** 2)}") for n in range(300) for _ in range(1 + n % 6)}
+    links |= {(f"p{n}", "hub") for n in range(0, 300, 2)} | {("loner", "obscure")}
+    cites, citers = Graph(links).cites, Counter(cited for _, cited in links)
+    together = Counter(pair for references in cites.values() for pair in permutations(references, 2))
+    confidence = {(a, b): n / (citers[a] + 5) for (a, b), n in together.items() if n > 1}
+    expected = []
+    for patent in {citing for citing, _ in links}:
+        missing = citers.keys() - cites[patent]
+        scores = [1 - math.prod(1 - confidence.get((own, other), 0) for own in cites[patent]) for other in missing]
+        expected += [(patent, place, float(score)) for place, score in enumerate(sorted(scores, reverse=True)[:2], 1)]
+    found = recommend_citations(CitationGraph(spark.createDataFrame(list(links), EDGE_SCHEMA)), k=2)
+    assert_rows(found.select("patent", "place", "score"), expected, tolerance=1e-6)
+
+
 def test_recommendations_find_held_out_citations_better_than_popularity(spark, medium_data):
     links = distinct_links(load_table(spark, medium_data, "patent_citations"))
     is_held_out = F.pmod(F.xxhash64("citing", "cited"), F.lit(10)) == 0
