@@ -100,8 +100,7 @@ def _taken_apart(records: DataFrame) -> DataFrame:
 
 def _payload_location(spark: SparkSession, folder: str) -> str:
     """The full URI, because the catalog would place a relative path inside the warehouse."""
-    file_system, location = paths.resolve(spark, paths.join(folder, _PAYLOADS))
-    return file_system.makeQualified(location).toString()
+    return paths.qualified(spark, paths.join(folder, _PAYLOADS))
 
 
 @contextmanager

@@ -59,15 +59,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in the training sequences, with the CRC-32 of its token ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` with their places in sequences of 1,024 tokens, their `ids` and the CRC-32 of those."""
     pieces = pack_documents(docs, TokenizerFile.load(PACKING_TOKENIZER), END_ID)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `packing_layout` of all documents in sequences of 1,024 tokens."""
-    return packing_layout(load(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, without the tokens themselves."""
+    return packed_pieces(load(spark, data_dir, "documents")).drop("ids")
 
 
 ARCHIVED_PAGES_SQL = """
@@ -187,7 +189,8 @@ def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None =
 
 EXACT_COPY_GROUPS_SQL = r"""
 WITH hashed AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
+    FROM documents
 )
 SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
     row_number() OVER (same ORDER BY doc_id) = 1 AS kept, text_sha256
