@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out every row, repeats included, in sequences of 1,024 tokens. A null text is just its end token."""
-    return reports.packing_layout(docs)
+    return reports.packed_pieces(docs)
 
 
 STAGES = [
@@ -72,7 +72,7 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    parser.add_argument("output", help="a new folder for the pieces, with their tokens and places")
     arguments = parser.parse_args()
     spark = build_session("corpus pipeline")
     paths.require_new(spark, arguments.output)
