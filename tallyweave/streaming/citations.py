@@ -1,10 +1,15 @@
 """Streams of raw citation lines and of citation events."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyweave.functions.columns import one_row_each
-from tallyweave.operators.citations import citation_counts
 from tallyweave.operators.ordering import number_within
 from tallyweave.operators.skew import HotKeys
 from tallyweave.sources.dataset import EDGE_SCHEMA, SCHEMAS
@@ -16,6 +21,8 @@ from tallyweave.streaming.base import StreamJob
 LATE_AFTER_HOURS = 168
 MILESTONES = tuple(10**power for power in range(19))
 
+_ARRIVAL = ("arrived_at", "event_id")
+
 
 class CitationIngestStream(StreamJob):
     """Append each arriving raw line exactly once: to the edge table or, if malformed, to a quarantine."""
@@ -33,13 +40,18 @@ class CitationIngestStream(StreamJob):
 class FeedStream(StreamJob):
     """A job over citation events that takes each `event_id` once.
 
-    An event may be delivered again after any time, so ids are remembered without a watermark.
+    An event may be delivered again after any time, so ids are remembered without a watermark. Copies
+    that are read together are dropped before the shuffle, so that a flood of them does not meet in one task.
     """
 
     is_stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["event_id"])
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+        return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(["event_id"])
 
 
 class CitationCountStream(FeedStream):
@@ -98,34 +110,18 @@ class WeeklyCitationStream(FeedStream):
         self.quarantine.append(batch, rows.where(~is_usable))
 
 
-class RunningCountStream(FeedStream):
-    """A job that needs each patent's count from just before the batch."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.counts = self._table("counts", "cited string, num_citations bigint", summed_by("cited"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream.where(F.col("cited").isNotNull()).select("event_id", "cited", "arrived_at"))
-
-    def _advance_counts(self, events: DataFrame, batch: int) -> DataFrame:
-        """Store the batch's counts. Return each `cited` in it with its count `before` and `after`."""
-        added = Snapshot(citation_counts(events)).rows
-        self.counts.append(batch, added)
-        earlier = self.counts.read(before=batch).join(added, "cited", "semi").toDF("cited", "before")
-        changes = added.join(earlier, "cited", "left").fillna({"before": 0})
-        return changes.select("cited", "before", (F.col("before") + F.col("num_citations")).alias("after"))
-
-
-class CitationHistogramStream(RunningCountStream):
+class CitationHistogramStream(FeedStream):
     """Keep the citation histogram live by moving newly cited patents from their old bucket to their new."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.result = self._table("histogram", "num_citations bigint, frequency bigint")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _count_changes(super().prepare(stream.where(F.col("cited").isNotNull()).select("event_id", "cited")))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        moves = self._advance_counts(rows, batch).select(
+        moves = rows.select(
             one_row_each(
                 {"num_citations": F.col("before"), "frequency": F.lit(-1)},
                 {"num_citations": F.col("after"), "frequency": F.lit(1)},
@@ -135,22 +131,59 @@ class CitationHistogramStream(RunningCountStream):
         self.result.replace(batch, buckets.where(F.col("frequency") > 0))
 
 
-class CitationMilestoneStream(RunningCountStream):
+class CitationMilestoneStream(FeedStream):
     """Append one alert when a patent gets its first, tenth, hundredth and so on citation.
 
-    Batches must come in order of `arrived_at` and `event_id`; within a batch any order will do.
+    Batches must come in order of `arrived_at` and `event_id`; within a batch any order will do. A new
+    event from before the end of an earlier batch fails the stream, since the alerts would be wrong.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.result = self._table("alerts", "cited string, milestone bigint, event_id bigint")
+        self._latest = self._table("latest_event", "arrived_at timestamp_ntz, event_id bigint")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The new events, and without an `event_id` the changes that they make to the counts."""
+        events = super().prepare(stream.where(F.col("cited").isNotNull()).select("cited", *_ARRIVAL))
+        return events.unionByName(_count_changes(events), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         before, after = F.col("before"), F.col("after")
+        events = rows.where(F.col("event_id").isNotNull()).select("cited", *_ARRIVAL)
+        self._require_in_order(events, batch)
         passes_one = F.exists(F.lit(list(MILESTONES)), lambda milestone: milestone.between(before + 1, after))
-        passing = self._advance_counts(rows, batch).where(passes_one)
-        hot = HotKeys.detect(rows, "cited")
-        events = Snapshot(hot.join(rows, passing, "cited")).rows
-        numbered = number_within(events, "cited", ["arrived_at", "event_id"], "number", hot)
+        hot = HotKeys.detect(events, "cited")
+        passing = Snapshot(hot.join(events, rows.where(passes_one).select("cited", before), "cited")).rows
+        numbered = number_within(passing, "cited", _ARRIVAL, "number", hot)
         alerts = numbered.withColumn("milestone", before + F.col("number")).where(F.col("milestone").isin(*MILESTONES))
         self.result.append(batch, alerts)
+
+    def _require_in_order(self, events: DataFrame, batch: int) -> None:
+        earlier = self._latest.read(before=batch)
+        latest, first = earlier.first(), events.select(*_ARRIVAL).orderBy(*_ARRIVAL).first()
+        if latest and first and first < latest:
+            raise ValueError(f"event {first.event_id} is out of order: it arrived before event {latest.event_id}")
+        self._latest.replace(batch, earlier.union(events.select(*_ARRIVAL)).orderBy(*map(F.desc, _ARRIVAL)).limit(1))
+
+
+def _count_changes(events: DataFrame) -> DataFrame:
+    """For each `cited` in a batch of a stream, its count `before` and `after`.
+
+    The counts live in the state store, so a batch touches only its own patents. Events are counted
+    before the shuffle, which leaves a hub few rows.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch["cited"].value_counts().flatten(), ["cited", "added"])
+
+    def advance(key: tuple[str], tallies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (before,) = state.getOption or (0,)
+        after = before + sum(int(tally["added"].sum()) for tally in tallies)
+        state.update((after,))
+        yield pd.DataFrame({"cited": key, "before": before, "after": after})
+
+    by_patent = events.mapInArrow(tally, "cited string, added bigint").groupBy("cited")
+    changes = "cited string, before bigint, after bigint"
+    return by_patent.applyInPandasWithState(advance, changes, "count bigint", "append", GroupStateTimeout.NoTimeout)

@@ -107,6 +107,29 @@ def test_each_milestone_raises_one_alert(run, as_if_large):
     assert_rows(job.result.read(), [("a", 1, 1), ("a", 10, 18), ("", 1, 21), ("b", 1, 23)])
 
 
+def catch_up_on(spark, new_job, folder, events):
+    spark.createDataFrame(events, SCHEMAS["citation_feed"]).write.mode("append").parquet(str(folder / "inbox"))
+    job = new_job(spark, str(folder / "job"))
+    query = job.start(stream_rows(spark, str(folder / "inbox"), SCHEMAS["citation_feed"]), True, partitions=2)
+    query.awaitTermination()
+    return job, query.lastProgress["stateOperators"]
+
+
+def test_a_batch_touches_only_its_own_counts_and_few_copies_of_an_event(spark, tmp_path):
+    catch_up_on(spark, citations.CitationHistogramStream, tmp_path, [event(n, str(n)) for n in range(100)])
+    job, states = catch_up_on(spark, citations.CitationHistogramStream, tmp_path, [event(100, "7")] * 5000)
+    counts, seen_events = states
+    assert (counts["numRowsTotal"], counts["numRowsUpdated"]) == (100, 1)
+    assert seen_events["customMetrics"]["numDroppedDuplicateRows"] < 500
+    assert_rows(job.result.read(), [(1, 99), (2, 1)])
+
+
+def test_a_batch_out_of_order_fails_the_milestones(spark, tmp_path):
+    catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, [event(5, "a")])
+    with pytest.raises(StreamingQueryException, match="event 4 is out of order"):
+        catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, [event(4, "a"), event(6, "a")])
+
+
 def test_closest_stars(run):
     batches = [["B\x015", "C\x019"], ["B\x015", "junk"], ["\\N\x015", "D\x017"]]
     job = run(partial(ClosestStarsStream, k=3), None, batches)
