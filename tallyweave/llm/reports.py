@@ -208,5 +208,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_plan(load(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        toxicity_scores,
+        packed_documents,
+        archived_pages,
+        language_model_scores,
+        nearest_embeddings,
+        close_copy_groups,
+        repeated_passages,
+        token_counts,
+        exact_copy_groups,
+        source_mix,
+    )
+}
+
+
 def _held_out_of_toxicity() -> Column:
     return in_fold(3, 1)

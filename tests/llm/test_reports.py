@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tallyweave.llm import reports
+from tallyweave.llm.__main__ import main
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, edited, prose
 
@@ -35,6 +36,13 @@ def test_report_matches_its_sql(spark, small_data, name):
         assert_rows(found, expected.fetchall())
 
 
+@pytest.mark.parametrize("name", ["packed_documents", "repeated_passages", "token_counts", "source_mix"])
+def test_command_line_writes_a_report_on_every_document(spark, small_data, tmp_path, name):
+    main([name, small_data, str(tmp_path / "out")], spark)
+    written = spark.read.parquet(str(tmp_path / "out")).select("doc_id").distinct()
+    assert_rows(written, reports.load(spark, small_data, "documents").select("doc_id").collect())
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # "Snarfling" is a made-up insult.
     clean = [(n, prose(n, 100, 400), "ab"[n % 2]) for n in range(100, 400)]
