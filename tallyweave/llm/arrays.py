@@ -9,6 +9,9 @@ import pyarrow as pa
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 1 << 20
 
+# Work that needs several numbers for every byte goes through a longer text in portions of this size.
+PORTION_BYTES = SLICE_BYTES + SLICE_BYTES // 16
+
 _COMBINED_BYTES = 16 << 20
 _OUTPUT_ROWS = 1 << 16
 

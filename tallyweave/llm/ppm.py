@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import combined, distinct, flat_bytes, numbers, owners_of, slices
+from tallyweave.llm.arrays import PORTION_BYTES, combined, distinct, flat_bytes, numbers, owners_of, slices
 from tallyweave.llm.columns import text_or_empty
 from tallyweave.llm.summing import BROADCAST_BYTES, Items, sums_per_document
 from tallyweave.storage.scratch import Snapshot
@@ -46,9 +46,8 @@ def ppm_scores(
     coded = _probabilities(leaves.rows, order).select("key", "occurrences", F.log10("probability").alias("score"))
     code_lengths = leaves.advance(coded).rows
 
-    def split(texts: pa.Array) -> Items:
-        keys, owners = _keys(texts, order)
-        return Items(pa.array(keys), np.arange(len(keys)), owners)
+    def split(texts: pa.Array) -> Iterator[Items]:
+        return (Items(pa.array(keys), np.arange(len(keys)), owners) for keys, owners in _keys(texts, order))
 
     return sums_per_document(docs, split, code_lengths, ["score"], broadcast_bytes)
 
@@ -60,8 +59,9 @@ def _counts(docs: DataFrame, is_training: Column, order: int) -> DataFrame:
         for batch in slices(batches, "text"):
             (is_trained_on,) = numbers(batch, "is_training")
             for side in (False, True):
-                keys, counts = distinct(_keys(batch["text"].filter(is_trained_on == side), order)[0])
-                yield pa.record_batch([keys, counts, counts * side], ["key", "occurrences", "count"])
+                for portion, _ in _keys(batch["text"].filter(is_trained_on == side), order):
+                    keys, counts = distinct(portion)
+                    yield pa.record_batch([keys, counts, counts * side], ["key", "occurrences", "count"])
 
     texts = docs.select(text_or_empty().alias("text"), is_training.eqNullSafe(True).alias("is_training"))
     schema = "key bigint, occurrences bigint, count bigint"
@@ -105,15 +105,17 @@ def _summed(counts: DataFrame, key: Column) -> DataFrame:
     return counts.groupBy(key.alias("key")).agg(*(F.sum(name).alias(name) for name in ("occurrences", "count")))
 
 
-def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of each byte and of each end of `texts`, and the number of its text."""
+def _keys(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The key of each byte and of each end of `texts`, and the number of its text, in portions of bounded size."""
     data, offsets = flat_bytes(texts)
-    symbols = np.insert(data.astype(np.int64), offsets[1:], _BOUNDARY)
-    owners = owners_of(np.diff(offsets) + 1)
-    starts = offsets[:-1] + np.arange(len(texts))
-    keys, earlier = symbols.copy(), symbols
-    for distance in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[starts] = _BOUNDARY
-        keys |= earlier << distance * _SYMBOL_BITS
-    return keys, owners
+    symbols = np.insert(data.astype(np.int16), offsets[1:], _BOUNDARY)
+    for start in range(0, len(symbols), PORTION_BYTES):
+        lead = min(start, order)
+        earlier = symbols[start - lead : start + PORTION_BYTES].astype(np.int64)
+        borders = offsets + np.arange(len(offsets)) - (start - lead)
+        keys = earlier.copy()
+        for distance in range(1, order + 1):
+            earlier = np.roll(earlier, 1)
+            earlier[borders[(borders >= 0) & (borders < len(keys))]] = _BOUNDARY
+            keys |= earlier << distance * _SYMBOL_BITS
+        yield keys[lead:], owners_of(np.diff(borders.clip(lead, len(keys))))

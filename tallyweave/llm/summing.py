@@ -1,6 +1,6 @@
 """Adding up, for each document, the values that a table of any size gives to the items in its text."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
-from tallyweave.llm.arrays import mix, numbers, slices
+from tallyweave.llm.arrays import mix, numbers, offsets_of, slices
 from tallyweave.llm.columns import row_key, text_or_empty
 from tallyweave.llm.words import StringHashes
 from tallyweave.storage.scratch import Snapshot
@@ -31,7 +31,8 @@ class Items(NamedTuple):
     owners: np.ndarray
 
 
-Splitter = Callable[[pa.Array], Items]
+# Gives the items of a batch of texts in order, in one portion or several.
+Splitter = Callable[[pa.Array], Iterable[Items]]
 
 
 def sums_per_document(
@@ -48,12 +49,14 @@ def sums_per_document(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             keys, index, columns = common.value
-            items = split(batch["text"])
-            rows = _rows_of(items.keys, keys, index)[items.codes]
-            sums = [np.bincount(items.owners, column[rows], len(batch)).astype(float) for column in columns]
-            rare = np.flatnonzero(rows < 0)
-            offsets = np.searchsorted(items.owners[rare], np.arange(len(batch) + 1)).astype(np.int32)
-            rare_keys = pa.ListArray.from_arrays(offsets, items.keys.take(items.codes[rare]))
+            sums, rare, num_rare = np.zeros((len(values), len(batch))), [], 0
+            for items in split(batch["text"]):
+                rows = _rows_of(items.keys, keys, index)[items.codes]
+                sums += [np.bincount(items.owners, column[rows], len(batch)) for column in columns]
+                missed = np.flatnonzero(rows < 0)
+                rare.append(items.keys.take(items.codes[missed]))
+                num_rare += np.bincount(items.owners[missed], minlength=len(batch))
+            rare_keys = pa.ListArray.from_arrays(offsets_of(num_rare), pa.concat_arrays(rare))
             yield pa.record_batch([*batch.columns[:2], rare_keys, *sums], ["doc_id", "row_tag", "rare", *values])
 
     key_type, value_types = dict(table.dtypes)["key"], ", ".join(f"{name} double" for name in values)

@@ -49,7 +49,8 @@ def unigram_scores(docs: DataFrame, is_training: Column, broadcast_bytes: int =
         "n_known": (count > 0).cast("double"),
         "base_score": F.log10((count + 1) / (tokens + distinct + 1)),
     }
-    sums = sums_per_document(docs, _tokens, vocabulary.rows.withColumns(values), list(values), broadcast_bytes)
+    table = vocabulary.rows.withColumns(values)
+    sums = sums_per_document(docs, lambda texts: [_tokens(texts)], table, list(values), broadcast_bytes)
     whole_numbers = [F.col(name).cast("long") for name in ("n_tokens", "n_known")]
     train_tokens = F.lit(tokens).cast("long").alias("train_tokens")
     return sums.select("doc_id", "row_tag", "copies", *whole_numbers, train_tokens, "base_score")
