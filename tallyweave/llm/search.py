@@ -94,9 +94,9 @@ class _Cells:
                     columns = [query_ids[found.query_rows], data_ids[found.data_rows], found.scores]
                     yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
-        visits = Snapshot(self._visits(queries, at_home)).rows
+        visits = self._visits(queries, at_home)
         # One row per cell, which `max_cells` bounds.
-        sizes = F.broadcast(visits.groupBy("cell", "cell_size").agg(F.count("*").alias("visitors")))
+        sizes = F.broadcast(Snapshot(visits.groupBy("cell", "cell_size").agg(F.count("*").alias("visitors"))).rows)
         visiting = visits.join(sizes, ["cell", "cell_size"]).withColumn("is_query", F.lit(True))
         visited = self._data.drop("distance").join(sizes, "cell").withColumn("is_query", F.lit(False))
         left, right = tiles(visiting, visited, "visitors", "cell_size", (self._block_rows, self._block_rows))
