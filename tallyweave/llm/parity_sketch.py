@@ -55,15 +55,17 @@ class Similarity:
     """Texts are similar if the Jaccard index of their sets of `shingle_words`-word shingles reaches `threshold`.
 
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer words has them all as
-    its one shingle. A text without words has none, and is similar to nothing.
+    its one shingle. A text without words has none, and is similar to nothing. The threshold is kept as
+    a fraction, so that a pair that meets it exactly is similar.
     """
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = 0.8
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not isinstance(self.threshold, Fraction) or not 0 < self.threshold <= 1:
-            raise ValueError("shingles need at least one word, and the threshold must be a Fraction in (0, 1]")
+        object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator())
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("shingles need at least one word, and the threshold must be in (0, 1]")
 
     def max_difference(self, size_sum):
         """The largest symmetric difference of two similar sets whose sizes add up to `size_sum`."""
