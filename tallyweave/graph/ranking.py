@@ -1,61 +1,50 @@
 """Importance scores for patents."""
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
 from tallyweave.graph.links import CitationGraph
 from tallyweave.graph.messages import Routes
-from tallyweave.operators.skew import HotKeys, partitions_for
 from tallyweave.session import temporary_settings
 from tallyweave.storage.scratch import Snapshot
 
 # HITS values are scaled down once their sum passes this, which leaves ample room for another step.
 _RESCALE_ABOVE = 1e100
 
-# The steps of PageRank between two stored states double from the first number to the second.
-_FIRST_STEPS, _MOST_STEPS = 3, 16
 
-
-def pagerank(graph: CitationGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(
+    graph: CitationGraph, damping: float = 0.85, tolerance: float = 1e-9, block_links: int = 250_000
+) -> DataFrame:
     """Each patent's PageRank `score`. Patents that cite nothing share their score among all.
 
     That even sharing only rescales the solution, so it is left to the final normalization. Every
-    patent starts with one unit and passes on `damping` of whatever it newly receives. A patent that
-    receives nothing in one step never does again, so its links are dropped. Citations mostly point back
-    in time, so the live links soon are few, and ever more steps run between two stored states.
+    patent starts with one unit and passes on `damping` of whatever it newly receives. After each round
+    only the links of receivers stay live. Citations mostly point back in time, so those soon are few.
+    Tasks take `block_links` links at a time, and run as many steps as stay inside such a block.
 
     It ends when all that is still to be passed on cannot add `tolerance` times its score to any patent.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
-    spark, hubs = graph.links.sparkSession, graph.citing_hubs
-    one = F.lit(1.0)
-    start = graph.degrees.select("patent", one.alias("score"), one.alias("fresh"), "refs")
-    edges, live, num_edges = graph.links.toDF("src", "dst"), start, graph.num_links
-    rounds, kept, steps = [start], None, _FIRST_STEPS
-    while True:
-        # The steps differ little and are many, so planning each of them anew would take longer than running it.
-        settings = {"adaptive.enabled": "false", "shuffle.partitions": str(partitions_for(spark, num_edges))}
-        with temporary_settings(spark, {f"spark.sql.{name}": value for name, value in settings.items()}):
-            is_live = (F.col("fresh") > 0) & (F.col("refs") > 0)
-            received = Snapshot(
-                _passed_on(live, edges, hubs, damping, steps),
-                fresh=total(F.when(is_live, F.col("fresh"))),
-                edges=total(F.when(is_live, F.col("refs"))),
-            )
-        rounds.append(received.rows)
-        if received.metrics["fresh"] * damping / (1 - damping) <= tolerance:
-            break
-        live, steps = received.rows.where(is_live), min(2 * steps, _MOST_STEPS)
-        if received.metrics["edges"] <= num_edges / 2:
-            from_live = hubs.join(edges, live.select(F.col("patent").alias("src")), "src", "semi")
-            kept = kept.advance(from_live) if kept else Snapshot(from_live)
-            edges, num_edges = kept.rows, kept.count
-    scores = reduce(DataFrame.unionByName, rounds).groupBy("patent").agg(F.sum("score").alias("score"))
-    return _scaled_to_one(Snapshot(scores, total=total("score")))
+    negligible = tolerance * (1 - damping)
+    senders = graph.degrees.selectExpr("patent AS citing", "refs", "1D AS fresh")
+    links, num_links, live = graph.citing_hubs.join(graph.links, senders, "citing"), graph.num_links, None
+    rounds: list[Snapshot] = []
+    while live is None or live.metrics["pending"] > negligible:
+        blocks = links.coalesce(num_links // block_links + 1)
+        with temporary_settings(links.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_links)}):
+            rounds.append(Snapshot(_passed_on(blocks, damping, negligible)))
+        receivers = rounds[-1].rows.selectExpr("patent AS citing", "fresh")
+        going_on = graph.citing_hubs.join(links.drop("fresh"), receivers, "citing")
+        live = live.advance(going_on) if live else Snapshot(going_on, pending=total(F.col("fresh") / F.col("refs")))
+        links, num_links = live.rows, live.count
+    received = Snapshot.union(rounds).select("patent", "score").union(graph.patents.withColumn("score", F.lit(1.0)))
+    return _scaled_to_one(Snapshot(received.groupBy("patent").agg(F.sum("score").alias("score")), total=total("score")))
 
 
 def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFrame:
@@ -82,20 +71,26 @@ def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFram
     return as_authority.join(_scaled_to_one(hubs).toDF("patent", "hub"), "patent", "full").fillna(0.0)
 
 
-def _passed_on(live: DataFrame, edges: DataFrame, hubs: HotKeys, damping: float, steps: int) -> DataFrame:
-    """Pass on the `fresh` amounts for some steps. A receiver's `score` is all it gets, and `fresh` the last of it.
-
-    Each step sends the starting amounts again on top of the sums so far (Horner's rule), so the steps
-    form one chain of joins. `refs` is null for receivers that were not live.
-    """
-    own = live.selectExpr("patent", "0D AS score", "0D AS fresh", "refs", "fresh AS start")
-    state = live.selectExpr("patent", "0D AS score", "fresh", "refs", "fresh AS start")
-    amounts = [f"try_divide({damping}D * ({amount}), refs)" for amount in ("score + start", "fresh")]
-    sums = [F.sum(name).alias(name) for name in own.columns[1:]]
-    for _ in range(steps):
-        sent = hubs.join(edges, state.selectExpr("patent", *amounts).toDF("src", "score", "fresh"), "src")
-        state = own.union(sent.selectExpr("dst", "score", "fresh", "NULL", "NULL")).groupBy("patent").agg(*sums)
-    return state.drop("start")
+def _passed_on(links: DataFrame, damping: float, negligible: float) -> DataFrame:
+    """Send each citer's `fresh` amount. For every cited `patent`: the `score` it gains, and how much is `fresh`."""
+
+    def push(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = pa.concat_arrays([block["cited"], block["citing"]]).dictionary_encode()
+            (cited, citing), refs = ids.indices.to_numpy().reshape(2, -1), block["refs"].to_numpy()
+            shares, num_cited = damping / refs, cited.max() + 1
+            arrived = np.bincount(cited, shares * block["fresh"].to_numpy())
+            # A receiver whose links all lie in this block can pass its amount on at once.
+            is_local = (citing < num_cited) & (np.bincount(citing)[citing] == refs)
+            cited, citing, shares, score = cited[is_local], citing[is_local], shares[is_local], arrived
+            while (sent := shares * arrived[citing]).sum() > damping * negligible / 2:
+                arrived = np.bincount(cited, sent, num_cited)
+                score = score + arrived
+            fresh = np.where(np.bincount(citing, minlength=num_cited) > 0, arrived, score)
+            yield pa.record_batch([ids.dictionary[:num_cited], score, fresh], ["patent", "score", "fresh"])
+
+    by_patent = links.mapInArrow(push, "patent string, score double, fresh double").groupBy("patent")
+    return by_patent.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
 
 
 def _scaled_to_one(scores: Snapshot) -> DataFrame:

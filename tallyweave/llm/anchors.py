@@ -1,10 +1,11 @@
 """Keys that equal windows of text are sure to share (winnowing: Schleimer, Wilkerson and Aiken, 2003)."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyweave.llm.arrays import mix, runs, spans
+from tallyweave.llm.arrays import PORTION_BYTES, mix, runs, spans
 
 # Ranges of windows are joined only while they start within the same this many bytes of their text.
 MAX_RANGE = 4096
@@ -25,21 +26,28 @@ class KeyedRanges(NamedTuple):
     anchors: np.ndarray
 
 
-def keyed_ranges(data: np.ndarray, offsets: np.ndarray, window: int, reach: int) -> KeyedRanges:
+def keyed_ranges(data: np.ndarray, offsets: np.ndarray, window: int, reach: int) -> Iterator[KeyedRanges]:
     """Give a key to every `window` bytes of the texts in `data`, judging by those bytes alone.
 
     A window's anchor is the one of its first `reach` places whose next bytes hash lowest. Its key is the
     hash of as many bytes from there as fit from every such place. Neighbouring windows mostly share their
     anchor, so a larger reach gives fewer ranges, and a smaller one gives keys that tell more apart.
     """
+    for start in range(0, len(data), PORTION_BYTES):
+        portion = data[start : start + PORTION_BYTES + window - 1]
+        yield _ranges_in(portion, offsets - start, window, reach)
+
+
+def _ranges_in(data: np.ndarray, offsets: np.ndarray, window: int, reach: int) -> KeyedRanges:
+    """The ranges of the windows that lie wholly inside `data`. The `offsets` may lie outside it."""
     key_bytes = window - reach + 1
     word_bytes = min(_WORD_BYTES, key_bytes)
     padded = np.concatenate([data, np.zeros(_WORD_BYTES, np.uint8)])
     words = np.ndarray(len(data), "<u8", padded, strides=(1,)) << 8 * (_WORD_BYTES - word_bytes)
     lowest = _sliding_minimum(mix(words) << 32 | np.arange(len(data), dtype=np.uint64), reach)
 
-    windows_per_text = np.maximum(np.diff(offsets) - window + 1, 0)
-    starts = spans(offsets[:-1], windows_per_text)
+    inside = offsets.clip(0, len(data))
+    starts = spans(inside[:-1], np.maximum(np.diff(inside) - window + 1, 0))
     first, last = runs(lowest[starts])
     first, last = starts[first], starts[last]
     anchors = lowest[first].astype(np.uint32).astype(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.llm.arrays import PORTION_BYTES, combined, distinct, flat_bytes, numbers, owners_of, slices
 from tallyweave.llm.columns import text_or_empty
-from tallyweave.llm.summing import BROADCAST_BYTES, Items, sums_per_document
+from tallyweave.llm.summing import BROADCAST_BYTES, Items, small_batches, sums_per_document
 from tallyweave.storage.scratch import Snapshot
 
 ORDER = 4
@@ -42,7 +42,8 @@ def ppm_scores(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    leaves = Snapshot(_counts(docs, is_training, order))
+    with small_batches(docs):
+        leaves = Snapshot(_counts(docs, is_training, order))
     coded = _probabilities(leaves.rows, order).select("key", "occurrences", F.log10("probability").alias("score"))
     code_lengths = leaves.advance(coded).rows
 

@@ -48,7 +48,9 @@ class RunLengthIndex:
         return len(self._first_rows)
 
     def matching_statistics(self) -> np.ndarray:
-        """For each byte, the length of the longest string that starts there and at some other place too.
+        """For each byte, how far the text from there matches that from any other place.
+
+        There are two rows: for the places whose suffixes sort before the byte's own, and for those after.
 
         All strings are streamed backwards through LF at once. Inside a run, the neighbouring rows are
         preceded by the same symbol, so both matches grow by one. At a run's end the match starts over
@@ -58,14 +60,14 @@ class RunLengthIndex:
         rows = np.argsort(-sizes, kind="stable")
         ends = self._offsets[1:][rows]
         above = below = np.zeros(len(rows), np.int64)
-        statistics = np.empty(self._offsets[-1], np.int64)
+        statistics = np.empty((2, self._offsets[-1]), np.int32)
         for step, unfinished in enumerate(np.searchsorted(-sizes[rows], -np.arange(sizes.max())), 1):
             rows = rows[:unfinished]
             run = self._last_rows.searchsorted(rows)
             into_run = rows - self._first_rows[run]
             above = np.where(into_run > 0, above[:unfinished] + 1, self._match_above[run])
             below = np.where(rows < self._last_rows[run], below[:unfinished] + 1, self._match_below[run])
-            statistics[ends[:unfinished] - step] = np.maximum(above, below)
+            statistics[:, ends[:unfinished] - step] = above, below
             rows = self._targets[run] + into_run
         return statistics
 

@@ -5,12 +5,12 @@ keys (see `anchors`). Windows whose key occurs once cannot repeat. The others go
 key's first occurrence, which keeps a copied passage in one piece. Each shard is indexed, its strings are
 streamed against the index, and every place whose match is at least a window long is marked.
 
-A key with too much text for one shard is crowded. Its pieces are merged where they are identical, and
-the rest are keyed again more finely, down to keys of whole windows.
+A key with too much text for one shard is crowded, and is salted over several. Each of those passes one
+copy of every distinct window on to a further round, whose keys are finer, down to keys of whole windows.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
 from tallyweave.llm.anchors import MAX_RANGE, keyed_ranges
-from tallyweave.llm.arrays import SLICE_BYTES, bundles, flat_bytes, groups, numbers, runs, slices
-from tallyweave.llm.columns import HEAVY_ROW, ROW_KEY, digest, row_key, text_or_empty
+from tallyweave.llm.arrays import SLICE_BYTES, bundles, flat_bytes, groups, numbers, runs, slices, spans
+from tallyweave.llm.columns import HEAVY_ROW, ROW_KEY, row_key, text_or_empty
 from tallyweave.llm.run_length_index import RunLengthIndex
 from tallyweave.operators.skew import HotKeys, lookup_join
 from tallyweave.session import shuffle_partitions
@@ -29,7 +29,7 @@ from tallyweave.storage.scratch import Snapshot
 WINDOW_BYTES = 400
 
 # A key is crowded when the text around its occurrences has more bytes than this.
-CROWD_BYTES = 1 << 18
+CROWD_BYTES = 1 << 17
 
 # A shard takes the keys that first occur within 2 ** 11 bytes of one text. A text has under 2 ** 31 bytes.
 _SHARD_SPAN_BITS = 11
@@ -37,9 +37,9 @@ _SHARD_PLACE_BITS = 31 - _SHARD_SPAN_BITS
 
 _PIECES_PER_BATCH = 1024
 
-# A piece is the `content` of a document from the byte `start` on.
-_PIECE_KEY = [*ROW_KEY, "start"]
-_PLACE_SCHEMA = "row_id bigint, row_tag bigint, start bigint"
+# A piece is the `content` of a document from the byte `start` to just before `end`.
+_PIECE_KEY = [*ROW_KEY, "start", "end"]
+_PLACE_SCHEMA = "row_id bigint, row_tag bigint, start bigint, end bigint"
 _RANGE_SCHEMA = f"{_PLACE_SCHEMA}, first bigint, last bigint, key bigint, anchors bigint"
 
 
@@ -54,7 +54,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd_bytes: int
     if window < 1:
         raise ValueError("a window must have at least one byte")
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), text_or_empty().cast("binary").alias("content"))
-    marks = _marks(texts.select(*ROW_KEY, F.lit(0).cast("long").alias("start"), "content"), window, crowd_bytes)
+    whole = texts.selectExpr(*ROW_KEY, "0L AS start", "bigint(length(content)) AS end", "content")
+    marks = _marks(whole, window, crowd_bytes)
     marked = Snapshot(
         marks.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("marks")),
         marks=total(F.size("marks")),
@@ -66,35 +67,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd_bytes: int
 
 def _marks(pieces: DataFrame, window: int, crowd_bytes: int) -> DataFrame:
     """Spans from `start` to `end`, which may overlap, that cover exactly the repeated windows of `pieces`."""
-    marks, sharded = [], []
-    for reach in sorted({max(1, window // 2), max(1, window // 16), 1}, reverse=True):
-        routed = Snapshot(_routed(pieces, window, reach, crowd_bytes), crowded=F.count_if("is_crowded"))
-        sharded.append(routed.rows.where(~F.col("is_crowded")).drop("is_crowded"))
-        if not routed.metrics["crowded"]:
-            break
-        copies, pieces = _merge_identical(routed.rows.where("is_crowded").drop("is_crowded"))
-        marks.append(copies)
-    else:
-        sharded.append(pieces)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in bundles(groups(batches, ["shard"]), SLICE_BYTES):
-            yield _long_matches(shards, window)
-
-    placed = reduce(DataFrame.unionByName, sharded).repartition(shuffle_partitions(pieces.sparkSession), "shard")
-    matched = placed.sortWithinPartitions("shard").mapInArrow(match, f"{_PLACE_SCHEMA}, end bigint")
-    return reduce(DataFrame.union, marks, matched)
+            yield from _matches(shards, window)
+
+    partitions = shuffle_partitions(pieces.sparkSession)
+    rounds: list[Snapshot] = []
+    for reach in chain([max(1, window // 2), max(1, window // 16)], repeat(1)):
+        placed = _routed(pieces, window, reach, crowd_bytes).repartition(partitions, "shard")
+        matched = placed.sortWithinPartitions("shard").mapInArrow(match, f"{_PLACE_SCHEMA}, content binary")
+        rounds.append(Snapshot(matched, passed_on=F.count("content")))
+        if not rounds[-1].metrics["passed_on"]:
+            break
+        pieces = rounds[-1].rows.where(F.col("content").isNotNull())
+    return Snapshot.union(rounds).where(F.col("content").isNull())
 
 
 def _routed(pieces: DataFrame, window: int, reach: int, crowd_bytes: int) -> DataFrame:
     """The parts of `pieces` that may repeat, as pieces with a `shard`. Each window is in at most one."""
-    pieces = pieces.select(*_PIECE_KEY, "content")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "content"):
-            owners, *columns = keyed_ranges(*flat_bytes(batch["content"]), window, reach)
-            places = batch.select(_PIECE_KEY).take(owners)
-            yield pa.record_batch([*places.columns, *columns], [*_PIECE_KEY, "first", "last", "key", "anchors"])
+            for owners, *columns in keyed_ranges(*flat_bytes(batch["content"]), window, reach):
+                places = batch.select(_PIECE_KEY).take(owners)
+                yield pa.record_batch([*places.columns, *columns], [*_PIECE_KEY, "first", "last", "key", "anchors"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "content"):
@@ -102,84 +99,87 @@ def _routed(pieces: DataFrame, window: int, reach: int, crowd_bytes: int) -> Dat
             parts = parts.append_column("owner", batch["parts"].value_parent_indices())
             for some in pa.table(parts).to_batches(_PIECES_PER_BATCH):
                 owners, first, last = numbers(some, "owner", "first", "last")
-                ids, tags, starts = (column[owners] for column in numbers(batch, *_PIECE_KEY))
-                content = [contents[owner][start:end] for owner, start, end in zip(owners, first, last + window)]
-                columns = [ids, tags, starts + first, pa.array(content, pa.binary()), some["shard"], some["is_crowded"]]
-                yield pa.record_batch(columns, [*_PIECE_KEY, "content", "shard", "is_crowded"])
+                cut_out = _places(batch, owners, first, last + window, contents)
+                yield cut_out.append_column("home", some["home"]).append_column("salts", some["salts"])
 
     ranges = Snapshot(pieces.mapInArrow(scan, _RANGE_SCHEMA))
     parts = Snapshot(_parts(ranges, window, crowd_bytes), parts=total(F.size("parts")))
     ranges.discard()
     wanted = lookup_join(pieces, parts.rows, _PIECE_KEY, "inner", parts.metrics["parts"])
-    return wanted.mapInArrow(cut, f"{_PLACE_SCHEMA}, content binary, shard bigint, is_crowded boolean")
+    routed = wanted.mapInArrow(cut, f"{_PLACE_SCHEMA}, content binary, home bigint, salts bigint")
+    salt = F.pmod(F.xxhash64(*_PIECE_KEY, F.spark_partition_id()), "salts")
+    is_crowded = (F.col("salts") > 1).alias("is_crowded")
+    return routed.select(*_PIECE_KEY, "content", F.xxhash64("home", salt).alias("shard"), is_crowded)
 
 
 def _parts(ranges: Snapshot, window: int, crowd_bytes: int) -> DataFrame:
-    """For each piece, the list of its `parts`: runs of windows whose keys recur and go to one shard."""
+    """For each piece, the list of its `parts`: runs of windows whose keys recur, with one `home` and `salts`."""
     place = F.shiftright(F.col("start") + F.col("first"), _SHARD_SPAN_BITS)
     totalled = HotKeys.detect(ranges.rows, "key", ranges.count, HEAVY_ROW).with_totals(
         ranges.rows,
         "key",
         text_bytes=F.sum(F.col("last") - F.col("first") + window),
+        ranges=F.count("*"),
         occurrences=F.sum("anchors"),
         home=F.min(F.shiftleft("row_tag", _SHARD_PLACE_BITS).bitwiseOR(place)),
     )
-    is_crowded = F.col("text_bytes") > crowd_bytes
-    routes = totalled.where(F.col("occurrences") > 1).withColumns(
-        {"is_crowded": is_crowded, "shard": F.when(is_crowded, F.col("key")).otherwise(F.col("home"))}
-    )
+    # Fewer salts than ranges make sure that rounds shrink. Powers of two let neighbouring keys agree.
+    wanted = F.least(F.col("text_bytes") / crowd_bytes, F.col("ranges") / 8)
+    salts = F.pow(2, F.greatest(F.ceil(F.log2(wanted)), F.lit(0))).cast("long")
+    routes = totalled.where(F.col("occurrences") > 1).withColumn("salts", salts)
+
     # Gathering into a set first leaves one list for any number of repeated rows.
-    route = F.struct("first", "last", "shard", "is_crowded")
+    route = F.struct("first", "last", "home", "salts")
     listed = routes.groupBy(*_PIECE_KEY).agg(F.collect_set(route).alias("routes"))
     in_order = Window.partitionBy(*_PIECE_KEY).orderBy("first")
-    destination = F.struct("shard", "is_crowded", F.floor(F.col("first") / MAX_RANGE))
+    destination = F.struct("home", "salts", F.floor(F.col("first") / MAX_RANGE))
     goes_on = (F.lag("last").over(in_order) + 1 == F.col("first")) & (F.lag(destination).over(in_order) == destination)
     return (
         listed.select(*_PIECE_KEY, F.inline("routes"))
         .withColumn("opens", ~goes_on.eqNullSafe(True))
         .withColumn("part", F.count_if("opens").over(in_order))
-        .groupBy(*_PIECE_KEY, "part", "shard", "is_crowded")
+        .groupBy(*_PIECE_KEY, "part", "home", "salts")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .groupBy(*_PIECE_KEY)
         .agg(F.collect_list(route).alias("parts"))
     )
 
 
-def _merge_identical(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Marks over all pieces that have an identical twin, and one piece of each distinct content."""
-    hashed = pieces.withColumn("digest", digest(F.col("content")))
-    merged = Snapshot(
-        hashed.groupBy("digest").agg(F.first(F.struct(*pieces.columns)).alias("piece"), F.count("*").alias("copies")),
-        repeated=F.count_if(F.col("copies") > 1),
-    )
-    repeated = merged.rows.where(F.col("copies") > 1).select("digest", "copies")
-    twins = lookup_join(
-        hashed.select("digest", *_PIECE_KEY, (F.col("start") + F.length("content")).alias("end")),
-        repeated,
-        "digest",
-        "semi",
-        merged.metrics["repeated"],
-        matches="copies",
-    )
-    return twins.drop("digest"), merged.rows.select("piece.*")
-
+def _matches(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """Marks, without `content`, for the windows that occur twice among `pieces`; then the pieces to pass on.
 
-def _long_matches(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Mark the windows that occur twice among `pieces`. Identical pieces are indexed as one, and match in full."""
+    Identical pieces are indexed as one, and match in full.
+    """
     encoded = pieces["content"].dictionary_encode()
     codes, (data, offsets) = encoded.indices.to_numpy(), flat_bytes(encoded.dictionary)
-    matching = np.flatnonzero(RunLengthIndex(data, offsets).matching_statistics() >= window)
-    strings = np.searchsorted(offsets, matching, side="right") - 1
-    first, last = runs(matching - np.arange(len(matching)), strings)
-    strings = strings[first]
-
     _, row_of_string, copies = np.unique(codes, return_index=True, return_counts=True)
+    sizes = np.diff(offsets)
+
+    def covering(is_start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(is_start)
+        strings = np.searchsorted(offsets, starts, side="right") - 1
+        first, last = runs(starts - np.arange(len(starts)), strings)
+        starts -= offsets[strings]
+        return row_of_string[strings[first]], starts[first], starts[last] + window
+
+    matches_earlier, matches_later = RunLengthIndex(data, offsets).matching_statistics() >= window
+    yield _places(pieces, *covering(matches_earlier | matches_later))
     twins = np.flatnonzero(copies[codes] > 1)
-    rows = np.concatenate([row_of_string[strings], twins])
-    begin = np.concatenate([matching[first] - offsets[strings], np.zeros_like(twins)])
-    end = np.concatenate([matching[last] - offsets[strings] + window, np.diff(offsets)[codes[twins]]])
-    ids, tags, starts = (column[rows] for column in numbers(pieces, *_PIECE_KEY))
-    return pa.record_batch([ids, tags, starts + begin, starts + end], [*_PIECE_KEY, "end"])
+    yield _places(pieces, twins, np.zeros_like(twins), sizes[codes[twins]])
+
+    (is_crowded,) = numbers(pieces, "is_crowded")
+    starts_crowded_window = np.repeat(is_crowded[row_of_string], sizes) & (spans(window - sizes, sizes) <= 0)
+    yield _places(pieces, *covering(starts_crowded_window & ~matches_earlier), *numbers(pieces, "content"))
+
+
+def _places(
+    pieces: pa.RecordBatch, rows: np.ndarray, begin: np.ndarray, end: np.ndarray, contents: Sequence[bytes] = ()
+) -> pa.RecordBatch:
+    """Spans inside the given `rows` of `pieces`, placed in their documents, with their part of `contents` if any."""
+    ids, tags, starts = (column[rows] for column in numbers(pieces, *ROW_KEY, "start"))
+    cut_out = [contents[row][first:last] if len(contents) else None for row, first, last in zip(rows, begin, end)]
+    columns = [ids, tags, starts + begin, starts + end, pa.array(cut_out, pa.binary())]
+    return pa.record_batch(columns, [*_PIECE_KEY, "content"])
 
 
 def _remove_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Adding up, for each document, the values that a table of any size gives to the items in its text."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
-from tallyweave.llm.arrays import mix, numbers, offsets_of, slices
+from tallyweave.llm.arrays import SLICE_BYTES, mix, numbers, offsets_of, slices
 from tallyweave.llm.columns import row_key, text_or_empty
 from tallyweave.llm.words import StringHashes
+from tallyweave.session import temporary_settings
 from tallyweave.storage.scratch import Snapshot
 
 # About this many bytes of a table's commonest rows are broadcast.
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 
 # Rows are admitted to the broadcast in classes of frequency, this many for each doubling.
 _CLASSES_PER_DOUBLING = 4
@@ -62,7 +64,9 @@ def sums_per_document(
     key_type, value_types = dict(table.dtypes)["key"], ", ".join(f"{name} double" for name in values)
     schema = f"doc_id bigint, row_tag bigint, rare array<{key_type}>, {value_types}"
     texts = docs.select(F.col("doc_id").cast("long"), row_key()[1], text_or_empty().alias("text"))
-    partial = Snapshot(texts.mapInArrow(look_up, schema)).rows
+    with small_batches(docs):
+        partial = Snapshot(texts.mapInArrow(look_up, schema)).rows
+    common.destroy()
     joined = partial.select("doc_id", "row_tag", F.explode("rare").alias("key")).join(table, "key")
     parts = partial.drop("rare").withColumn("copies", F.lit(1))
     parts = parts.union(joined.select("doc_id", "row_tag", *values, F.lit(0)))
@@ -70,6 +74,11 @@ def sums_per_document(
     return parts.groupBy("doc_id", "row_tag").agg(F.sum("copies").alias("copies"), *sums)
 
 
+def small_batches(docs: DataFrame) -> AbstractContextManager[None]:
+    """For the jobs run inside the block, hand tasks a few slices of text at a time instead of Spark's 64 MB."""
+    return temporary_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)})
+
+
 def _commonest(table: DataFrame, values: Sequence[str], max_bytes: int) -> tuple[pa.Array, pd.Index, list[np.ndarray]]:
     """The keys of the commonest rows, an index of their fingerprints, and their values followed by a zero."""
     frequency_class = F.floor(F.log2("occurrences") * _CLASSES_PER_DOUBLING)

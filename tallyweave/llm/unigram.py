@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import total
 from tallyweave.llm.arrays import combined, numbers, slices
 from tallyweave.llm.columns import text_or_empty
-from tallyweave.llm.summing import BROADCAST_BYTES, Items, sums_per_document
+from tallyweave.llm.summing import BROADCAST_BYTES, Items, small_batches, sums_per_document
 from tallyweave.llm.words import split_words
 from tallyweave.storage.scratch import Snapshot
 
@@ -38,11 +38,9 @@ def unigram_scores(docs: DataFrame, is_training: Column, broadcast_bytes: int =
     schema = "key string, occurrences bigint, count bigint"
     partial = texts.mapInArrow(lambda batches: combined(count_tokens(batches), "key"), schema)
     count = F.col("count")
-    vocabulary = Snapshot(
-        partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"), F.sum(count).alias("count")),
-        tokens=total(count),
-        distinct=F.count_if(count > 0),
-    )
+    summed = partial.groupBy("key").agg(F.sum("occurrences").alias("occurrences"), F.sum(count).alias("count"))
+    with small_batches(docs):
+        vocabulary = Snapshot(summed, tokens=total(count), distinct=F.count_if(count > 0))
     tokens, distinct = vocabulary.metrics["tokens"], vocabulary.metrics["distinct"]
     values = {
         "n_tokens": F.lit(1.0),

@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from tallyweave.llm.anchors import keyed_ranges
+from tallyweave.llm import anchors
 from tallyweave.llm.arrays import flat_bytes
 from tallyweave.llm.run_length_index import RunLengthIndex
 from tallyweave.llm.substring_dedup import remove_repeats
@@ -40,7 +40,7 @@ def test_matching_statistics_equal_brute_force():
             for text in strings
             for start in range(len(text))
         ]
-        assert RunLengthIndex(*flat_bytes(pa.array(strings))).matching_statistics().tolist() == expected
+        assert RunLengthIndex(*flat_bytes(pa.array(strings))).matching_statistics().max(axis=0).tolist() == expected
 
 
 def test_copies_add_few_runs():
@@ -50,11 +50,12 @@ def test_copies_add_few_runs():
 
 
 @pytest.mark.parametrize("window, reach", [(1, 1), (6, 3), (6, 1), (20, 10), (20, 2)])
-def test_every_window_has_one_key_that_its_bytes_decide(window, reach):
+def test_every_window_has_one_key_that_its_bytes_decide(monkeypatch, window, reach):
+    monkeypatch.setattr(anchors, "PORTION_BYTES", 50)
     keys = {}
     for strings in map(random_strings, range(60)):
-        covered = []
-        for owner, first, last, key, _ in zip(*keyed_ranges(*flat_bytes(pa.array(strings)), window, reach)):
+        covered, portions = [], anchors.keyed_ranges(*flat_bytes(pa.array(strings)), window, reach)
+        for owner, first, last, key, _ in (row for ranges in portions for row in zip(*ranges)):
             for start in range(first, last + 1):
                 covered.append((owner, start))
                 assert keys.setdefault(strings[owner][start : start + window], key) == key

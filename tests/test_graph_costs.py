@@ -13,8 +13,8 @@ from tests.brute_force import Graph
 from tests.helpers import assert_rows
 
 
-def check(spark, algorithm, citations):
-    found = algorithm(CitationGraph(spark.createDataFrame(citations, EDGE_SCHEMA)))
+def check(spark, algorithm, citations, **options):
+    found = algorithm(CitationGraph(spark.createDataFrame(citations, EDGE_SCHEMA)), **options)
     assert_rows(found, getattr(Graph(citations), algorithm.__name__)(), tolerance=1e-8)
 
 
@@ -73,5 +73,6 @@ def test_traversals_store_each_patent_once_and_drop_finished_edges(spark, stored
 
 
 def test_pagerank_goes_on_with_the_live_links_alone(spark, stored):
-    check(spark, ranking.pagerank, [("a", "b"), ("b", "a"), *((str(n), str(n // 10)) for n in range(1, 300))])
-    assert stored("dst")[-1] == 2 and len(stored("fresh")) <= 12
+    citations = [("a", "b"), ("b", "a"), ("7", "a"), *((str(n), str(n // d)) for n in range(9, 300) for d in (5, 9))]
+    check(spark, ranking.pagerank, citations, block_links=40)
+    assert stored("fresh")[-1] <= 3 and len(stored("fresh")) <= 8
