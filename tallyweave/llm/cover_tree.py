@@ -1,14 +1,20 @@
 """Cover trees (Beygelzimer, Kakade and Langford, 2006), and exact dual-tree search for the highest inner
 products (Curtin and Ram, 2014). Both work on one block of vectors inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from tallyweave.llm.arrays import owners_of, runs, spans
+from tallyweave.llm.arrays import distinct, runs, spans
 
 # The covering radius shrinks by at least this factor from a node to its children.
 _BASE = 1.3
 
-_PAIRS_PER_STEP = 1 << 13
+# A node of at most this many rows has them all as its children.
+_BUCKET_ROWS = 16
+
+# At most this many sibling nodes of the query tree are scored in one matrix product.
+_SIBLINGS_PER_STEP = 64
 
 # Widens every bound by this share of the product of the norms, so that rounding never prunes a tie.
 _ROUNDING_SLACK = 1e-9
@@ -17,9 +23,9 @@ _ROUNDING_SLACK = 1e-9
 class CoverTree:
     """A tree over the rows of `vectors`. Node 0 is the root, and every row is one leaf.
 
-    A node stands at the row `centre` and covers the rows `order[start:end]`, all within its `radius`. Its
-    children, `num_children` from `first_child` on, are farther apart than the radius that each may
-    cover, and the first of them shares its centre.
+    A node stands at the row `centre`, whose vector is its `point`, and covers the rows `order[start:end]`,
+    all within its `radius`. Its children, `num_children` from `first_child` on, are single rows, or else
+    farther apart than the radius that each may cover. One of them shares its centre.
     """
 
     def __init__(self, vectors: np.ndarray):
@@ -30,7 +36,7 @@ class CoverTree:
         nodes, children = [(0, 0, len(points), distances.max())], []
         for centre, start, end, radius in nodes:
             first_child, members = len(nodes), self.order[start:end]
-            if radius:
+            if radius and len(members) > _BUCKET_ROWS:
                 centres, nearest, distances[members] = _net(points, members, centre, distances[members], radius / _BASE)
                 self.order[start:end] = members[np.argsort(nearest, kind="stable")]
                 first, last = runs(np.sort(nearest))
@@ -41,11 +47,13 @@ class CoverTree:
             children.append((first_child, len(nodes) - first_child))
         self.centre, self.start, self.end, self.radius = map(np.array, zip(*nodes))
         self.first_child, self.num_children = map(np.array, zip(*children))
-        self.norm = np.linalg.norm(points, axis=1)[self.centre]
+        self.is_leaf = self.num_children == 0
+        self.point = points[self.centre]
+        self.norm = np.linalg.norm(self.point, axis=1)
 
-    def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All children of `nodes`, and for each the place of its parent among them."""
-        return spans(self.first_child[nodes], self.num_children[nodes]), owners_of(self.num_children[nodes])
+    def children(self, nodes: np.ndarray | list[int]) -> np.ndarray:
+        """All children of `nodes`."""
+        return spans(self.first_child[nodes], self.num_children[nodes])
 
     def least(self, per_row: np.ndarray) -> np.ndarray:
         """For each node, the least of a value over the rows that it covers."""
@@ -56,9 +64,12 @@ class CoverTree:
 class DualTreeSearch:
     """The `k` data rows with the highest inner product for each query row, ties to the smaller id.
 
-    A data row whose id is the query's own, or whose score is under the query's entry in `floors`, is no
-    answer. Both trees are descended together. A pair of nodes is dropped once the best score that their
-    radii allow is under the worst k-th score among the node's queries. Promising pairs go first.
+    The answers are `query_rows`, `data_rows` and `scores`, by query and rank. A data row whose id is the
+    query's own, or whose score is clearly under the query's entry in `floors`, is no answer.
+
+    Both trees are descended together. Each step scores sibling query nodes against the data nodes that
+    their parent left open. A pair of nodes is dropped once the best score that their radii allow is under
+    the worst k-th score that the node's queries are sure of.
     """
 
     def __init__(
@@ -71,63 +82,83 @@ class DualTreeSearch:
         k: int,
     ):
         self._queries, self._query_ids, self._data, self._data_ids, self._k = queries, query_ids, data, data_ids, k
-        self._kth_scores = floors.astype(float)
-        self._worst = queries.least(self._kth_scores)
-        self.query_rows = self.data_rows = np.empty(0, np.int64)
-        self.scores = np.empty(0, data.vectors.dtype)
+        self._worst = queries.least(floors.astype(float))
+        # Any this many data rows include k whose id is not a given query's.
+        self._enough_rows = k + distinct(data_ids)[1].max()
+        self._is_surplus = data.is_leaf & _surplus_copies(data, data_ids, k)[data.centre]
+        self._answers = [np.empty(0, np.int64)] * len(query_ids)
         self.pairs_scored = 0
-        pending = [(np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, np.inf))]
+        pending = [(np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while pending:
             pending += self._visit(*pending.pop())
+        self.query_rows = np.repeat(np.arange(len(query_ids)), [len(rows) for rows in self._answers])
+        self.data_rows = np.concatenate(self._answers)
+        self.scores = self._exact_scores(self.query_rows, self.data_rows)
 
-    def _visit(self, query_nodes: np.ndarray, data_nodes: np.ndarray, inherited: np.ndarray) -> list[tuple]:
-        """Score pairs of nodes, and return the pairs of their children in portions, the best last."""
+    def _visit(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Prune the pairs of the given nodes, and yield the steps below them."""
+        queries, data = self._queries, self._data
+        is_open = self._open_pairs(query_nodes, data_nodes)
+        is_alive = is_open.any(axis=1)
+        is_single, is_group = is_alive & queries.is_leaf[query_nodes], is_alive & ~queries.is_leaf[query_nodes]
+
+        for node, wanted in zip(query_nodes[is_group], is_open[is_group]):
+            siblings = queries.children([node])
+            self._worst[siblings] = np.maximum(self._worst[siblings], self._worst[node])
+            finer = self._refined(data_nodes[wanted], queries.radius[siblings].max())
+            for start in range(0, len(siblings), _SIBLINGS_PER_STEP):
+                yield siblings[start : start + _SIBLINGS_PER_STEP], finer
+
+        open_to_singles = data_nodes[is_open[is_single].any(axis=0)]
+        if data.is_leaf[open_to_singles].all():
+            for node, wanted in zip(query_nodes[is_single], is_open[is_single]):
+                self._answer(queries.centre[node], data.centre[data_nodes[wanted]])
+        else:
+            yield query_nodes[is_single], self._refined(open_to_singles, 0.0)
+
+    def _open_pairs(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> np.ndarray:
+        """Raise the worst k-th scores by what the data's centres offer, and say which pairs can still reach them."""
         queries, data = self._queries, self._data
-        alive = inherited >= self._worst[query_nodes]
-        query_nodes, data_nodes = query_nodes[alive], data_nodes[alive]
-        query_rows, data_rows = queries.centre[query_nodes], data.centre[data_nodes]
-        scores = np.einsum("ij,ij->i", queries.vectors[query_rows], data.vectors[data_rows])
-        self.pairs_scored += len(scores)
-
-        query_has_children, data_has_children = queries.num_children[query_nodes] > 0, data.num_children[data_nodes] > 0
-        leaves = ~query_has_children & ~data_has_children
-        self._offer(query_rows[leaves], data_rows[leaves], scores[leaves])
-
-        query_radius, data_radius = queries.radius[query_nodes], data.radius[data_nodes]
-        bounds = highest_score(scores, queries.norm[query_nodes], query_radius, data.norm[data_nodes], data_radius)
-        is_open = ~leaves & (bounds >= self._worst[query_nodes])
-        split_query = query_has_children & (query_radius >= data_radius)
-        by_query, by_data = np.flatnonzero(is_open & split_query), np.flatnonzero(is_open & ~split_query)
-        query_children, of_query = queries.children(query_nodes[by_query])
-        data_children, of_data = data.children(data_nodes[by_data])
-        parents = np.concatenate([by_query[of_query], by_data[of_data]])
-        next_queries = np.concatenate([query_children, query_nodes[by_data[of_data]]])
-        next_data = np.concatenate([data_nodes[by_query[of_query]], data_children])
-        by_promise = np.argsort(scores[parents], kind="stable")
-        portions = (by_promise[start : start + _PAIRS_PER_STEP] for start in range(0, len(parents), _PAIRS_PER_STEP))
-        return [(next_queries[portion], next_data[portion], bounds[parents[portion]]) for portion in portions]
-
-    def _offer(self, query_rows: np.ndarray, data_rows: np.ndarray, scores: np.ndarray) -> None:
-        """Merge scored rows into the best so far, and raise the k-th scores."""
-        useful = (scores >= self._kth_scores[query_rows]) & (self._query_ids[query_rows] != self._data_ids[data_rows])
-        if not useful.any():
-            return
-        query_rows = np.concatenate([self.query_rows, query_rows[useful]])
-        data_rows = np.concatenate([self.data_rows, data_rows[useful]])
-        scores = np.concatenate([self.scores, scores[useful]])
-        order = np.lexsort((self._data_ids[data_rows], -scores, query_rows))
-        places = spans(1, np.bincount(query_rows))
-        best, kth = order[places <= self._k], order[places == self._k]
-        self.query_rows, self.data_rows, self.scores = query_rows[best], data_rows[best], scores[best]
-        self._kth_scores[query_rows[kth]] = scores[kth]
-        self._worst = self._queries.least(self._kth_scores)
-
-
-def highest_score(
-    scores: np.ndarray, query_norm: np.ndarray, query_radius: np.ndarray | float, norm: np.ndarray, radius: np.ndarray
+        scores = queries.point[query_nodes] @ data.point[data_nodes].T
+        self.pairs_scored += scores.size
+        query_ball = queries.norm[query_nodes, None], queries.radius[query_nodes, None]
+        if len(data_nodes) >= self._enough_rows:
+            sure = scores - leeway(*query_ball, data.norm[data_nodes], 0.0)
+            sure.partition(-self._enough_rows)
+            self._worst[query_nodes] = np.maximum(self._worst[query_nodes], sure[:, -self._enough_rows])
+        highest = scores + leeway(*query_ball, data.norm[data_nodes], data.radius[data_nodes])
+        return highest >= self._worst[query_nodes, None]
+
+    def _refined(self, nodes: np.ndarray, radius: float) -> np.ndarray:
+        """Data `nodes`, with those of at least the given `radius` replaced by their children."""
+        is_split = ~self._data.is_leaf[nodes] & (self._data.radius[nodes] >= radius)
+        children = self._data.children(nodes[is_split])
+        return np.concatenate([nodes[~is_split], children[~self._is_surplus[children]]])
+
+    def _answer(self, query_row: int, data_rows: np.ndarray) -> None:
+        rows = data_rows[self._data_ids[data_rows] != self._query_ids[query_row]]
+        by_rank = np.lexsort((self._data_ids[rows], -self._exact_scores(query_row, rows)))
+        self._answers[query_row] = rows[by_rank[: self._k]]
+
+    def _exact_scores(self, query_rows: np.ndarray | int, data_rows: np.ndarray) -> np.ndarray:
+        return (self._queries.vectors[query_rows] * self._data.vectors[data_rows]).sum(axis=1)
+
+
+def leeway(
+    query_norm: np.ndarray, query_radius: np.ndarray | float, norm: np.ndarray, radius: np.ndarray | float
 ) -> np.ndarray:
-    """The highest inner product between any points of two balls, whose centres have the given `scores`."""
-    return scores + (query_norm + query_radius) * (norm + radius) * (1 + _ROUNDING_SLACK) - query_norm * norm
+    """By how much the inner product of any points of two balls can differ from that of their centres."""
+    reach = (norm + radius) * (1 + _ROUNDING_SLACK)
+    return query_norm * (reach - norm) + query_radius * reach
+
+
+def _surplus_copies(tree: CoverTree, ids: np.ndarray, k: int) -> np.ndarray:
+    """Whether each row loses every tie: over `k` smaller ids have the same vector, and only one is a query's own."""
+    is_surplus = np.zeros(len(ids), bool)
+    for node in np.flatnonzero((tree.radius == 0) & (tree.num_children > k + 1)):
+        rows = tree.order[tree.start[node] : tree.end[node]]
+        is_surplus[rows] = ids[rows] > np.unique(ids[rows])[: k + 1].max()
+    return is_surplus
 
 
 def _net(

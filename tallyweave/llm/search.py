@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyweave.llm.arrays import groups, numbers, owners_of, spans
-from tallyweave.llm.cover_tree import CoverTree, DualTreeSearch, highest_score
+from tallyweave.llm.cover_tree import CoverTree, DualTreeSearch, leeway
 from tallyweave.operators.ordering import top_k_per_group
 from tallyweave.operators.skew import TILE, tiles
 from tallyweave.session import shuffle_partitions
@@ -114,7 +114,7 @@ class _Cells:
                 scores = np.where(sizes > 0, points @ centres.T, -np.inf)
                 is_home = np.arange(len(centres)) == scores.argmax(axis=1, keepdims=True)
                 norms = np.linalg.norm(points, axis=1, keepdims=True)
-                bounds = highest_score(scores, norms, 0.0, np.linalg.norm(centres, axis=1), radii)
+                bounds = scores + leeway(norms, 0.0, np.linalg.norm(centres, axis=1), radii)
                 is_visited = (is_home == at_home) & (sizes > 0) & (bounds >= batch["floor"].to_numpy()[:, None])
                 for cell in np.flatnonzero(is_visited.any(axis=0)):
                     visitors = batch.filter(is_visited[:, cell])

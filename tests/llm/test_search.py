@@ -50,6 +50,20 @@ def test_most_pairs_of_clustered_vectors_are_pruned():
     assert search_block(clustered(1, 3000, 8, 30), k=5).pairs_scored < 0.2 * 150 * 3000
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_ties_zero_vectors_and_repeated_ids_in_one_block(seed):
+    random = np.random.default_rng(seed)
+    points, ids = random.integers(-2, 3, (400, 1 + seed % 4)), random.integers(0, 20 + 40 * seed, 400)
+    queries, query_ids = points[:60], np.arange(60)
+    found = DualTreeSearch(CoverTree(queries), query_ids, np.full(60, -np.inf), CoverTree(points), ids, 4)
+    expected = brute_force(enumerate(queries.tolist()), list(zip(ids, points.tolist())), 4)
+    assert list(zip(found.query_rows, ids[found.data_rows], found.scores)) == [(q, v, s) for q, _, v, s in expected]
+
+
+def test_copies_of_one_vector_are_not_all_scored():
+    assert search_block(np.tile([3, -1, 4], (2000, 1)), k=10).pairs_scored < 100 * 20
+
+
 def test_many_cells_and_blocks_with_a_hot_vector(spark):
     rows = list(enumerate(clustered(2, 800, 6, 50).tolist() + [[900, 0, 0, 0, 0, 7]] * 400))
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<int>").withColumn("cell", F.lit("extra"))
