@@ -71,12 +71,12 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def _pieces(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int) -> DataFrame:
     """Tokenize and cut. Each `task` numbers its pieces of each length by `turn`, from 0."""
+    encode = tokenizer.task_encoder(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = None, TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in slices(batches, "text"):
-            encode = encode or tokenizer.encoder()
             ids, offsets = encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             per_doc = -(-sizes // capacity)

@@ -73,10 +73,10 @@ def _texts_of(docs: DataFrame, misses: DataFrame, num_misses: int) -> DataFrame:
 
 
 def _encoded(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    encode = tokenizer.task_encoder(texts.sparkSession)
+
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in slices(batches, "text"):
-            encode = encode or tokenizer.encoder()
             _, offsets = encode(batch["text"])
             yield batch.select(["content_digest", "copies"]).append_column("n_tokens", pa.array(np.diff(offsets)))
 

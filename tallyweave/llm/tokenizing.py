@@ -6,13 +6,16 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
 
-from tallyweave.llm.arrays import binary_array, flat_bytes, offsets_of
+from tallyweave.llm.arrays import binary_array, flat_bytes, mix, offsets_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -23,9 +26,11 @@ ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_MAX_REMEMBERED_CHUNKS = 500_000
 _CHUNKS_PER_CALL = 512
 
+# A worker remembers chunks in this many slots of 64 bytes. Each has room for this many bytes and ids.
+_MEMO_SLOTS, _MEMO_BYTES, _MEMO_IDS = 1 << 20, 23, 9
+
 # Latin, Greek and Cyrillic end here. All versions of Unicode in use agree on which of them are letters.
 _KNOWN_LETTERS_END = 0x500
 
@@ -57,7 +62,7 @@ class TokenizerFile:
     def encoder(self) -> Encoder:
         """A function from non-null texts to their ids, laid end to end, and the offsets of the texts.
 
-        It adds no special tokens, and neither truncates nor pads. Make one per task.
+        It adds no special tokens, and neither truncates nor pads.
         """
         library = importlib.import_module(self.library)
         if self.library == "sentencepiece":
@@ -71,9 +76,21 @@ class TokenizerFile:
             return _ChunkEncoder(tokenizer).encode
         return lambda texts: _end_to_end(_whole_texts(tokenizer, texts.to_pylist()))
 
+    def task_encoder(self, spark: SparkSession) -> Encoder:
+        """An `encoder` for use inside tasks. A Python worker builds it once, and keeps it beside the broadcast file."""
+        library, shared = self.library, spark.sparkContext.broadcast({"contents": self.contents})
+
+        def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            held = shared.value
+            if "encoder" not in held:
+                held["encoder"] = TokenizerFile(library, held["contents"]).encoder()
+            return held["encoder"](texts)
+
+        return encode
+
 
 class _ChunkEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, but asks it about each distinct word only once.
+    """Gives the ids of a byte-level BPE tokenizer, but asks it only about words that it has not seen lately.
 
     Such a tokenizer first splits a text by a fixed pattern, and never merges across the splits. The
     pattern always splits between a letter and an ASCII character that is none, and between a visible
@@ -82,7 +99,7 @@ class _ChunkEncoder:
 
     def __init__(self, tokenizer):
         self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
+        self._memo = _Memo(self._ask_tokenizer)
         added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
         self._added = list(added.values())
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -100,12 +117,7 @@ class _ChunkEncoder:
         data, text_offsets = flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         chunks = binary_array(data, cuts).cast(pa.string()).dictionary_encode()
-        words = chunks.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._remembered) > _MAX_REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        self._learn([word for word in words if word not in self._remembered])
-        known = pa.array([self._remembered[word] for word in words], pa.large_binary())
-        packed, byte_offsets = flat_bytes(known.take(chunks.indices))
+        packed, byte_offsets = flat_bytes(self._memo.packed_ids(chunks.dictionary).take(chunks.indices))
         return packed.view(ID_TYPE), byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -123,13 +135,49 @@ class _ChunkEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, words: list[str]) -> None:
+    def _ask_tokenizer(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = chunks.to_numpy(zero_copy_only=False).tolist()
         calls = [words[start : start + _CHUNKS_PER_CALL] for start in range(0, len(words), _CHUNKS_PER_CALL)]
         encoded = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
         ids, _ = _end_to_end([each.ids for each in encoded])
-        _, word_offsets = flat_bytes(pa.array(words, pa.large_string()))
-        per_word = binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
-        self._remembered.update(zip(words, per_word.to_numpy(zero_copy_only=False)))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(chunks)[1])
+
+
+class _Memo:
+    """What `encode` gave for short chunks, in a table of fixed size. A new chunk replaces the one in its slot."""
+
+    def __init__(self, encode: Encoder):
+        self._encode = encode
+        self._keys = np.zeros((_MEMO_SLOTS, 1 + _MEMO_BYTES), np.uint8).view(np.uint64)
+        self._values = np.zeros((_MEMO_SLOTS, 1 + _MEMO_IDS), ID_TYPE)
+
+    def packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk as one binary value."""
+        data, offsets = flat_bytes(chunks)
+        keys, is_short = _sized_rows(data, offsets, _MEMO_BYTES).view(np.uint64), np.diff(offsets) <= _MEMO_BYTES
+        slots = reduce(lambda so_far, more: mix(so_far + more), keys.T, 0) % _MEMO_SLOTS
+        is_known = is_short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known = self._values.take(slots[is_known], axis=0)
+        recalled = binary_array(known[:, 1:][np.arange(_MEMO_IDS) < known[:, :1]], offsets_of(known[:, 0]))
+
+        missed = np.flatnonzero(~is_known)
+        ids, id_offsets = self._encode(chunks.take(missed))
+        fitting = np.flatnonzero(is_short[missed] & (np.diff(id_offsets) <= _MEMO_IDS))
+        claimed, claimant = np.unique(slots[missed[fitting]], return_index=True)
+        self._keys[claimed] = keys[missed[fitting[claimant]]]
+        self._values[claimed] = _sized_rows(ids, id_offsets, _MEMO_IDS)[fitting[claimant]]
+
+        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([recalled, binary_array(ids, id_offsets)]).take(places)
+
+
+def _sized_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """One row for each segment of `values`: its size, and its first `width` values padded with zeros."""
+    sizes = np.diff(offsets)
+    rows = sliding_window_view(np.pad(values, (1, width)), 1 + width)[offsets[:-1]]
+    rows *= np.arange(1 + width) <= sizes[:, None]
+    rows[:, 0] = sizes
+    return rows
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyweave.llm import tokenizing
 from tallyweave.llm.token_cache import TokenCountCache
 from tallyweave.llm.tokenizing import TokenizerFile
 from tests.helpers import assert_rows
@@ -38,6 +39,15 @@ def test_ids_equal_those_of_whole_texts(name):
     check()
 
 
+def test_words_that_share_a_slot_or_do_not_fit_one_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_SLOTS", 7)
+    file = TokenizerFile.load("byte_bpe_50k.json")
+    encode, library = file.encoder(), tokenizers.Tokenizer.from_buffer(file.contents)
+    words = [" " + letter * size for letter in "aq\x00я" for size in (1, 2, 11, 22, 23, 24, 256 + 22)]
+    for text in [*words, *reversed(words), "".join(words), "".join(words)]:
+        assert encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_unknown_kinds_of_file_are_refused():
     with pytest.raises(ValueError, match="neither"):
         TokenizerFile.load("byte_bpe_50k.tiktoken")
