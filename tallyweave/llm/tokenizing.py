@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-_CHUNKS_PER_CALL = 512
+_CHUNKS_PER_TEXT = 16
 
 # A worker remembers chunks in this many slots of 64 bytes. Each has room for this many bytes and ids.
 _MEMO_SLOTS, _MEMO_BYTES, _MEMO_IDS = 1 << 20, 23, 9
@@ -115,12 +115,12 @@ class _ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        cuts = self._cuts(data, text_offsets)
+        cuts = np.flatnonzero(self._is_cut(data, text_offsets))
         chunks = binary_array(data, cuts).cast(pa.string()).dictionary_encode()
         packed, byte_offsets = flat_bytes(self._memo.packed_ids(chunks.dictionary).take(chunks.indices))
         return packed.view(ID_TYPE), byte_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    def _is_cut(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         places = np.flatnonzero((data < 0x80) & ((data | 0x20) - ord("a") >= 26))
         before, after = data[places - 1], data[places]
         is_space = (after == 0x20) | (after - 0x09 <= 0x0D - 0x09)
@@ -133,14 +133,16 @@ class _ChunkEncoder:
             while (start := content.find(token, start + 1)) >= 0:
                 is_cut[start + 1 : start + len(token)] = False
         is_cut[text_offsets] = True
-        return np.flatnonzero(is_cut)
+        return is_cut
 
     def _ask_tokenizer(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = chunks.to_numpy(zero_copy_only=False).tolist()
-        calls = [words[start : start + _CHUNKS_PER_CALL] for start in range(0, len(words), _CHUNKS_PER_CALL)]
-        encoded = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids, _ = _end_to_end([each.ids for each in encoded])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(chunks)[1])
+        """Encode several chunks as one text, which is faster, wherever the tokenizer is sure to split them again."""
+        data, offsets = flat_bytes(chunks)
+        is_border = ~self._is_cut(data, offsets[[0, -1]])[offsets]
+        is_border[::_CHUNKS_PER_TEXT] = is_border[-1] = True
+        texts = binary_array(data, offsets[is_border]).cast(pa.string())
+        ids, _ = _end_to_end(_whole_texts(self._tokenizer, texts.to_pylist()))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 class _Memo:
