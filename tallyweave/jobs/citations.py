@@ -7,16 +7,18 @@ Output and quarantine folders must not exist. A malformed line fails a job, unle
 import logging
 from contextlib import nullcontext
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
 from tallyweave.functions.fields import COMMA, TAB
 from tallyweave.jobs.steps import Counters, JobResult, read_records, write_in_order, write_sorted
 from tallyweave.operators.citations import citation_counts, citation_histogram, citing_list_pages, citing_lists
+from tallyweave.operators.cleanup import HEADER, MISSING_ID, accepted_pairs, repair_citation_lines
 from tallyweave.operators.histograms import count_histogram, histogram_counters
 from tallyweave.operators.skew import HotKeys
 from tallyweave.sinks.sequence import overwrite_sequence_table
+from tallyweave.sinks.text import write_delimited, write_key_values
 from tallyweave.sources.dataset import EDGE_SCHEMA
 from tallyweave.sources.text import (
     COUNT_FORMAT,
@@ -25,6 +27,7 @@ from tallyweave.sources.text import (
     LineFormat,
     external_table,
     read_delimited,
+    read_lines,
     read_tallies,
 )
 from tallyweave.storage import paths
@@ -36,6 +39,21 @@ logger = logging.getLogger(__name__)
 HISTOGRAM_SCHEMA = "num_citations bigint, frequency bigint"
 
 
+def citation_cleanup_job(spark: SparkSession, source: str, output: str, quarantine: str) -> JobResult:
+    """Repair a raw export into distinct, unquoted `citing,cited` lines that the strict jobs accept.
+
+    Headers and lines that lack an id go to `quarantine` unchanged, as `reason<TAB>line`. The result's
+    rows are the written pairs, each with the `num_lines` of the export that gave it.
+    """
+    paths.require_new(spark, output, quarantine)
+    repaired, reason, rejected = repair_citation_lines(read_lines(spark, source)), F.col("reason"), Observation()
+    per_reason = [F.count_if(reason == each).alias(f"{each}_lines") for each in (MISSING_ID, HEADER)]
+    write_key_values(repaired.where(reason.isNotNull()).observe(rejected, *per_reason), quarantine, "reason", "line")
+    pairs = Snapshot(accepted_pairs(repaired), lines=total("num_lines"))
+    write_delimited(pairs.rows.select("citing", "cited"), output, COMMA)
+    return JobResult(pairs.rows, {"pairs": pairs.count, "accepted_lines": pairs.metrics["lines"]} | rejected.get)
+
+
 def citing_lists_job(
     spark: SparkSession, source: str, output: str, quarantine: str | None = None, ids_per_line: int | None = None
 ) -> JobResult:
