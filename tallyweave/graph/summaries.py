@@ -1,9 +1,9 @@
 """One-pass views of the citation graph."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import one_row_each
+from tallyweave.functions.columns import one_row_each, total
 from tallyweave.graph.links import CitationGraph
 from tallyweave.operators.lists import list_pages, list_runs, runs_in_order
 from tallyweave.operators.skew import HotKeys
@@ -61,6 +61,38 @@ def field_flows(graph: CitationGraph, fields: DataFrame) -> DataFrame:
     return flows.withColumn("share", F.col("num_links") / F.sum("num_links").over(Window.partitionBy("citing_field")))
 
 
+def field_diversity(graph: CitationGraph, fields: DataFrame) -> DataFrame:
+    """Per patent: its `labelled_citers` and `labelled_references`, and their spread over fields.
+
+    `generality` is the chance that two labelled citers, drawn with replacement, differ in field, and
+    `originality` the same for references. Each is null where there are none. `fields` has one `tech_field`
+    per `patent`. The joins are salted on hubs, and a hub's links are counted per field before they meet.
+    """
+    labels = fields.where(F.col("tech_field").isNotNull())
+
+    def neighbours(own: str, other: str, hubs: HotKeys) -> DataFrame:
+        labelled = hubs.join(graph.links, labels.select(F.col("patent").alias(other), "tech_field"), other, "left")
+        return labelled.select(F.col(own).alias("patent"), "tech_field", F.lit(other == "citing").alias("is_citer"))
+
+    def spread(count: str) -> Column:
+        part, whole = F.col(count).cast("double"), F.sum(count).cast("double")
+        return 1 - F.try_divide(F.sum(part * part), whole * whole)
+
+    is_labelled, is_citer = F.col("tech_field").isNotNull(), F.col("is_citer")
+    per_field = (
+        neighbours("cited", "citing", graph.citing_hubs)
+        .union(neighbours("citing", "cited", graph.cited_hubs))
+        .groupBy("patent", "tech_field")
+        .agg(F.count_if(is_labelled & is_citer).alias("citers"), F.count_if(is_labelled & ~is_citer).alias("refs"))
+    )
+    return per_field.groupBy("patent").agg(
+        total("citers").alias("labelled_citers"),
+        total("refs").alias("labelled_references"),
+        spread("citers").alias("generality"),
+        spread("refs").alias("originality"),
+    )
+
+
 def _directions(graph: CitationGraph) -> list[tuple[str, DataFrame, HotKeys]]:
     """For each direction: its name, the links from each `patent` to an `other`, and its hubs."""
     return [

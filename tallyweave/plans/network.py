@@ -64,6 +64,26 @@ FROM links LEFT JOIN patent_fields a ON a.patent = citing LEFT JOIN patent_field
 """
 
 
+def patent_generality_originality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely every patent's citers, and its own references, are spread over technical fields."""
+    return summaries.field_diversity(_graph(spark, data_dir), load_table(spark, data_dir, "patent_fields"))
+
+
+PATENT_GENERALITY_ORIGINALITY_SQL = f"""
+WITH {sql.LINKS}, ends AS (
+    SELECT cited AS patent, citing AS other, true AS is_citer FROM links
+    UNION ALL SELECT citing, cited, false FROM links
+), per_field AS (
+    SELECT ends.patent, count(tech_field) FILTER (is_citer) AS citers, count(tech_field) FILTER (NOT is_citer) AS refs
+    FROM ends LEFT JOIN patent_fields ON patent_fields.patent = other GROUP BY ends.patent, tech_field
+)
+SELECT patent, sum(citers)::BIGINT AS labelled_citers, sum(refs)::BIGINT AS labelled_references,
+    1 - sum(citers ** 2) / nullif(sum(citers), 0) ** 2 AS generality,
+    1 - sum(refs ** 2) / nullif(sum(refs), 0) ** 2 AS originality
+FROM per_field GROUP BY 1
+"""
+
+
 def co_cited_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patents that are repeatedly cited together."""
     return similarity.co_cited_pairs(_graph(spark, data_dir))
