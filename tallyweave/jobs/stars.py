@@ -35,12 +35,14 @@ def load_stars_job(spark: SparkSession, location: str, warehouse: str) -> JobRes
 def closest_stars_job(spark: SparkSession, location: str, warehouse: str, k: int = CLOSEST_COUNT) -> JobResult:
     """Load raw star files into `stars_data`, then replace the table `closest_stars` with its first rows."""
     load_stars_job(spark, location, warehouse)
-    return rank_stars_job(spark, warehouse, k)
+    return rank_stars_job(spark, warehouse, k=k)
 
 
-def rank_stars_job(spark: SparkSession, warehouse: str, k: int = CLOSEST_COUNT) -> JobResult:
-    """Replace the table `closest_stars` with the first rows of a `stars_data` that is loaded already."""
-    stars = open_sequence_table(spark, warehouse, "stars_data")
+def rank_stars_job(spark: SparkSession, warehouse: str, table: str = "stars_data", k: int = CLOSEST_COUNT) -> JobResult:
+    """Replace the table `closest_stars` with the `k` closest stars of another `table` that is loaded already."""
+    if table == "closest_stars":
+        raise ValueError("closest_stars cannot be both the table to rank and the result")
+    stars = open_sequence_table(spark, warehouse, table)
     return JobResult(overwrite_sequence_table(closest_stars(stars, k), warehouse, "closest_stars"))
 
 

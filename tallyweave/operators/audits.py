@@ -1,13 +1,19 @@
 """Data quality checks to run on raw lines and loaded tables before their numbers are trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
 from tallyweave.functions.columns import one_row_each, total
 from tallyweave.functions.fields import COMMA, NULL_TEXT, field, has_fields
 from tallyweave.sources.generated import NAME_DIGITS, NAME_LETTERS
 from tallyweave.sources.text import EDGE_FORMAT
 
+COLUMN_TOTALS_SCHEMA = (
+    "column_no int, column_name string, column_type string, num_rows bigint, num_nulls bigint, "
+    "control_total decimal(38,0)"
+)
+
 _TWO_NUMERIC_IDS = r"\A[0-9]+,[0-9]+(,|\z)"
 _USUAL_STAR_NAME = rf"\A[A-Z]{{{NAME_LETTERS}}}[0-9]{{{NAME_DIGITS}}}\z"
 
@@ -90,3 +96,25 @@ def repeated_names(stars: DataFrame) -> DataFrame:
         )
     )
     return per_name.where(F.col("num_rows") > 1)
+
+
+def column_totals(table: DataFrame) -> DataFrame:
+    """From one scan, a row of `COLUMN_TOTALS_SCHEMA` for each column of `table`.
+
+    The control total is the exact sum of whole numbers, and otherwise of the values' UTF-8 bytes as text.
+    It is 0 where there are no values.
+    """
+
+    def totals_of(number: int, column: StructField) -> dict[str, Column]:
+        value = table[number - 1]
+        amount = value if isinstance(column.dataType, IntegralType) else F.octet_length(value.cast("string"))
+        return {
+            "column_no": F.lit(number),
+            "column_name": F.lit(column.name),
+            "column_type": F.lit(column.dataType.simpleString()),
+            "num_rows": F.count("*"),
+            "num_nulls": F.count_if(value.isNull()),
+            "control_total": total(amount.cast("decimal(38,0)")),
+        }
+
+    return table.select(one_row_each(*(totals_of(*numbered) for numbered in enumerate(table.schema, 1))))

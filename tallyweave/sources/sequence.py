@@ -13,6 +13,14 @@ SCHEMA_FILE = "_schema.json"
 _MAX_SCHEMA_BYTES = 1 << 20
 
 
+def list_sequence_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """The sorted names of the tables in the folder `warehouse`, without replaced or half-written copies."""
+    if not paths.exists(spark, warehouse):
+        raise FileNotFoundError(f"no such folder: {warehouse}")
+    visible = (name for name in paths.children(spark, warehouse) if not name.startswith(("_", ".")))
+    return [name for name in visible if paths.exists(spark, paths.join(warehouse, name, SCHEMA_FILE))]
+
+
 def open_sequence_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read a table that any session stored in the folder `warehouse`, and give it its `name` in this one's SQL."""
     location = paths.join(warehouse, name)
