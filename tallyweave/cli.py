@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tallyweave import commands
-from tallyweave.jobs import citations, stars, words
+from tallyweave.jobs import citations, stars, tables, words
 from tallyweave.jobs.steps import JobResult
 from tallyweave.plans import reports
 from tallyweave.session import build_session
@@ -21,6 +21,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "word-count": words.word_count_job,
     "clean-word-count": words.clean_word_count_job,
     "lines-per-file": words.lines_per_file_job,
+    "clean-citations": citations.citation_cleanup_job,
     "citing-lists": citations.citing_lists_job,
     "citation-counts": citations.citation_counts_job,
     "count-histogram": citations.count_histogram_job,
@@ -30,6 +31,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "load-stars": stars.load_stars_job,
     "closest-stars": stars.closest_stars_job,
     "rank-stars": stars.rank_stars_job,
+    "table-inventory": tables.table_inventory_job,
     "export-stars": commands.export_stars_job,
     "sort-stars": commands.sort_stars_job,
     "merge-word-counts": commands.merge_word_counts_job,
