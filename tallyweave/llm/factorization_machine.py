@@ -1,9 +1,12 @@
 """A second-order factorization machine (Rendle, 2010) for yes-or-no labels over present-or-absent features."""
 
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 
+from tallyweave.llm.arrays import offsets_of
+
 _BATCH_ROWS = 512
 _STEPS = 600
 _LEARNING_RATE = 0.1
@@ -14,9 +17,38 @@ _INITIAL_SPREAD = 0.01
 _WEIGHT_PENALTY = 0.02
 _FACTOR_PENALTY = 1.0
 
+# With far more features than rows, each row could be learned by heart from its rare features. So a weight also pays
+# a flat penalty, and one that fades over the first half of the steps, which lets pairs show before chance is fitted.
+# The flat one is about the error left on a row that only its own features explain.
+_FLAT_PENALTY = 0.2
+_EARLY_PENALTY = 1.0
+
 # The decay rates of Adam's two moments.
 _MOMENTUM, _MEMORY = 0.9, 0.99
 
+# Added to Adam's divisor for the factors. While they are small, their steps then follow the gradient, not its noise.
+_DAMPING = 0.05
+
+
+class SparseRows(NamedTuple):
+    """Rows of zeros and ones. Row `i` has the distinct features `features[offsets[i] : offsets[i + 1]]`."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Sequence[np.ndarray]) -> Self:
+        """Lay one or more lists of distinct features end to end."""
+        return cls(np.concatenate(rows, dtype=np.int64), offsets_of(np.array([len(row) for row in rows])))
+
+    def sums(self, of_features: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its features."""
+        filled = np.diff(self.offsets) > 0
+        sums = np.zeros(len(filled), of_features.dtype)
+        if of_features.any():
+            sums[filled] = np.add.reduceat(of_features.take(self.features), self.offsets[:-1][filled])
+        return sums
+
 
 class FactorizationMachine(NamedTuple):
     """Log-odds are the `bias`, plus the `weights` of a row's features, plus, for each pair of its features,
@@ -27,9 +59,10 @@ class FactorizationMachine(NamedTuple):
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, packed_rows: np.ndarray, labels: np.ndarray, num_features: int, rank: int, seed: int = 0) -> Self:
-        """Minimize the penalized logistic loss with Adam. `packed_rows` has one bit per feature.
+    def fit(cls, rows: Sequence[np.ndarray], labels: np.ndarray, num_features: int, rank: int, seed: int = 0) -> Self:
+        """Minimize the penalized logistic loss with Adam. Each of the `rows` lists its distinct features.
 
+        The batches make whole passes over the rows, and update the weight and the factor of every feature in them.
         The bias is smoothed by one imagined row of each label, so without rows every probability is 0.5.
         """
         random = np.random.default_rng(seed)
@@ -37,46 +70,134 @@ class FactorizationMachine(NamedTuple):
         model = cls(
             np.log([(positives + 1) / (num_rows - positives + 1)]).astype(np.float32),
             np.zeros(num_features, np.float32),
-            random.normal(0, _INITIAL_SPREAD, (num_features, rank)).astype(np.float32),
+            np.zeros((num_features, rank), np.float32, order="F"),
         )
         if not 0 < positives < num_rows:
-            return model._replace(factors=0 * model.factors)
-        counts = np.stack([(packed_rows >> bit & 1).sum(axis=0) for bit in range(7, -1, -1)], 1).ravel()[:num_features]
-        noise = (np.sqrt(counts + 1.0) / num_rows).astype(np.float32)
-        moments = [(np.zeros_like(values), np.zeros_like(values)) for values in model]
-        for step in range(1, _STEPS + 1):
-            chosen = random.choice(num_rows, min(num_rows, _BATCH_ROWS), replace=False)
-            rows = np.unpackbits(packed_rows[chosen], axis=1, count=num_features).astype(np.float32)
-            gradients = model._gradients(rows, labels[chosen])
-            gradients[2] += _FACTOR_PENALTY * noise[:, None] * model.factors
-            decay = min(1.0, 2 * (1 - step / _STEPS))
-            rates = [rate * decay for rate in (_LEARNING_RATE, _LEARNING_RATE, _FACTOR_RATE)]
-            _, weight_rates, _ = (_adam_step(*each, step) for each in zip(model, gradients, moments, rates))
-            shrunk = np.maximum(np.abs(model.weights) - weight_rates * _WEIGHT_PENALTY * noise, 0)
-            np.copysign(shrunk, model.weights, out=model.weights)
+            return model
+        counts = np.zeros(num_features, np.float32)
+        for row in rows:
+            counts[row] += 1
+        for column in model.factors.T:
+            column[:] = random.normal(0, _INITIAL_SPREAD, num_features) * counts / num_rows
+        batches: list[np.ndarray] = []
+        while len(batches) < _STEPS:
+            batches += np.array_split(random.permutation(num_rows), -(-num_rows // _BATCH_ROWS))
+        training = _Training(model, counts, num_rows)
+        for step, chosen in enumerate(batches):
+            training.step(SparseRows.of([rows[row] for row in chosen]), labels[chosen], step / len(batches))
         return model
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of zeros and ones."""
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """The probability of label 1 for each row."""
+        features, rows = _renumbered(rows, len(self.weights))
+        return self._make(values.astype(float) for values in self._part(features))._forward(rows)[0]
+
+    def __reduce__(self) -> tuple:
+        """Pickle without the zeros, which are most of a machine."""
+        features = np.flatnonzero((self.weights != 0) | self.factors.any(axis=1))
+        return _with_zeros, (len(self.weights), features, *self._part(features))
+
+    def _part(self, features: np.ndarray) -> Self:
+        return self._replace(weights=self.weights[features], factors=self.factors.T.take(features, axis=1).T)
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each row, and for each column of the factors its sum over each row."""
         # The sum over all pairs is half of the square of the sum, less the sum of the squares.
-        own_terms = self.weights - np.square(self.factors).sum(axis=1) / 2
-        log_odds = self.bias + rows @ own_terms + np.square(rows @ self.factors).sum(axis=1) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2
-
-    def _gradients(self, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        errors = ((self.probabilities(rows) - labels) / len(labels)).astype(np.float32)
-        by_weight = errors @ rows
-        by_factor = rows.T @ (errors[:, None] * (rows @ self.factors)) - by_weight[:, None] * self.factors
-        return [errors.sum(keepdims=True), by_weight, by_factor]
-
-
-def _adam_step(
-    values: np.ndarray, gradient: np.ndarray, moments: tuple[np.ndarray, np.ndarray], rate: float, step: int
-) -> np.ndarray:
-    """Update `values` and `moments` in place, and return the step size of each value."""
-    mean, square = moments
-    mean += (1 - _MOMENTUM) * (gradient - mean)
-    square += (1 - _MEMORY) * (np.square(gradient) - square)
-    sizes = rate / (np.sqrt(square / (1 - _MEMORY**step)) + 1e-8)
-    values -= sizes * mean / (1 - _MOMENTUM**step)
-    return sizes
+        own_terms = rows.sums(self.weights - np.square(self.factors).sum(axis=1) / 2)
+        sums = np.array([rows.sums(column) for column in self.factors.T], own_terms.dtype)
+        log_odds = self.bias + own_terms + np.square(sums).sum(axis=0) / 2
+        return (1 + np.tanh(log_odds / 2)) / 2, sums
+
+
+class _Training:
+    """Steps that change `model` in place. The gradients and penalties of a feature are per row that has it."""
+
+    def __init__(self, model: FactorizationMachine, counts: np.ndarray, num_rows: int):
+        self._model, self._counts, self._num_rows = model, counts, num_rows
+        self._of_bias = _Moments(1, 1)
+        self._of_weights = _Moments(len(counts), 1)
+        # The factors' gradients scale with the factors themselves, so a long memory of their size would be stale.
+        self._of_factors = _Moments(*model.factors.shape, memory=_MOMENTUM)
+
+    def step(self, rows: SparseRows, labels: np.ndarray, progress: float) -> None:
+        features, rows = _renumbered(rows, len(self._counts))
+        part, counts = self._model._part(features), self._counts[features]
+        in_batch = np.bincount(rows.features).astype(np.float32)
+        noise = np.sqrt(counts + 1) / counts
+        decay = min(1.0, 2 * (1 - progress))
+        probabilities, sums = part._forward(rows)
+        errors = probabilities - labels.astype(np.float32)
+
+        def by_feature(of_rows: np.ndarray) -> np.ndarray:
+            totals = np.zeros(len(features), np.float32)
+            np.add.at(totals, rows.features, np.repeat(of_rows, np.diff(rows.offsets)))
+            return totals / in_batch
+
+        by_bias = errors.mean(keepdims=True)
+        (mean,), spread = self._of_bias.update(np.arange(1), [by_bias], np.square(by_bias))
+        self._model.bias[:] -= _LEARNING_RATE * decay * mean / spread
+
+        by_weight = by_feature(errors)
+        (mean,), spread = self._of_weights.update(features, [by_weight], np.square(by_weight))
+        sizes = _LEARNING_RATE * decay / spread
+        weights = part.weights - sizes * mean
+        penalties = (_WEIGHT_PENALTY + _EARLY_PENALTY * max(0.0, 1 - 2 * progress)) * noise + _FLAT_PENALTY / counts
+        self._model.weights[features] = np.copysign(np.maximum(np.abs(weights) - sizes * penalties, 0), weights)
+
+        if not sums.any():
+            return
+        by_factor = [by_feature(errors * total) - by_weight * own for total, own in zip(sums, part.factors.T)]
+        squares = by_feature(np.square(errors * sums).sum(axis=0))
+        mean, spread = self._of_factors.update(features, by_factor, squares)
+        shares = counts / self._num_rows
+        # A factor moves at the full rate when its gradient in a batch is three standard errors from zero.
+        sizes = _FACTOR_RATE * decay * np.sqrt(_BATCH_ROWS * shares) / 3 / (spread + _DAMPING)
+        factors = part.factors.T - sizes * mean
+        # The rarer a feature, the more there are like it, and the more standard errors some of them reach by chance.
+        chance = -np.log(shares) / 2 * spread / np.sqrt(counts)
+        kept = np.maximum(1 - sizes * chance / (np.sqrt(np.square(factors).sum(axis=0)) + 1e-12), 0)
+        for column, values in zip(self._model.factors.T, factors * (kept / (1 + sizes * _FACTOR_PENALTY * noise))):
+            column[features] = values
+
+
+class _Moments:
+    """Adam's two moments, which advance for a feature only in the steps that meet it."""
+
+    def __init__(self, num_features: int, width: int, memory: float = _MEMORY):
+        self._memory = memory
+        self._means = np.zeros((width, num_features), np.float32)
+        self._squares = np.zeros(num_features, np.float32)
+        self._steps = np.zeros(num_features, np.int32)
+
+    def update(
+        self, features: np.ndarray, gradients: Sequence[np.ndarray], squares: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The running means of the `gradients` of `features`, and the root of the running mean of their `squares`."""
+        self._steps[features] = steps = self._steps[features] + 1
+        self._squares[features] = squares = self._memory * self._squares[features] + (1 - self._memory) * squares
+        means = self._means.take(features, axis=1)
+        for stored, mean, gradient in zip(self._means, means, gradients):
+            mean += (1 - _MOMENTUM) * (gradient - mean)
+            stored[features] = mean
+        ages = np.arange(steps.max(initial=0) + 1)
+        of_means, of_squares = ((1 - rate**ages).astype(np.float32).take(steps) for rate in (_MOMENTUM, self._memory))
+        return means / of_means, np.sqrt(squares / of_squares) + 1e-8
+
+
+def _renumbered(rows: SparseRows, num_features: int) -> tuple[np.ndarray, SparseRows]:
+    """The distinct features of `rows` in ascending order, and the rows with each feature's place among those."""
+    present, places = np.zeros(num_features, bool), np.empty(num_features, np.int32)
+    present[rows.features] = True
+    features = np.flatnonzero(present)
+    places[features] = np.arange(len(features), dtype=np.int32)
+    return features, rows._replace(features=places.take(rows.features).astype(np.int64))
+
+
+def _with_zeros(
+    num_features: int, features: np.ndarray, bias: np.ndarray, weights: np.ndarray, factors: np.ndarray
+) -> FactorizationMachine:
+    """The machine that has `weights` and `factors` for the given `features`, and zeros for all others."""
+    all_weights = np.zeros(num_features, weights.dtype)
+    all_factors = np.zeros((num_features, factors.shape[1]), factors.dtype, order="F")
+    all_weights[features], all_factors[features] = weights, factors
+    return FactorizationMachine(bias, all_weights, all_factors)

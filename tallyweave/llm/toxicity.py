@@ -1,9 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
 The terms of a text are its words, in lower case and without punctuation, and their stems: the first
-four to seven bytes, which let inflections of an insult count as one. The model knows a bounded number
-of terms. Half are those that tell most about the label on their own. The others are the commonest,
-which may matter only in pairs, as the name of a group does next to an insult.
+four to seven bytes, which let inflections of an insult count as one. Every term is hashed to one of
+`NUM_FEATURES` features. Each has a weight, for what it tells on its own, and a factor, for what it tells
+only in a pair, as the name of a group does next to an insult.
 """
 
 from collections.abc import Iterator
@@ -16,16 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.arrays import binary_array, distinct, flat_bytes, numbers, slices
-from tallyweave.llm.columns import id_order, text_or_empty
-from tallyweave.llm.factorization_machine import FactorizationMachine
+from tallyweave.llm.arrays import binary_array, distinct, flat_bytes, slices
+from tallyweave.llm.columns import digest, text_or_empty
+from tallyweave.llm.factorization_machine import FactorizationMachine, SparseRows
 from tallyweave.llm.words import StringHashes, Words, split_words
 from tallyweave.operators.skew import lookup_join
 from tallyweave.storage.scratch import Snapshot
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 100_000
-MAX_TERMS = 1024
+NUM_FEATURES = 1 << 20
 RANK = 8
 
 _STEM_BYTES = (4, 5, 6, 7)
@@ -39,51 +39,41 @@ _WITHOUT_PUNCTUATION = np.array([byte if byte > 0x7F or chr(byte).isalnum() else
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A `machine` whose features are the presence of the hashed `terms`, which are in ascending order."""
+    """A `machine` whose features are the presence of hashed terms."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
-        rank: int = RANK,
-    ) -> Self:
-        """Learn from the whole texts of the documents that `labels` marks as `toxic` 1 or 0.
-
-        At most `max_examples` of them are used, chosen by hash. Their terms are counted across the
-        cluster, and the machine is fitted on `max_terms` bits per example. Null labels and null ids are
-        ignored, and an id with contradicting labels is toxic. Without labels, every score is 0.5.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, rank: int = RANK) -> Self:
+        """Learn from all terms of the documents that `labels` marks as `toxic` 1 or 0.
+
+        Copies of a text are one example, and at most `max_examples` examples are used, chosen by hash.
+        Null labels and null ids are ignored, and an id or a text with contradicting labels is toxic.
+        Without labels, every score is 0.5.
         """
-        known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-        sample = Snapshot(known.orderBy(F.xxhash64("doc_id"), id_order()).limit(max_examples))
-        texts = docs.select("doc_id", _readable(text_or_empty()).alias("text"))
-        examples = lookup_join(texts, sample.rows, "doc_id", "inner", sample.count)
-        terms = _chosen_terms(examples, max_terms)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
-                bits = np.packbits(_presence(batch["text"], terms), axis=1)
-                rows = binary_array(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
-                yield batch.select(["doc_id", "toxic"]).append_column("bits", rows)
-
-        packed = examples.mapInArrow(pack, "doc_id bigint, toxic boolean, bits binary")
-        table = packed.orderBy(F.xxhash64("doc_id"), "bits").limit(max_examples).toArrow()
-        rows = flat_bytes(table["bits"].combine_chunks())[0].reshape(len(table), (len(terms) + 7) // 8)
-        return cls(terms, FactorizationMachine.fit(rows, *numbers(table, "toxic"), len(terms), rank))
+                features, offsets = _presence(batch["text"])
+                lists = binary_array(features.astype(np.int32), offsets)
+                yield batch.select(["digest", "toxic"]).append_column("features", lists)
+
+        examples = _examples(docs, labels, max_examples)
+        packed = Snapshot(examples.mapInArrow(pack, "digest binary, toxic boolean, features binary"))
+        # Fetched a partition at a time, so that the rows are in memory only once.
+        fetched = sorted(packed.rows.toLocalIterator())
+        packed.discard()
+        rows = [np.frombuffer(row.features, np.int32) for row in fetched]
+        return cls(FactorizationMachine.fit(rows, np.array([row.toxic for row in fetched], bool), NUM_FEATURES, rank))
 
     def score(self, text: Column) -> Column:
-        """The probability that the whole of `text` is toxic. Null scores as a text without known terms."""
-        terms, machine = self.terms, self.machine
+        """The probability that the whole of `text` is toxic. Null scores as the empty text."""
+        machine = self.machine
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch({"text": texts})], "text")
-            scores = [machine.probabilities(_presence(part["text"], terms).astype(float)) for part in parts]
+            scores = [machine.probabilities(_presence(part["text"])) for part in parts]
             return pa.array(np.concatenate([np.empty(0), *scores]))
 
         return toxicity(_readable(F.coalesce(text, F.lit(""))))
@@ -93,36 +83,24 @@ class ToxicityModel:
         return docs.where(self.score(F.col("text")) < threshold)
 
 
-def _chosen_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms with the highest chi-square against the label, and the commonest, in equal numbers."""
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words, hashes = _terms(batch["text"])
-            terms, codes = np.unique(hashes, return_inverse=True)
-            pairs, _ = distinct((codes[:, words.codes] * len(batch) + words.owners).ravel())
-            code, owner = np.divmod(pairs, len(batch))
-            (toxic,) = numbers(batch, "toxic")
-            counts = [np.bincount(among, minlength=len(terms)) for among in (code, code[toxic[owner]])]
-            yield pa.record_batch([terms, *counts], ["term", "texts", "toxic"])
-
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    partial = examples.select("text", "toxic").mapInArrow(count_terms, "term bigint, texts bigint, toxic bigint")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    repeated = Snapshot(counts.where(F.col("texts") > 1)).rows
-    chi_square = (F.col("toxic") - toxic_share * F.col("texts")) ** 2 / F.col("texts")
-    telling, common = (repeated.orderBy(by.desc(), "term").limit(max_terms // 2) for by in (chi_square, F.col("texts")))
-    return np.unique(*numbers(telling.union(common).select("term").toArrow(), "term"))
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most `max_examples` distinct labelled texts: the `text`, its `digest` and whether it is `toxic`."""
+    by_id = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
+    known = Snapshot(by_id.agg((F.max("toxic") > 0).alias("toxic")))
+    texts = docs.select("doc_id", _readable(text_or_empty()).alias("text")).withColumn("digest", digest(F.col("text")))
+    labelled = lookup_join(texts, known.rows, "doc_id", "inner", known.count)
+    originals = labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    sample = Snapshot(originals.orderBy("digest").limit(max_examples))
+    examples = lookup_join(texts, sample.rows, ["doc_id", "digest"], "inner", sample.count)
+    return examples.select("digest", "toxic", "text").distinct()
 
 
-def _presence(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """Whether each text holds each of the ascending `terms`."""
+def _presence(texts: pa.Array) -> SparseRows:
+    """The features of all terms of each text."""
     words, hashes = _terms(texts)
-    present = np.zeros((len(texts), len(terms)), bool)
-    for of_words in hashes:
-        features = pc.index_in(of_words, pa.array(terms)).fill_null(-1).to_numpy()[words.codes]
-        present[words.owners[features >= 0], features[features >= 0]] = True
-    return present
+    starts = np.arange(len(texts) + 1) * NUM_FEATURES
+    cells, _ = distinct(((hashes % NUM_FEATURES).take(words.codes, axis=1) + starts[words.owners]).ravel())
+    return SparseRows(cells % NUM_FEATURES, np.searchsorted(cells, starts))
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:

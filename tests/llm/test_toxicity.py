@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyweave.llm import reports
-from tallyweave.llm.factorization_machine import FactorizationMachine
+from tallyweave.llm.factorization_machine import FactorizationMachine, SparseRows
 from tallyweave.llm.toxicity import ToxicityModel
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -25,7 +25,7 @@ def test_probabilities_equal_the_sum_over_pairs():
     present = [0, 2, 3, 5]
     pairs = sum(machine.factors[one] @ machine.factors[other] for one in present for other in present if one < other)
     expected = 1 / (1 + np.exp(-machine.bias - machine.weights[present].sum() - pairs))
-    assert np.allclose(machine.probabilities(np.isin(np.arange(6), present)[None].astype(float)), expected)
+    assert np.allclose(machine.probabilities(SparseRows.of([np.array(present)])), expected)
 
 
 def test_pairs_are_learned_that_no_sum_of_weights_can_tell(spark):
@@ -48,6 +48,26 @@ def test_held_out_documents(spark, medium_data):
     assert (toxic[:, None] > clean).mean() > 0.8 and (toxic >= 0.7).mean() >= 0.4 and (clean >= 0.7).mean() < 0.02
 
 
+def test_insults_are_found_when_one_toxic_text_is_a_third_of_the_labels(spark):
+    # The twenty insults and the copied rant are made up.
+    rows = [(n, prose(n, 30, 600) + f" {n // 4 % 20}snarf" * (n % 4 == 0)) for n in range(1200)]
+    copies = [(n, " ".join(f"{word}rant" for word in range(400))) for n in range(-400, 0)]
+    labels = [(n, int(n < 0 or n % 4 == 0)) for n in range(-400, 800)]
+    docs = documents(spark, rows + copies)
+    model = ToxicityModel.fit(docs, spark.createDataFrame(labels, LABEL_SCHEMA))
+    kept = model.drop_toxic(docs.where("doc_id < 0 OR doc_id >= 800"))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(800, 1200) if n % 4])
+
+
+def test_copies_of_a_text_are_one_example(spark, either_plan):
+    # "Snarfling" is a made-up insult.
+    rows = [(n, prose(n, 30, 300) + " snarfling" * (n % 4 == 0)) for n in range(100)]
+    copies = [rows[0]] * 50 + [(n, rows[0][1]) for n in range(100, 900, 4)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(900)], LABEL_SCHEMA)
+    once, often = (ToxicityModel.fit(documents(spark, docs), labels, max_examples=80) for docs in (rows, rows + copies))
+    assert all(map(np.array_equal, once.machine, often.machine))
+
+
 def test_odd_rows_and_labels(spark):
     # "Snarfling" is a made-up insult. Its inflection at the very end of a long text is still caught.
     taught = [(n, prose(n, 30, 300) + " snarfling" * (n % 4 == 0)) for n in range(100, 500)]
