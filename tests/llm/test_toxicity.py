@@ -41,6 +41,20 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell(spark):
     assert accuracy(ToxicityModel.fit(docs, known, rank=0), held_out, labels) < 0.65
 
 
+def test_pairs_are_learned_with_rare_words_that_are_neutral_alone(spark):
+    # The words are made up. Each of 100 invented groups is in 1% of the texts, and 1,000 other words are commoner.
+    generator, rows, labels = random.Random(1), [], {}
+    for doc_id in range(7000):
+        word, group = generator.randrange(2), generator.randrange(100)
+        filler = f"{prose(doc_id, 30, 1000)} {prose(doc_id + 7000, 10, 100_000)}"
+        rows.append((doc_id, f"{['Grub', 'snarf'][word]}, {filler} z{group}!"))
+        labels[doc_id] = int(word == group % 2)
+    docs, known = documents(spark, rows), spark.createDataFrame(list(labels.items())[:6000], LABEL_SCHEMA)
+    held_out = docs.where("doc_id >= 6000")
+    assert accuracy(ToxicityModel.fit(docs, known), held_out, labels) > 0.97
+    assert accuracy(ToxicityModel.fit(docs, known, rank=0), held_out, labels) < 0.65
+
+
 def test_held_out_documents(spark, medium_data):
     scores = reports.toxicity_scores(spark, medium_data)
     rows = scores.join(reports.load(spark, medium_data, "labels"), "doc_id").where("held_out").collect()
