@@ -1,6 +1,7 @@
 """A local Spark session and the data sets that the tests run on."""
 
 import os
+from itertools import takewhile
 
 import pytest
 
@@ -41,6 +42,22 @@ def as_if_large(session):
         yield
 
 
+@pytest.fixture
+def cost(session):
+    """A function that gives one metric, such as `shuffleWriteRecords`, of each stage since the test began."""
+    context, jvm = session.sparkContext._jsc.sc(), session._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = session.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    return lambda metric: [getattr(stage, metric)() for stage in takewhile(lambda new: new.stageId() > last, stages())]
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
