@@ -5,11 +5,12 @@ from itertools import product
 
 import pytest
 
+from tallyweave.graph import cycles
 from tallyweave.graph.communities import communities
 from tallyweave.operators.packs import PACKED_ROWS
 from tallyweave.session import temporary_settings
 from tests.brute_force import Graph
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
 from tests.test_graph import graph_of
 
 
@@ -31,6 +32,10 @@ def several_blocks(spark):
         yield
 
 
+def check(spark, algorithm):
+    assert_rows(algorithm(graph_of(spark, CITATIONS)), getattr(Graph(CITATIONS), algorithm.__name__)(), tolerance=1e-8)
+
+
 def rows_per_link(cost):
     return sum(cost("shuffleWriteRecords")) / len(CITATIONS)
 
@@ -41,3 +46,8 @@ def test_communities(spark, cost):
     assert Graph(CITATIONS).modularity({patent: community for patent, community, _ in found}) > 0.45
     with temporary_settings(spark, {PACKED_ROWS.name: str(PACKED_ROWS.default)}):
         assert rows_of(communities(graph_of(spark, CITATIONS))) == found
+
+
+def test_cycle_groups(spark, cost):
+    check(spark, cycles.cycle_groups)
+    assert rows_per_link(cost) < 3
