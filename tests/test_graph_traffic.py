@@ -51,3 +51,8 @@ def test_communities(spark, cost):
 def test_cycle_groups(spark, cost):
     check(spark, cycles.cycle_groups)
     assert rows_per_link(cost) < 3
+
+
+def test_chain_depths(spark, cost):
+    check(spark, cycles.chain_depths)
+    assert rows_per_link(cost) < 4
