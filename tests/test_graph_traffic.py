@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from tallyweave.graph import cycles
+from tallyweave.graph import cycles, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.operators.packs import PACKED_ROWS
 from tallyweave.session import temporary_settings
@@ -56,3 +56,8 @@ def test_cycle_groups(spark, cost):
 def test_chain_depths(spark, cost):
     check(spark, cycles.chain_depths)
     assert rows_per_link(cost) < 4
+
+
+def test_co_cited_pairs(spark, cost):
+    check(spark, similarity.co_cited_pairs)
+    assert rows_per_link(cost) < 2
