@@ -1,12 +1,15 @@
 """The graph algorithms give the same results in any number of blocks, and do not shuffle a row per link and step."""
 
+import math
 import random
-from itertools import product
+from collections import Counter
+from itertools import permutations, product
 
 import pytest
 
 from tallyweave.graph import cycles, similarity
 from tallyweave.graph.communities import communities
+from tallyweave.learning.recommendations import recommend_citations
 from tallyweave.operators.packs import PACKED_ROWS
 from tallyweave.session import temporary_settings
 from tests.brute_force import Graph
@@ -61,3 +64,17 @@ def test_chain_depths(spark, cost):
 def test_co_cited_pairs(spark, cost):
     check(spark, similarity.co_cited_pairs)
     assert rows_per_link(cost) < 2
+
+
+def test_recommendations(spark, cost):
+    found = recommend_citations(graph_of(spark, CITATIONS)).select("patent", "place", "score")
+    graph, citers = Graph(CITATIONS), Counter(cited for _, cited in set(CITATIONS))
+    cites, depths, expected = graph.cites, dict(graph.chain_depths()), []
+    together = Counter(pair for references in cites.values() for pair in permutations(references, 2))
+    doubt = {(a, b): 1 - n / (citers[a] + 5) for (a, b), n in together.items() if n > 1}
+    for patent in {citing for citing, _ in CITATIONS}:
+        missing = [other for other in citers.keys() - cites[patent] - {patent} if depths[other] <= depths[patent]]
+        scores = [1.0 - math.prod(doubt.get((own, other), 1) for own in cites[patent]) for other in missing]
+        expected += [(patent, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:5], 1)]
+    assert_rows(found, expected, tolerance=1e-6)
+    assert rows_per_link(cost) < 15
