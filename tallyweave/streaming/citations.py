@@ -3,11 +3,10 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyweave.functions.columns import one_row_each
 from tallyweave.operators.ordering import number_within
@@ -23,6 +22,12 @@ MILESTONES = tuple(10**power for power in range(19))
 
 _ARRIVAL = ("arrived_at", "event_id")
 
+# The property in which Spark tells a task the number of its micro-batch.
+_BATCH_NUMBER = "streaming.sql.batchId"
+
+# The tallies of a batch are added up in this many parts, of which a task holds one at a time.
+_BUCKETS = 512
+
 
 class CitationIngestStream(StreamJob):
     """Append each arriving raw line exactly once: to the edge table or, if malformed, to a quarantine."""
@@ -113,6 +118,8 @@ class WeeklyCitationStream(FeedStream):
 class CitationHistogramStream(FeedStream):
     """Keep the citation histogram live by moving newly cited patents from their old bucket to their new."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.result = self._table("histogram", "num_citations bigint, frequency bigint")
@@ -138,6 +145,8 @@ class CitationMilestoneStream(FeedStream):
     event from before the end of an earlier batch fails the stream, since the alerts would be wrong.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.result = self._table("alerts", "cited string, milestone bigint, event_id bigint")
@@ -152,7 +161,7 @@ class CitationMilestoneStream(FeedStream):
         before, after = F.col("before"), F.col("after")
         events = rows.where(F.col("event_id").isNotNull()).select("cited", *_ARRIVAL)
         self._require_in_order(events, batch)
-        passes_one = F.exists(F.lit(list(MILESTONES)), lambda milestone: milestone.between(before + 1, after))
+        passes_one = after >= F.coalesce(*(F.when(before < milestone, milestone) for milestone in MILESTONES))
         hot = HotKeys.detect(events, "cited")
         passing = Snapshot(hot.join(events, rows.where(passes_one).select("cited", before), "cited")).rows
         numbered = number_within(passing, "cited", _ARRIVAL, "number", hot)
@@ -168,22 +177,24 @@ class CitationMilestoneStream(FeedStream):
 
 
 def _count_changes(events: DataFrame) -> DataFrame:
-    """For each `cited` in a batch of a stream, its count `before` and `after`.
+    """For each `cited` in a batch of a stream in update mode, its count `before` and `after`.
 
     The counts live in the state store, so a batch touches only its own patents. Events are counted
-    before the shuffle, which leaves a hub few rows.
+    before the shuffle, which leaves a hub few rows, and then in buckets of patents, which leaves each
+    patent one row per batch. Its running sum less that newest row is its count before the batch.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(batch["cited"].value_counts().flatten(), ["cited", "added"])
 
-    def advance(key: tuple[str], tallies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (before,) = state.getOption or (0,)
-        after = before + sum(int(tally["added"].sum()) for tally in tallies)
-        state.update((after,))
-        yield pd.DataFrame({"cited": key, "before": before, "after": after})
+    def add_up(tallies: pa.Table) -> pa.Table:
+        sums = tallies.group_by("cited", use_threads=False).aggregate([("added", "sum")])
+        batch = int(TaskContext.get().getLocalProperty(_BATCH_NUMBER))
+        return pa.table({"cited": sums["cited"], "added": sums["added_sum"], "batch": np.full(len(sums), batch)})
 
-    by_patent = events.mapInArrow(tally, "cited string, added bigint").groupBy("cited")
-    changes = "cited string, before bigint, after bigint"
-    return by_patent.applyInPandasWithState(advance, changes, "count bigint", "append", GroupStateTimeout.NoTimeout)
+    tallies = events.mapInArrow(tally, "cited string, added bigint")
+    buckets = tallies.withColumn("bucket", F.pmod(F.xxhash64("cited"), F.lit(_BUCKETS))).groupBy("bucket")
+    per_batch = buckets.applyInArrow(add_up, "cited string, added bigint, batch bigint")
+    after = F.sum("added")
+    return per_batch.groupBy("cited").agg((after - F.max_by("added", "batch")).alias("before"), after.alias("after"))

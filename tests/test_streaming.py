@@ -124,6 +124,14 @@ def test_a_batch_touches_only_its_own_counts_and_few_copies_of_an_event(spark, t
     assert_rows(job.result.read(), [(1, 99), (2, 1)])
 
 
+def test_milestones_keep_their_counts_without_a_python_call_per_patent(spark, tmp_path):
+    events = [event(n, "a") for n in range(1, 101)]
+    catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, events[:9])
+    job, states = catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, events)
+    assert {state["operatorName"] for state in states} == {"dedupe", "stateStoreSave"}
+    assert_rows(job.result.read(), [("a", 1, 1), ("a", 10, 10), ("a", 100, 100)])
+
+
 def test_a_batch_out_of_order_fails_the_milestones(spark, tmp_path):
     catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, [event(5, "a")])
     with pytest.raises(StreamingQueryException, match="event 4 is out of order"):
