@@ -1,5 +1,6 @@
 """Importance scores for patents."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,43 +9,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
-from tallyweave.graph.links import CitationGraph
+from tallyweave.graph.adjacency import Adjacency, Columns, stored
+from tallyweave.graph.links import CitationGraph, in_small_tasks, link_degrees
 from tallyweave.graph.messages import Routes
 from tallyweave.session import temporary_settings
 from tallyweave.storage.scratch import Snapshot
 
+# Only circles are taken to be left once a round keeps this share of the senders or links.
+_DRAIN_UNTIL = 0.97
+
 # HITS values are scaled down once their sum passes this, which leaves ample room for another step.
 _RESCALE_ABOVE = 1e100
 
 
+@in_small_tasks
 def pagerank(
     graph: CitationGraph, damping: float = 0.85, tolerance: float = 1e-9, block_links: int = 250_000
 ) -> DataFrame:
     """Each patent's PageRank `score`. Patents that cite nothing share their score among all.
 
     That even sharing only rescales the solution, so it is left to the final normalization. Every
-    patent starts with one unit and passes on `damping` of whatever it newly receives. After each round
-    only the links of receivers stay live. Citations mostly point back in time, so those soon are few.
-    Tasks take `block_links` links at a time, and run as many steps as stay inside such a block.
+    patent starts with one unit and passes on `damping` of whatever it newly receives. Citations mostly
+    point back in time, so soon only circles keep anything moving. Their many rounds run on the few links
+    in and between circles. What leaves those goes through the rest of the graph once, at the end.
 
     It ends when all that is still to be passed on cannot add `tolerance` times its score to any patent.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
-    negligible = tolerance * (1 - damping)
-    senders = graph.degrees.selectExpr("patent AS citing", "refs", "1D AS fresh")
-    links, num_links, live = graph.citing_hubs.join(graph.links, senders, "citing"), graph.num_links, None
-    rounds: list[Snapshot] = []
-    while live is None or live.metrics["pending"] > negligible:
-        blocks = links.coalesce(num_links // block_links + 1)
-        with temporary_settings(links.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_links)}):
-            rounds.append(Snapshot(_passed_on(blocks, damping, negligible)))
-        receivers = rounds[-1].rows.selectExpr("patent AS citing", "fresh")
-        going_on = graph.citing_hubs.join(links.drop("fresh"), receivers, "citing")
-        live = live.advance(going_on) if live else Snapshot(going_on, pending=total(F.col("fresh") / F.col("refs")))
-        links, num_links = live.rows, live.count
-    received = Snapshot.union(rounds).select("patent", "score").union(graph.patents.withColumn("score", F.lit(1.0)))
-    return _scaled_to_one(Snapshot(received.groupBy("patent").agg(F.sum("score").alias("score")), total=total("score")))
+    graph, negligible = graph.numbered, tolerance * (1 - damping) / 2
+
+    def keep(own: Columns, received: np.ndarray) -> Columns:
+        pending = np.where(own["refs"] > 0, received, 0.0)
+        share = damping * pending / np.maximum(own["refs"], 1)
+        totals = {"pending": pending.sum(), "senders": np.count_nonzero(pending)}
+        return {"refs": own["refs"], "score": own.get("score", 0.0) + received, "share": share, **totals}
+
+    def keep_beyond_circles(own: Columns, received: np.ndarray) -> Columns:
+        return keep(own, received * own["beyond"])
+
+    with Adjacency(graph.links.toDF("src", "dst"), graph.num_patents, graph.num_links) as to_cited:
+
+        def flow(state: Snapshot, while_senders_below: float) -> Snapshot:
+            """Pass amounts on, for as long as the senders fall below that share of the round before."""
+            before = math.inf
+            while state.metrics["pending"] > negligible and state.metrics["senders"] < while_senders_below * before:
+                before = state.metrics["senders"]
+                state = state.advance(to_cited.spread(state.rows, "share", np.add, keep, ["refs", "score"]))
+            return state
+
+        start = to_cited.state(lambda own: keep(own, np.ones(len(own["refs"]))), graph.degrees.drop("citers"))
+        state = flow(stored(start, "pending", "senders"), _DRAIN_UNTIL)
+        if state.metrics["pending"] > negligible:
+            nodes = to_cited.rows(state.rows, "refs bigint, score double, share double")
+            nodes = nodes.withColumn("fresh", F.col("share") * F.col("refs") / damping).drop("share")
+            live = Snapshot(to_cited.edges_from(state.rows, "share").toDF("citing", "cited"))
+            gains = _circulated(graph, live, nodes.where("fresh > 0"), damping, negligible, block_links)
+            amounts = nodes.join(gains, "patent", "left").selectExpr(
+                "patent", "refs", "score - fresh AS score", "fresh + nvl(gain, 0) AS fresh", "isnull(gain) AS beyond"
+            )
+            state = state.advance(to_cited.state(lambda own: own | keep(own, own["fresh"]), amounts))
+            leaving = to_cited.spread(state.rows, "share", np.add, keep_beyond_circles, ["refs", "score", "beyond"])
+            state = flow(state.advance(leaving), math.inf)
+        scores = graph.named(to_cited.rows(state.rows, "score double"))
+    return _scaled_to_one(Snapshot(scores, total=total("score")))
 
 
 def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFrame:
@@ -71,6 +99,30 @@ def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFram
     return as_authority.join(_scaled_to_one(hubs).toDF("patent", "hub"), "patent", "full").fillna(0.0)
 
 
+def _circulated(
+    graph: CitationGraph, links: Snapshot, senders: DataFrame, damping: float, negligible: float, block_links: int
+) -> DataFrame:
+    """The `gain` of each `patent` that may lead into a circle, when `senders` pass on their `fresh` amounts.
+
+    Dead ends are dropped from the senders' `links` while that pays. Nothing comes back from a dead end.
+    Tasks take `block_links` links at a time, and run as many steps as stay inside such a block.
+    """
+    before = math.inf
+    while block_links // 2 < links.count < _DRAIN_UNTIL * before:
+        citers = links.rows.select(F.col("citing").alias("patent")).distinct()
+        before, links = links.count, links.advance(graph.attach(links.rows, citers, "cited", "semi"))
+    inner = Snapshot(link_degrees(links.rows).selectExpr("patent", "refs AS inner_refs").join(senders, "patent")).rows
+    rows = graph.attach(links.rows, inner, "citing", refs="refs", inner_refs="inner_refs", fresh="fresh")
+    live, rounds = Snapshot(rows, pending=total(F.col("fresh") / F.col("refs"))), []
+    while not rounds or live.metrics["pending"] > negligible:
+        blocks = live.rows.coalesce(live.count // block_links + 1)
+        with temporary_settings(graph.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_links)}):
+            rounds.append(Snapshot(_passed_on(blocks, damping, negligible)))
+        live = live.advance(graph.attach(live.rows.drop("fresh"), rounds[-1].rows, "citing", fresh="fresh"))
+    gains = Snapshot.union(rounds).select("patent", "score").union(inner.selectExpr("patent", "0D"))
+    return gains.groupBy("patent").agg(F.sum("score").alias("gain"))
+
+
 def _passed_on(links: DataFrame, damping: float, negligible: float) -> DataFrame:
     """Send each citer's `fresh` amount. For every cited `patent`: the `score` it gains, and how much is `fresh`."""
 
@@ -81,7 +133,7 @@ def _passed_on(links: DataFrame, damping: float, negligible: float) -> DataFrame
             shares, num_cited = damping / refs, cited.max() + 1
             arrived = np.bincount(cited, shares * block["fresh"].to_numpy())
             # A receiver whose links all lie in this block can pass its amount on at once.
-            is_local = (citing < num_cited) & (np.bincount(citing)[citing] == refs)
+            is_local = (citing < num_cited) & (np.bincount(citing)[citing] == block["inner_refs"].to_numpy())
             cited, citing, shares, score = cited[is_local], citing[is_local], shares[is_local], arrived
             while (sent := shares * arrived[citing]).sum() > damping * negligible / 2:
                 arrived = np.bincount(cited, sent, num_cited)
@@ -89,7 +141,7 @@ def _passed_on(links: DataFrame, damping: float, negligible: float) -> DataFrame
             fresh = np.where(np.bincount(citing, minlength=num_cited) > 0, arrived, score)
             yield pa.record_batch([ids.dictionary[:num_cited], score, fresh], ["patent", "score", "fresh"])
 
-    by_patent = links.mapInArrow(push, "patent string, score double, fresh double").groupBy("patent")
+    by_patent = links.mapInArrow(push, "patent bigint, score double, fresh double").groupBy("patent")
     return by_patent.agg(F.sum("score").alias("score"), F.sum("fresh").alias("fresh"))
 
 

@@ -76,3 +76,9 @@ def test_pagerank_goes_on_with_the_live_links_alone(spark, stored):
     citations = [("a", "b"), ("b", "a"), ("7", "a"), *((str(n), str(n // d)) for n in range(9, 300) for d in (5, 9))]
     check(spark, ranking.pagerank, citations, block_links=40)
     assert stored("fresh")[-1] <= 3 and len(stored("fresh")) <= 8
+
+
+def test_pagerank_does_not_repeat_the_links_behind_a_circle(spark, stored):
+    citations = [("a", "z"), ("z", "a"), *(("a", f"m{n}") for n in range(60)), *((f"m{n}", "old") for n in range(60))]
+    check(spark, ranking.pagerank, citations, block_links=40)
+    assert max(stored("fresh")) == 2
