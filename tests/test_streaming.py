@@ -132,6 +132,14 @@ def test_milestones_keep_their_counts_without_a_python_call_per_patent(spark, tm
     assert_rows(job.result.read(), [("a", 1, 1), ("a", 10, 10), ("a", 100, 100)])
 
 
+def test_the_histogram_keeps_its_counts_without_a_python_call_per_patent(spark, tmp_path):
+    events = [event(n, str(n % 700)) for n in range(2500)]
+    catch_up_on(spark, citations.CitationHistogramStream, tmp_path, events[:1000])
+    job, states = catch_up_on(spark, citations.CitationHistogramStream, tmp_path, events)
+    assert {state["operatorName"] for state in states} == {"dedupe", "stateStoreSave"}
+    assert_rows(job.result.read(), [(3, 300), (4, 400)])
+
+
 def test_a_batch_out_of_order_fails_the_milestones(spark, tmp_path):
     catch_up_on(spark, citations.CitationMilestoneStream, tmp_path, [event(5, "a")])
     with pytest.raises(StreamingQueryException, match="event 4 is out of order"):
