@@ -7,11 +7,12 @@ from itertools import permutations, product
 
 import pytest
 
-from tallyweave.graph import cycles, similarity
+from tallyweave.graph import cycles, influence, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.learning.recommendations import recommend_citations
 from tallyweave.operators.packs import PACKED_ROWS
 from tallyweave.session import temporary_settings
+from tallyweave.storage.scratch import Snapshot
 from tests.brute_force import Graph
 from tests.helpers import assert_rows, rows_of
 from tests.test_graph import graph_of
@@ -78,3 +79,16 @@ def test_recommendations(spark, cost):
         expected += [(patent, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:5], 1)]
     assert_rows(found, expected, tolerance=1e-6)
     assert rows_per_link(cost) < 15
+
+
+def test_reach_stores_each_sketch_once(spark, monkeypatch):
+    counts, store = [], Snapshot.__init__
+
+    def recording(snapshot, rows, **metrics):
+        store(snapshot, rows, **metrics)
+        counts.append(snapshot.count * ("sketch" in rows.columns))
+
+    monkeypatch.setattr(Snapshot, "__init__", recording)
+    found, truth = influence.estimated_reach(graph_of(spark, CITATIONS)).collect(), Graph(CITATIONS).reach()
+    assert len(found) == len(Graph(CITATIONS).patents) > sum(counts)
+    assert all(row.reach == pytest.approx(truth[row.patent], rel=0.2, abs=2) for row in found)
