@@ -92,3 +92,8 @@ def test_reach_stores_each_sketch_once(spark, monkeypatch):
     found, truth = influence.estimated_reach(graph_of(spark, CITATIONS)).collect(), Graph(CITATIONS).reach()
     assert len(found) == len(Graph(CITATIONS).patents) > sum(counts)
     assert all(row.reach == pytest.approx(truth[row.patent], rel=0.2, abs=2) for row in found)
+
+
+def test_second_generation(spark, cost):
+    check(spark, influence.second_generation)
+    assert rows_per_link(cost) < 2
