@@ -7,7 +7,7 @@ from itertools import permutations, product
 
 import pytest
 
-from tallyweave.graph import cycles, influence, similarity
+from tallyweave.graph import cohesion, cycles, influence, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.learning.recommendations import recommend_citations
 from tallyweave.operators.packs import PACKED_ROWS
@@ -97,3 +97,8 @@ def test_reach_stores_each_sketch_once(spark, monkeypatch):
 def test_second_generation(spark, cost):
     check(spark, influence.second_generation)
     assert rows_per_link(cost) < 2
+
+
+def test_core_numbers(spark, cost):
+    check(spark, cohesion.core_numbers)
+    assert rows_per_link(cost) < 2
