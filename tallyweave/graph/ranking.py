@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 from tallyweave.functions.columns import total
 from tallyweave.graph.adjacency import Adjacency, Columns, stored
 from tallyweave.graph.links import CitationGraph, in_small_tasks, link_degrees
-from tallyweave.graph.messages import Routes
+from tallyweave.operators.citations import reverse_edges
 from tallyweave.session import temporary_settings
 from tallyweave.storage.scratch import Snapshot
 
 # Only circles are taken to be left once a round keeps this share of the senders or links.
 _DRAIN_UNTIL = 0.97
 
-# HITS values are scaled down once their sum passes this, which leaves ample room for another step.
-_RESCALE_ABOVE = 1e100
-
 
 @in_small_tasks
 def pagerank(
@@ -75,28 +72,34 @@ def pagerank(
     return _scaled_to_one(Snapshot(scores, total=total("score")))
 
 
+@in_small_tasks
 def hubs_and_authorities(graph: CitationGraph, iterations: int = 10) -> DataFrame:
     """Each patent's `authority` and `hub` value after `iterations` of Kleinberg's HITS.
 
     An authority is cited by good hubs, and a hub cites good authorities. Both sum to 1. Scaling
-    commutes with the sums, so it is put off until the end or until values grow too large.
+    commutes with the sums, so one stored state serves for both halves of an iteration.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
+    graph = graph.numbered
+    size = graph.num_patents, graph.num_links
+
+    def summed(links: Adjacency, scores: DataFrame, scale: float = 1.0) -> DataFrame:
+        return links.spread(scores, "score", np.add, lambda _, received: {"score": received / (scale or 1.0)})
 
-    def summed(routes: Routes, scores: Snapshot) -> DataFrame:
-        sent = _scaled_to_one(scores) if scores.metrics["total"] > _RESCALE_ABOVE else scores.rows
-        return routes.send(sent).groupBy("patent").agg(F.sum("score").alias("score"))
+    def scaled(scores: Snapshot, name: str) -> DataFrame:
+        rows = to_cited.rows(scores.rows, "score double", where="score")
+        return rows.select("patent", (F.col("score") / scores.metrics["score"]).alias(name))
 
-    in_degrees = graph.links.groupBy(F.col("cited").alias("patent")).agg(F.sum(F.lit(1.0)).alias("score"))
-    with Routes.to_cited(graph) as to_cited, Routes.to_citers(graph) as to_citers:
-        authorities = Snapshot(in_degrees, total=total("score"))
-        hubs = Snapshot(summed(to_citers, authorities), total=total("score"))
+    to_cited, to_citers = Adjacency(graph.links.toDF("src", "dst"), *size), Adjacency(reverse_edges(graph.links), *size)
+    with to_cited, to_citers:
+        ones = to_cited.state(lambda own: {"score": np.ones_like(own["node"])})
+        authorities = stored(summed(to_cited, ones), "score")
         for _ in range(iterations - 1):
-            authorities = authorities.advance(summed(to_cited, hubs))
-            hubs = hubs.advance(summed(to_citers, authorities))
-    as_authority = _scaled_to_one(authorities).toDF("patent", "authority")
-    return as_authority.join(_scaled_to_one(hubs).toDF("patent", "hub"), "patent", "full").fillna(0.0)
+            passed_back = summed(to_citers, authorities.rows, authorities.metrics["score"])
+            authorities = authorities.advance(summed(to_cited, passed_back))
+        hubs = stored(summed(to_citers, authorities.rows), "score")
+    return graph.named(scaled(authorities, "authority").join(scaled(hubs, "hub"), "patent", "full").fillna(0.0))
 
 
 def _circulated(

@@ -7,7 +7,7 @@ from itertools import permutations, product
 
 import pytest
 
-from tallyweave.graph import cohesion, cycles, influence, similarity
+from tallyweave.graph import cohesion, cycles, influence, ranking, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.learning.recommendations import recommend_citations
 from tallyweave.operators.packs import PACKED_ROWS
@@ -102,3 +102,8 @@ def test_second_generation(spark, cost):
 def test_core_numbers(spark, cost):
     check(spark, cohesion.core_numbers)
     assert rows_per_link(cost) < 2
+
+
+def test_hubs_and_authorities(spark, cost):
+    check(spark, ranking.hubs_and_authorities)
+    assert rows_per_link(cost) < 1
