@@ -4,15 +4,17 @@ Evidence is added up in whole numbers. Sums therefore do not depend on the order
 agree on every prediction.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.columns import total
-from tallyweave.graph.links import CitationGraph, both_ways
-from tallyweave.graph.messages import Routes
+from tallyweave.graph.adjacency import Adjacency, Columns, stored, strongest
+from tallyweave.graph.links import CitationGraph, both_ways, in_small_tasks
 from tallyweave.learning.bags import WordBags
 from tallyweave.learning.labels import Labels
-from tallyweave.operators.skew import HotKeys
+from tallyweave.operators.ordering import number_rows
+from tallyweave.operators.skew import HotKeys, lookup_join
 from tallyweave.operators.words import word_count
 from tallyweave.storage.scratch import Snapshot
 
@@ -47,6 +49,7 @@ def classify_files(lines: DataFrame, topics: Labels, half_weight_words: int = 10
     return _for_all(files, _winners(votes, "file_name"), topics, "predicted_topic")
 
 
+@in_small_tasks
 def classify_patents(graph: CitationGraph, fields: Labels) -> DataFrame:
     """A `predicted_field` for every patent of the graph.
 
@@ -54,18 +57,39 @@ def classify_patents(graph: CitationGraph, fields: Labels) -> DataFrame:
     and again until it reaches no further patent. A vote weighs less the more links the voter has and
     the closer its own election was. Patents out of reach get the commonest field.
     """
-    known = Snapshot(fields.training(graph.patents).withColumn("confidence", F.lit(1.0))).rows
-    voices = graph.degrees.withColumn("voice", _UNIT * F.pow(F.col("citers") + F.col("refs"), -0.25))
-    edges = graph.attach(both_ways(graph.links, "citing", "cited"), known, "dst", "anti")
-    guessed, reached = Snapshot(known.limit(0)), -1
-    with Routes(graph.attach(edges, voices, "src", voice="voice"), graph.hubs) as routes:
-        while guessed.count > reached:
-            ballots = routes.send(known.union(guessed.rows))
-            votes = ballots.select("patent", "label", F.ceil(F.col("voice") * F.col("confidence")).alias("votes"))
-            confidence = (_GUESS_WEIGHT * F.col("share") ** 2).alias("confidence")
-            reached = guessed.count
-            guessed = guessed.advance(_winners(votes, "patent").select("patent", "label", confidence))
-    return _for_all(graph.patents, known.union(guessed.rows), fields, "predicted_field")
+    graph = graph.numbered
+    patents = graph.ids.selectExpr("id AS patent")
+    known = Snapshot(fields.training(patents).toDF("id", "field").join(graph.ids, "id").drop("id"))
+    codes = Snapshot(number_rows(known.rows.select("field").distinct(), ["field"], "code"))
+    common = HotKeys.detect(known.rows, "field", known.count)
+    given = common.join(known.rows, codes.rows, "field").select("patent", F.col("code").alias("given"))
+    voices = graph.degrees.select("patent", (_UNIT * F.pow(F.col("citers") + F.col("refs"), -0.25)).alias("voice"))
+
+    def voting(own: Columns, guess: np.ndarray, share: np.ndarray) -> Columns:
+        """Fields have codes from 1, in their own order. A `label` is one less, so a patent without one is silent."""
+        is_known = own["given"] > 0
+        weight = np.ceil(own["voice"] * np.where(is_known, 1.0, _GUESS_WEIGHT * share**2)).astype(np.int64)
+        label = np.where(is_known, own["given"], guess) - 1
+        return {"label": label, "weight": weight, "reached": np.count_nonzero(label >= 0)}
+
+    def elect(own: Columns, votes: Columns) -> Columns:
+        winners = strongest(votes["place"], votes["weight"])
+        places, guess, share = votes["place"][winners], np.zeros_like(own["node"]), np.zeros(len(own["node"]))
+        guess[places] = votes["label"][winners] + 1
+        share[places] = votes["weight"][winners] / np.bincount(votes["place"], votes["weight"])[places]
+        return voting(own, guess, share)
+
+    with Adjacency(both_ways(graph.links, "citing", "cited"), graph.num_patents, 2 * graph.num_links) as around:
+        start, nothing = voices.join(given, "patent", "left").fillna(0), np.zeros(1, np.int64)
+        state = first = stored(around.state(lambda own: own | voting(own, nothing, nothing), start), "reached")
+        fixed, reached = first.rows.where(F.col("name").isin("voice", "given")), -1
+        while state.metrics["reached"] > reached:
+            reached = state.metrics["reached"]
+            elected = around.tally(state.rows.union(fixed), ["label", "weight"], elect, ["voice", "given"])
+            state = stored(elected, "reached") if state is first else state.advance(elected)
+        coded = around.rows(state.rows, "label bigint").selectExpr("patent", "label + 1 AS code")
+    decided = graph.named(lookup_join(coded, codes.rows, "code", "inner", codes.count))
+    return _for_all(patents, decided.selectExpr("patent", "field AS label"), fields, "predicted_field")
 
 
 def _topic_weights(bags: WordBags, training: DataFrame, half_weight_words: int) -> DataFrame:
@@ -84,10 +108,10 @@ def _topic_weights(bags: WordBags, training: DataFrame, half_weight_words: int)
 
 
 def _winners(votes: DataFrame, key: str) -> DataFrame:
-    """Per key: the `label` with most `votes`, the smallest on a tie, and its `share` of the votes."""
+    """Per key: the `label` with most `votes`, the smallest on a tie."""
     tallies = votes.groupBy(key, "label").agg(F.sum("votes").alias("votes"))
     winner = F.min(F.struct((-F.col("votes")).alias("deficit"), "label"))["label"]
-    return tallies.groupBy(key).agg(winner.alias("label"), (F.max("votes") / F.sum("votes")).alias("share"))
+    return tallies.groupBy(key).agg(winner.alias("label"))
 
 
 def _for_all(items: DataFrame, decided: DataFrame, labels: Labels, name: str) -> DataFrame:

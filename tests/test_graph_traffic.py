@@ -9,6 +9,8 @@ import pytest
 
 from tallyweave.graph import cohesion, cycles, influence, ranking, similarity
 from tallyweave.graph.communities import communities
+from tallyweave.learning.classifiers import classify_patents
+from tallyweave.learning.labels import Labels
 from tallyweave.learning.recommendations import recommend_citations
 from tallyweave.operators.packs import PACKED_ROWS
 from tallyweave.session import temporary_settings
@@ -107,3 +109,16 @@ def test_core_numbers(spark, cost):
 def test_hubs_and_authorities(spark, cost):
     check(spark, ranking.hubs_and_authorities)
     assert rows_per_link(cost) < 1
+
+
+def field_labels(spark):
+    """The first letter of an id is its field. All but the oldest generation are held out."""
+    rows = [(patent, patent[0], patent[1] != "0") for patent in Graph(CITATIONS).patents if patent != "hub"]
+    return Labels(spark.createDataFrame(rows, "patent string, field string, held_out boolean"), "patent", "field")
+
+
+def test_patent_fields(spark, cost):
+    found = dict(classify_patents(graph_of(spark, CITATIONS), field_labels(spark)).collect())
+    assert found.pop("hub") in "ab" and len(found) == 480
+    assert all(field == patent[0] for patent, field in found.items())
+    assert rows_per_link(cost) < 2
