@@ -122,3 +122,10 @@ def test_patent_fields(spark, cost):
     assert found.pop("hub") in "ab" and len(found) == 480
     assert all(field == patent[0] for patent, field in found.items())
     assert rows_per_link(cost) < 2
+
+
+def test_accuracy_of_patent_fields(spark, cost):
+    fields = field_labels(spark)
+    predicted = classify_patents(graph_of(spark, CITATIONS), fields)
+    assert_rows(fields.accuracy(predicted, "predicted_field"), [(360, 1.0, 0.5)])
+    assert rows_per_link(cost) < 2
