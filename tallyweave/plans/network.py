@@ -6,7 +6,9 @@ from tallyweave.graph import cohesion, communities, components, cycles, influenc
 from tallyweave.graph.links import CitationGraph, distinct_links, link_degrees
 from tallyweave.plans import sql_fragments as sql
 from tallyweave.plans.citations import IDS_PER_PAGE
+from tallyweave.session import small_tasks
 from tallyweave.sources.dataset import load_table
+from tallyweave.storage.scratch import Snapshot
 
 
 def patent_link_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +41,9 @@ GROUP BY 1, 2, 3
 
 def citation_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of links received and made, with the zero bucket and tail shares."""
-    links = distinct_links(load_table(spark, data_dir, "patent_citations"))
-    return summaries.degree_distribution(link_degrees(links))
+    citations = load_table(spark, data_dir, "patent_citations")
+    with small_tasks(spark, citations.count()):
+        return Snapshot(summaries.degree_distribution(link_degrees(distinct_links(citations)))).rows
 
 
 CITATION_DEGREE_DISTRIBUTION_SQL = f"""
