@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.operators import audits, citations, histograms
 from tallyweave.plans import sql_fragments as sql
+from tallyweave.session import small_tasks
 from tallyweave.sinks.catalog import publish_table
 from tallyweave.sources.dataset import load_table
 from tallyweave.sources.text import COUNT_FORMAT, EDGE_FORMAT
+from tallyweave.storage.scratch import Snapshot
 
 IDS_PER_PAGE = 1000
 
@@ -101,7 +103,9 @@ FROM patent_citations WHERE cited IS NOT NULL GROUP BY cited QUALIFY place <= 10
 
 def patent_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patent's citations received and made, including patents that are never cited."""
-    return citations.citation_degrees(_edges(spark, data_dir))
+    edges = _edges(spark, data_dir)
+    with small_tasks(spark, edges.count()):
+        return Snapshot(citations.citation_degrees(edges)).rows
 
 
 PATENT_DEGREES_SQL = """

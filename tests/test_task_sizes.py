@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyweave.plans import network
+from tallyweave.plans import citations, network
 from tallyweave.session import TASK_ROWS, shuffle_partitions, temporary_settings
 
 
@@ -24,3 +24,7 @@ def most_tasks(spark, tmp_path, cost):
 
 def test_degree_distribution(most_tasks):
     assert most_tasks(network.citation_degree_distribution, 5) >= 40
+
+
+def test_patent_degrees(most_tasks):
+    assert most_tasks(citations.patent_degrees, 2007) >= 40
