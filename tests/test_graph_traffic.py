@@ -129,3 +129,8 @@ def test_accuracy_of_patent_fields(spark, cost):
     predicted = classify_patents(graph_of(spark, CITATIONS), fields)
     assert_rows(fields.accuracy(predicted, "predicted_field"), [(360, 1.0, 0.5)])
     assert rows_per_link(cost) < 2
+
+
+def test_similar_by_references(spark, cost):
+    check(spark, similarity.similar_by_references)
+    assert rows_per_link(cost) < 13

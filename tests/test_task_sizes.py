@@ -28,3 +28,7 @@ def test_degree_distribution(most_tasks):
 
 def test_patent_degrees(most_tasks):
     assert most_tasks(citations.patent_degrees, 2007) >= 40
+
+
+def test_similar_patents(most_tasks):
+    assert most_tasks(network.similar_patents_by_references, 0) >= 40
