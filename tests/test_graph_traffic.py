@@ -134,3 +134,8 @@ def test_accuracy_of_patent_fields(spark, cost):
 def test_similar_by_references(spark, cost):
     check(spark, similarity.similar_by_references)
     assert rows_per_link(cost) < 13
+
+
+def test_triangles(spark, cost):
+    check(spark, cohesion.triangles)
+    assert rows_per_link(cost) < 2.5
