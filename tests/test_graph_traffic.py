@@ -7,7 +7,7 @@ from itertools import permutations, product
 
 import pytest
 
-from tallyweave.graph import cohesion, cycles, influence, ranking, similarity
+from tallyweave.graph import cohesion, components, cycles, influence, ranking, similarity
 from tallyweave.graph.communities import communities
 from tallyweave.learning.classifiers import classify_patents
 from tallyweave.learning.labels import Labels
@@ -139,3 +139,8 @@ def test_similar_by_references(spark, cost):
 def test_triangles(spark, cost):
     check(spark, cohesion.triangles)
     assert rows_per_link(cost) < 2.5
+
+
+def test_connected_components(spark, cost):
+    check(spark, components.connected_components)
+    assert rows_per_link(cost) < 1.5
