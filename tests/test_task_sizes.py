@@ -32,3 +32,7 @@ def test_patent_degrees(most_tasks):
 
 def test_similar_patents(most_tasks):
     assert most_tasks(network.similar_patents_by_references, 0) >= 40
+
+
+def test_generations(most_tasks):
+    assert most_tasks(network.citation_generations, 287) >= 40
