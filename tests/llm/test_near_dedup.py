@@ -12,6 +12,7 @@ from tallyweave.llm import near_dedup
 from tallyweave.llm.block_sieve import sieve
 from tallyweave.llm.components import Components
 from tallyweave.llm.parity_sketch import Similarity
+from tallyweave.storage.scratch import Snapshot
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, prose
 
@@ -97,5 +98,13 @@ def test_components_of_links_that_span_many_tasks(spark):
     assert_rows(by_label.agg(F.min("node"), F.count("*")).drop("label"), [(0, 201), (1, 402), (603, 1)])
 
 
+def test_members_of_settled_stars_are_not_labelled_again(spark):
+    components = Components()
+    components.add(spark.range(49).selectExpr("id AS one", "id + 1 AS other"))
+    rows = [(star, 0, node) for star in range(20) for node in range(50)] + [(20, 0, 0), (20, 0, 99)]
+    members = Snapshot(spark.createDataFrame(rows, "star bigint, band tinyint, node bigint"))
+    assert_rows(near_dedup._unsettled(members, components).rows.select("star", "node"), [(20, 0), (20, 99)])
+
+
 def test_empty_table(no_docs):
     assert near_dedup.near_duplicate_groups(no_docs).count() == 0

@@ -1,6 +1,8 @@
 """The toxicity model is accurate on held-out documents, and learns what only pairs of terms show."""
 
 import random
+import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,3 +98,19 @@ def test_without_labels_or_documents(spark, no_docs):
     model = ToxicityModel.fit(no_docs, spark.createDataFrame([], LABEL_SCHEMA))
     assert_rows(documents(spark, [(1, "any"), (2, None)]).select(model.score(F.col("text"))), [(0.5,), (0.5,)])
     assert model.drop_toxic(no_docs).count() == 0
+
+
+def test_the_features_of_the_examples_are_not_held_in_memory(spark, monkeypatch):
+    text = "array_join(transform(sequence(1, 4000), n -> string(hash(id, n))), ' ') AS text"
+    docs = spark.range(200, numPartitions=8).selectExpr("id AS doc_id", text, "id % 2 AS toxic")
+
+    def measure(rows, *_):
+        return tracemalloc.get_traced_memory()[0], sum(row.nbytes for row in rows)
+
+    monkeypatch.setattr("tallyweave.llm.toxicity.FactorizationMachine", Mock(fit=measure))
+    tracemalloc.start()
+    try:
+        held, of_features = ToxicityModel.fit(docs, docs).machine
+    finally:
+        tracemalloc.stop()
+    assert held < of_features / 2
