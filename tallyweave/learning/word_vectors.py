@@ -1,24 +1,36 @@
 """Words that are used alike, learned from the words around them."""
 
-from collections.abc import Callable
-from itertools import count
+import logging
+import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.columns import one_row_each, total
-from tallyweave.functions.vectors import dot, weighted_sum
-from tallyweave.operators.ordering import number_rows, top_k_per_group
-from tallyweave.operators.skew import HotKeys
-from tallyweave.operators.word_usage import word_pairs
+from tallyweave.functions.vectors import weighted_sum
+from tallyweave.learning.cells import PAIR_SCHEMA, as_matrix, cell_mates, fit_centres, normalized, visits_needed
+from tallyweave.learning.meetings import Meetings
+from tallyweave.operators.ordering import top_k_per_group
+from tallyweave.operators.packs import PACK_SCHEMA, by_bucket, dealt, pack, unpack
 from tallyweave.storage.scratch import Snapshot
 
-_SIGNATURE_BITS = 48
-_ORDERS_PER_ROUND = 8
+# The task code of this module travels with each job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+logger = logging.getLogger(__name__)
+
 _PROBE_WORDS = 512
-_PAIR_SCHEMA = "word string, similar_word string, similarity double"
+
+# A word visits at least this many cells, and all of them if there are at most this many.
+_LEAST_VISITS, _FEW_CELLS = 8, 32
+
+# Vectors rest in homes, one for each tile, by their word's number. A home is one row: a pack, and its vectors' sum.
+_HOME_SCHEMA = "pack binary, sums array<double>"
 
 # Similarities are rounded, and two roundings of one value may differ by a last digit.
 _SIMILARITY_DECIMALS = 6
@@ -34,116 +46,164 @@ def word_vectors(lines: DataFrame, window: int = 5, dimensions: int = 32, steps:
     Two words meet when they are at most `window` places apart in a line. Each word starts from a
     random vector and, `steps` times, becomes the weighted sum of the words it meets. This is an
     iterated random projection (Chen et al., 2019) of the matrix of pointwise mutual information.
-    It consists of joins and sums, so the vocabulary may be of any size.
+    The matrix is cut into tiles, and a vector moves once to each tile that needs it, not once per pair.
     """
-    associations, hot = _associations(lines, window)
-    signs = [F.when(F.xxhash64(F.lit(axis), "context") < 0, -1.0).otherwise(1.0) for axis in range(dimensions)]
-    vectors = _summed_contexts(associations.withColumn("vector", F.array(*signs)), dimensions)
-    for _ in range(steps - 1):
-        contexts = hot.join(associations, vectors.toDF("context", "vector"), "context")
-        vectors = _summed_contexts(contexts, dimensions)
-    return vectors
+    meetings = Meetings(lines, window)
+    homes = Snapshot(_random_start(meetings, dimensions), sums=weighted_sum("sums", "1", dimensions))
+    mean = np.zeros(dimensions)
+    for _ in range(max(1, steps)):
+        homes = homes.advance(_summed_contexts(meetings, _sent_to_tiles(homes.rows, mean, meetings.bands)))
+        mean = np.array(homes.metrics["sums"]) / max(meetings.words.count, 1)
+    meetings.tiles.discard()
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, vectors, _ in _centred(batches, mean):
+            lists = pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * dimensions, vectors.ravel())
+            yield pa.record_batch({"number": numbers, "vector": lists})
+
+    numbered = homes.rows.mapInArrow(as_rows, "number bigint, vector array<double>")
+    return numbered.join(meetings.words.rows, "number").select("word", "vector")
 
 
 def nearest_words(vectors: DataFrame, k: int = 5, min_recall: float = 0.95, block_size: int = 1024) -> DataFrame:
     """Each word's `k` nearest words by cosine: `word`, `place`, `similar_word` and `similarity`.
 
-    Words are sorted by which side of random hyperplanes they lie on, which puts similar words close
-    together (Charikar, 2002), and are compared within blocks of that order. All blocks are equally
-    large, even if many vectors coincide. Further orders are added until `min_recall` of the true
-    neighbours are found, as measured on a fixed number of words that are compared with all others.
+    Words are grouped into cells of about `block_size` similar ones, and each is compared with the words of
+    the cells nearest to it. It visits so many that `min_recall` of the true neighbours are found, as measured
+    on a fixed number of words that are compared with all others. Up to 32 cells, the search is exact.
     """
-    stored = Snapshot(vectors.select("word", "vector")).rows
-    true_neighbours = Snapshot(_nearest(_probed(stored, k), k))
+    stored = Snapshot(vectors.select("word", F.col("vector").cast("array<double>")))
+    probes = stored.rows.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toArrow()
+    true_neighbours = Snapshot(_nearest(_probed(stored.rows, probes, k), k))
+    if not true_neighbours.count:
+        return true_neighbours.rows
     # One row for each of the probe words at most.
     bars = F.broadcast(true_neighbours.rows.groupBy("word").agg(F.min("similarity").alias("bar")))
-    found = Snapshot(_nearest(_block_mates(stored, k, block_size, seed=0), k))
-    for seed in count(1):
+    centres = fit_centres(stored, block_size)
+    wanted = stored.rows.toDF("similar_word", "vector").join(F.broadcast(true_neighbours.rows), "similar_word")
+    visits = _enough_visits(centres, probes, wanted.toArrow(), min_recall)
+    while True:
+        found = Snapshot(_nearest(cell_mates(stored.rows, centres, visits, k, block_size), k))
         hits = found.rows.join(bars, "word").where(F.col("similarity") >= F.col("bar") - _ROUNDING).count()
-        if hits >= min_recall * true_neighbours.count:
+        logger.info("recall %.3f with %d of %d cells", hits / true_neighbours.count, visits, len(centres))
+        if hits >= min_recall * true_neighbours.count or visits == len(centres):
             return found.rows
-        found = found.advance(_nearest(found.rows.drop("place").union(_block_mates(stored, k, block_size, seed)), k))
+        found.discard()
+        visits = min(2 * visits, len(centres))
+
 
+def _probed(vectors: DataFrame, probes: pa.Table, k: int) -> DataFrame:
+    """The best of each batch of all words for every probe word, itself included if it is among them."""
 
-def _probed(vectors: DataFrame, k: int) -> DataFrame:
-    """The best of each batch of all words for every probe word."""
-    probes, compare = vectors.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toPandas(), _comparer(k)
-    return vectors.mapInPandas(lambda batches: (compare(probes, batch) for batch in batches), _PAIR_SCHEMA)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cosines = as_matrix(probes["vector"]) @ as_matrix(batch["vector"]).T
+            best = np.argpartition(-cosines, min(k, len(batch) - 1), axis=1)[:, : k + 1]
+            own, other = np.repeat(np.arange(len(probes)), best.shape[1]), best.ravel()
+            pairs = {"word": probes["word"].take(own), "similar_word": batch["word"].take(other)}
+            yield from pa.table(pairs | {"similarity": cosines[own, other]}).to_batches()
 
+    return vectors.mapInArrow(compare, PAIR_SCHEMA)
 
-def _block_mates(vectors: DataFrame, k: int, block_size: int, seed: int) -> DataFrame:
-    """The best of each word's block in each of several random orders."""
 
-    @F.pandas_udf("array<bigint>")
-    def signatures(batch: pd.Series) -> pd.Series:
-        matrix = np.stack(batch.to_numpy())
-        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], _ORDERS_PER_ROUND * _SIGNATURE_BITS))
-        sides = (matrix @ planes > 0).reshape(len(matrix), _ORDERS_PER_ROUND, _SIGNATURE_BITS)
-        return pd.Series(list(sides @ (1 << np.arange(_SIGNATURE_BITS))))
+def _enough_visits(centres: np.ndarray, probes: pa.Table, neighbours: pa.Table, min_recall: float) -> int:
+    """The number of cells in which the `probes` find `min_recall` of their `neighbours`, plus two standard errors."""
+    if len(centres) <= _FEW_CELLS:
+        return len(centres)
+    own = probes["vector"].take(pc.index_in(neighbours["word"], probes["word"]))
+    needed = visits_needed(centres, as_matrix(own), as_matrix(neighbours["vector"]))
+    aim = min(1.0, min_recall + 2 * math.sqrt(min_recall * (1 - min_recall) / len(probes)))
+    return max(_LEAST_VISITS, int(np.quantile(needed, aim, method="higher")))
 
-    signed, compare = Snapshot(vectors.withColumn("signatures", signatures("vector"))).rows, _comparer(k)
-    placed = signed.select(*vectors.columns, F.posexplode("signatures").alias("ordering", "signature"))
-    return (
-        number_rows(placed, ["ordering", "signature", "word"], "position")
-        .select(*vectors.columns, "ordering", F.ceil(F.col("position") / block_size).alias("block"))
-        .groupBy("ordering", "block")
-        .applyInPandas(lambda block: compare(block, block), _PAIR_SCHEMA)
-    )
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    others = pairs.where(F.col("word") != F.col("similar_word"))
+    rounded = others.withColumn("similarity", F.round("similarity", _SIMILARITY_DECIMALS))
+    return top_k_per_group(rounded, "word", [F.desc("similarity"), "similar_word"], k)
 
-def _comparer(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function for tasks that pairs each word with its nearest candidates, itself included if it is one."""
 
-    def compare(words: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        cosines = np.stack(words["vector"].to_numpy()) @ np.stack(candidates["vector"].to_numpy()).T
-        best = np.argpartition(-cosines, min(k, len(candidates) - 1), axis=1)[:, : k + 1]
-        own, other = np.repeat(np.arange(len(words)), best.shape[1]), best.ravel()
-        pairs = {"word": words["word"].to_numpy()[own], "similar_word": candidates["word"].to_numpy()[other]}
-        return pd.DataFrame(pairs | {"similarity": cosines[own, other]})
+def _random_start(meetings: Meetings, dimensions: int) -> DataFrame:
+    """Homes of vectors of signs that depend on the word alone."""
+    bands = meetings.bands
 
-    return compare
+    def settle(words: pa.Table) -> pa.Table:
+        vectors = as_matrix(words["signs"]).astype(float)
+        return _home(words["number"].to_numpy(), vectors, np.ones((len(words), bands), bool))
 
+    signs = F.array(*(F.when(F.xxhash64(F.lit(axis), "word") < 0, -1).otherwise(1) for axis in range(dimensions)))
+    home = (F.col("number") % bands**2).cast("int")
+    words = meetings.words.rows.select("number", signs.cast("array<tinyint>").alias("signs"), home.alias("bucket"))
+    return by_bucket(words, bands**2).applyInArrow(settle, _HOME_SCHEMA)
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
-    distinct = pairs.where(F.col("word") != F.col("similar_word")).groupBy("word", "similar_word")
-    rounded = distinct.agg(F.round(F.max("similarity"), _SIMILARITY_DECIMALS).alias("similarity"))
-    return top_k_per_group(rounded, "word", [F.desc("similarity"), "similar_word"], k)
+
+def _sent_to_tiles(homes: DataFrame, mean: np.ndarray, bands: int) -> DataFrame:
+    """Packs that bring each tile the `number` and `vector` of its contexts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, vectors, wanted in _centred(batches, mean):
+            word_bands, rows = np.nonzero(wanted.T)
+            copies = pa.table({"number": numbers[rows], "vector": _to_bytes(vectors[rows])})
+            yield from dealt(copies, word_bands * bands + numbers[rows] % bands).to_batches()
+
+    return homes.mapInArrow(send, PACK_SCHEMA)
 
 
-def _associations(lines: DataFrame, window: int) -> tuple[DataFrame, HotKeys]:
-    """`word`, `context` and their positive `weight`, with the words that have very many contexts.
+def _summed_contexts(meetings: Meetings, contexts: DataFrame) -> DataFrame:
+    """Homes of the sum of each word's weighted context vectors, scaled to length 1.
 
     The weight is a smooth form of the positive mutual information, times ln(1 + meetings). Every meeting
     counts, but single ones and those that chance explains count little.
     """
-    first, second, meetings = F.col("first_word"), F.col("second_word"), F.col("meetings")
-    unordered = Snapshot(
-        word_pairs(lines, window)
-        .where(first != second)
-        .groupBy(F.least(first, second).alias("first_word"), F.greatest(first, second).alias("second_word"))
-        .agg(F.count("*").alias("meetings")),
-        meetings=total("meetings"),
-    )
-    directions = one_row_each({"word": first, "context": second}, {"word": second, "context": first})
-    pairs = unordered.rows.select(directions, meetings)
-    margins = Snapshot(pairs.groupBy("word").agg(F.sum(meetings).alias("margin"), F.count("*").alias("pairs"))).rows
-    hot = HotKeys.from_counts(margins, "word", F.col("pairs"), 2 * unordered.count)
-    contexts = margins.select("word", "margin").toDF("context", "context_margin")
-    measured = hot.join(hot.join(pairs, margins, "word"), contexts, "context")
-    by_chance = F.col("margin") / (2 * unordered.metrics["meetings"]) * F.col("context_margin")
-    weight = F.log1p(F.pow(meetings / (by_chance + _DOUBTED_MEETINGS), 2)) * F.log1p(meetings)
-    return Snapshot(measured.select("word", "context", weight.alias("weight"))).rows, hot
-
-
-def _summed_contexts(contexts: DataFrame, dimensions: int) -> DataFrame:
-    """Sum each word's weighted context vectors. Taking off the mean keeps all words from converging."""
-    summed = contexts.groupBy("word").agg(weighted_sum("vector", "weight", dimensions).alias("vector"))
-    stored = Snapshot(_normalized(summed), sums=weighted_sum("vector", "1", dimensions))
-    mean = F.lit([axis_sum / max(stored.count, 1) for axis_sum in stored.metrics["sums"]])
-    return _normalized(stored.rows.withColumn("vector", F.zip_with("vector", mean, lambda own, common: own - common)))
-
-
-def _normalized(vectors: DataFrame) -> DataFrame:
-    unit = F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-    measured = vectors.withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
-    return measured.withColumn("vector", unit).drop("length")
+    bands, margins, num_words = meetings.bands, meetings.margins, meetings.words.count
+
+    def multiply(tile: pa.Table, sent: pa.Table) -> pa.Table:
+        if not tile.num_rows:
+            return sent.slice(0, 0)
+        word_band, context_band = divmod(tile["bucket"][0].as_py(), bands)
+        own, other = (np.arange(band, num_words, bands) for band in (word_band, context_band))
+        word, context, met = (column.to_numpy() for column in unpack(tile["pack"]).columns)
+        by_chance = (margins.of(own) / margins.total)[word] * margins.of(other)[context]
+        weights = np.log1p(np.square(met / (by_chance + _DOUBTED_MEETINGS))) * np.log1p(met)
+
+        received, rows = unpack(sent["pack"]), np.zeros(len(other), np.int64)
+        rows[received["number"].to_numpy() // bands] = np.arange(len(received))
+        rows, used = rows[context], np.flatnonzero(np.bincount(word))
+        axes = map(np.ascontiguousarray, _from_bytes(received["vector"], float).T)
+        sums = np.stack([np.bincount(word, weights * axis[rows])[used] for axis in axes], axis=1)
+        parts = pa.table({"number": own[used], "vector": _to_bytes(sums), "band": np.full(len(used), context_band)})
+        return dealt(parts, own[used] % bands**2)
+
+    def add_up(home: pa.Table) -> pa.Table:
+        parts = unpack(home["pack"])
+        numbers, rows = np.unique(parts["number"].to_numpy(), return_inverse=True)
+        sums = np.stack([np.bincount(rows, axis) for axis in _from_bytes(parts["vector"], float).T], axis=1)
+        # Meeting is mutual, so the bands that gave to a word are those that want it as a context.
+        wanted = np.zeros((len(numbers), bands), bool)
+        wanted[rows, parts["band"].to_numpy()] = True
+        return _home(numbers, normalized(sums), wanted)
+
+    tiles = by_bucket(meetings.tiles.rows, bands**2).cogroup(by_bucket(contexts, bands**2))
+    return by_bucket(tiles.applyInArrow(multiply, PACK_SCHEMA), bands**2).applyInArrow(add_up, _HOME_SCHEMA)
+
+
+def _home(numbers: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> pa.Table:
+    """A home's row. `wanted` tells for each word and band whether words of that band need its vector."""
+    words = pa.table({"number": numbers, "vector": _to_bytes(vectors), "wanted": _to_bytes(wanted)})
+    return pa.table({"pack": [pack(words)], "sums": [vectors.sum(axis=0)]})
+
+
+def _centred(homes: Iterator[pa.RecordBatch], mean: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What each `_home` was made from. Taking the `mean` off the vectors keeps all words from converging."""
+    for words in (unpack([one]) for batch in homes for one in batch["pack"]):
+        vectors = normalized(_from_bytes(words["vector"], float) - mean)
+        yield words["number"].to_numpy(), vectors, _from_bytes(words["wanted"], bool)
+
+
+def _to_bytes(matrix: np.ndarray) -> pa.Array:
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(np.ascontiguousarray(matrix))])
+
+
+def _from_bytes(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    whole, width = rows.combine_chunks(), rows.type.byte_width
+    return np.frombuffer(whole.buffers()[1].slice(whole.offset * width, len(rows) * width), kind).reshape(len(rows), -1)
